@@ -30,7 +30,7 @@ def brute_best(observed, candidates):
         ("ROSSI", "MARIO ROSSI", 0.625),
         ("BIANCHI", "BIANKI", 10 / 13),
         ("NERI", "NEXX", 0.5),
-        ("", "", 0.0),
+        ("", "", 1.0),
     ],
 )
 def test_ratio_examples(candidate, observed, expected):

@@ -99,25 +99,38 @@ def city_distance_cache(delivery: DataFrame) -> DataFrame:
     )
 
 
-def enrich_distance(
-    pages: DataFrame, delivery: DataFrame, depot: DataFrame, gazetteer: DataFrame, routes: DataFrame
+def with_distance(
+    pages: DataFrame,
+    delivery: DataFrame,
+    depot: DataFrame,
+    gazetteer: DataFrame,
+    routes: DataFrame,
+    skip: F.Column | None = None,
 ) -> DataFrame:
-    """Give each page a distance: its own, else the city's agreed one, else the road distance.
+    """Give each row a distance: its own, else the city's agreed one, else the road distance.
 
-    A distance of 0 counts as missing.  Pages without a city are left out.
-    Adds ``distance`` and ``origin`` ('kept', 'cache' or 'route').  Only the
-    distinct cities that miss the cache are geocoded and routed.
+    A distance of 0 counts as missing.  Rows without a city, and rows where
+    ``skip`` is true, keep their own value.  Adds ``distance_origin``
+    ('kept', 'cache', 'route' or NULL).  Only the distinct cities of the
+    rows are looked up in the store (a broadcast semi join, after a size
+    check), and only the cities that miss the cache are geocoded and routed.
     """
-    with_city = pages.filter(F.col("delivery_city").isNotNull())
+    skipped = F.coalesce(skip, F.lit(False)) if skip is not None else F.lit(False)
     own = F.col("distance").isNotNull() & (F.col("distance") != 0)
-    cache = city_distance_cache(delivery).select(
-        "delivery_city", F.col("hit").alias("_hit"), F.col("distance").alias("_cached")
+    city = F.col("delivery_city").isNotNull()
+    cities = pages.filter(city & ~own & ~skipped).select("delivery_city").distinct()
+    cache = city_distance_cache(
+        delivery.select("delivery_city", "distance").join(maybe_broadcast(cities), "delivery_city", "left_semi")
+    ).select("delivery_city", F.col("hit").alias("_hit"), F.col("distance").alias("_cached"))
+    staged = pages.join(cache, "delivery_city", "left").withColumn(
+        "distance_origin",
+        F.when(skipped, F.lit(None).cast("string"))
+        .when(own, F.lit("kept"))
+        .when(~city, F.lit(None).cast("string"))
+        .when(F.col("_hit").eqNullSafe(True), F.lit("cache"))
+        .otherwise(F.lit("route")),
     )
-    staged = with_city.join(cache, "delivery_city", "left").withColumn(
-        "origin",
-        F.when(own, F.lit("kept")).when(F.col("_hit").eqNullSafe(True), F.lit("cache")).otherwise(F.lit("route")),
-    )
-    missed = staged.filter(F.col("origin") == "route").select("delivery_city").distinct()
+    missed = staged.filter(F.col("distance_origin") == "route").select("delivery_city").distinct()
     routed = city_routes(missed, depot, gazetteer, routes).select(
         "delivery_city", F.col("distance").alias("_routed")
     )
@@ -125,15 +138,29 @@ def enrich_distance(
         staged.join(routed, "delivery_city", "left")
         .withColumn(
             "distance",
-            F.when(F.col("origin") == "kept", F.col("distance"))
-            .when(F.col("origin") == "cache", F.col("_cached"))
-            .otherwise(F.col("_routed"))
+            F.when(F.col("distance_origin") == "cache", F.col("_cached"))
+            .when(F.col("distance_origin") == "route", F.col("_routed"))
+            .when(F.col("distance_origin") == "kept", F.col("distance"))
+            .otherwise(F.when(skipped | ~city, F.col("distance")))
             .cast(DISTANCE_TYPE),
         )
         .drop("_hit", "_cached", "_routed")
     )
 
 
+def enrich_distance(
+    pages: DataFrame, delivery: DataFrame, depot: DataFrame, gazetteer: DataFrame, routes: DataFrame
+) -> DataFrame:
+    """Give each page with a city a distance: its own, else the city's agreed one, else the road distance.
+
+    A distance of 0 counts as missing.  Pages without a city are left out.
+    Adds ``distance`` and ``origin`` ('kept', 'cache' or 'route').
+    """
+    return with_distance(
+        pages.filter(F.col("delivery_city").isNotNull()), delivery, depot, gazetteer, routes
+    ).withColumnRenamed("distance_origin", "origin")
+
+
 def leg_distances(delivery: DataFrame, gazetteer: DataFrame, routes: DataFrame) -> DataFrame:
     """Road distance of each leg between a vehicle's consecutive deliveries of a day.
 

@@ -186,3 +186,65 @@ def trip_summary_all_vehicles(trips: DataFrame) -> DataFrame:
     """
     element = F.struct("vehicle", "document_number", "document_date", "delivery_city", "delivery_date")
     return trips.groupBy("row_num").agg(F.array_sort(F.collect_list(element)).alias("trips"))
+
+
+def trips_of_years(delivery: DataFrame, roster: DataFrame, years: DataFrame) -> DataFrame:
+    """Numbered trips of every year in ``years`` (column ``year``), with ``year``."""
+    excluded = maybe_broadcast(vehicleless_drivers(roster))
+    eligible = (
+        delivery.withColumn("year", F.year("delivery_date"))
+        .join(F.broadcast(years.select("year").distinct()), "year", "left_semi")
+        .filter(F.col("vehicle_driver").isNotNull())
+        .join(excluded, "vehicle_driver", "left_anti")
+    )
+    return numbered_trips(farthest_per_day(eligible)).withColumn("year", F.year("delivery_date"))
+
+
+def trip_summary_years(trips: DataFrame, vehicles: list[str]) -> DataFrame:
+    """``trip_summary`` for several years at once: sides aligned on (year, row_num)."""
+    v0 = vehicles[0] if len(vehicles) > 0 else None
+    v1 = vehicles[1] if len(vehicles) > 1 else None
+
+    def side(v, suffix):
+        src = trips.filter(F.col("vehicle") == F.lit(v)) if v is not None else trips.limit(0)
+        return src.select(
+            "year",
+            "row_num",
+            *[F.col(c).alias(f"{c}{suffix}") for c in ("document_number", "document_date", "delivery_city", "delivery_date")],
+        )
+
+    return side(v0, "_0").join(side(v1, "_1"), ["year", "row_num"], "full").select(
+        "year",
+        "row_num",
+        "document_number_0",
+        "document_date_0",
+        "delivery_city_0",
+        "delivery_date_0",
+        F.lit(None).cast("string").alias("gap"),
+        "delivery_date_1",
+        "delivery_city_1",
+        "document_date_1",
+        "document_number_1",
+    )
+
+
+def write_reports(delivery: DataFrame, roster: DataFrame, periods: DataFrame, out_dir: str) -> None:
+    """Replace the monthly overviews and yearly trip summaries of ``periods``.
+
+    ``periods`` holds (year, month).  The overview is written partitioned by
+    year and month, the trip summary by year, each with dynamic partition
+    overwrite: partitions of other periods are left untouched, and an empty
+    ``periods`` writes nothing.  Rows are sorted within each partition by
+    document number and trip ordinal, the report order.
+    """
+    base = out_dir.rstrip("/")
+    overview = rows_of_periods(delivery, periods).repartition("year", "month").sortWithinPartitions(
+        "year", "month", "document_number"
+    )
+    overview.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year", "month").parquet(
+        f"{base}/monthly_overview"
+    )
+    summary = trip_summary_years(trips_of_years(delivery, roster, periods), report_vehicles(roster))
+    summary.repartition("year").sortWithinPartitions("year", "row_num").write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("year").parquet(f"{base}/trip_summary")

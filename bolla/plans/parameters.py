@@ -34,3 +34,9 @@ def end_of_last_recording_day(delivery: DataFrame) -> dt.datetime:
 def first_company(delivery: DataFrame) -> str:
     """Company of the delivery with the smallest id: a customer known to exist."""
     return delivery.agg(F.min_by("company_name", "id")).first()[0]
+
+
+def inbox_run_time(pages: DataFrame) -> dt.datetime:
+    """Midnight after the day the last inbox file arrived: when a nightly run starts."""
+    last = pages.agg(F.max("file_modified")).first()[0]
+    return dt.datetime.combine(last.date() + dt.timedelta(days=1), dt.time())

@@ -15,7 +15,7 @@ from ..operators import dedup, extract, gaps, geo, inbox, quality, replay, repor
 from ..operators.roster import depot_coords, load_roster as _load_roster, roster_drivers, roster_plates
 from ..operators.matching import fuzzy_match
 from ..sources.tables import Store
-from . import parameters
+from . import daily, parameters
 
 
 def _roster(store: Store) -> DataFrame:
@@ -328,3 +328,46 @@ def replay_discards(spark: SparkSession, folder: str) -> DataFrame:
 
 def delivery_records_json(spark: SparkSession, folder: str) -> DataFrame:
     return quality.delivery_records_json(Store(spark, folder).delivery)
+
+
+# -- ingest and the daily run -------------------------------------------------------
+
+
+def _inbox_run(spark: SparkSession, folder: str) -> daily.RunResult:
+    """One run over the whole inbox against the stored tables, not written anywhere."""
+    s = Store(spark, folder)
+    as_of = parameters.inbox_run_time(s.note_pages)
+    return daily.run_batch(
+        s.note_pages, daily.load_state(spark, folder), daily.Settings.from_store(s), as_of, daily.batch_id_for(as_of)
+    )
+
+
+def ingest_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every inbox page with its outcome, final values, errors and new ids."""
+    return _inbox_run(spark, folder).outcomes.select(
+        "document_source", "file_modified", "page_number", "outcome", "errors",
+        "document_number", "document_genre", "document_date", "company_name", "delivery_city", "quantity",
+        "delivery_date", "vehicle", "vehicle_driver", "distance", "raw_vehicle", "raw_driver",
+        "vehicle_unmatched", "driver_unmatched", "origin_source", "origin_page", "discard_id",
+        "delivery_id", "new_discard_id", "new_warning_id", "recording_date",
+    )
+
+
+def render_warnings(spark: SparkSession, folder: str) -> DataFrame:
+    """Warning messages a run over the inbox raises: DISCARD, WARNING, then GAP from the audit."""
+    return _inbox_run(spark, folder).warnings
+
+
+def quarantine_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Inbox pages set aside by a run, as one-page files named after origin and page."""
+    return _inbox_run(spark, folder).quarantine
+
+
+def run_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages read and rejected per inbox file drop, and the new gaps of the run."""
+    return daily.run_counts(_inbox_run(spark, folder))
+
+
+def daily_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest, audit and refresh in that order; one row per step with what it produced."""
+    return daily.run_summary(_inbox_run(spark, folder))

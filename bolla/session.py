@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job of this library relies on.  ANSI mode stays on; text is
 #: parsed with the ``try_`` functions so bad input becomes NULL, not an error.
@@ -39,3 +40,18 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(path)
     return path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for the several jobs that read it.
+
+    With a shared ``spark.checkpoint.dir`` the rows are written there and the
+    lineage is cut, so a lost executor does not recompute the upstream work.
+    Without one (a local session), the rows are persisted in memory and on
+    disk; a lost block is then recomputed from the lineage.
+    """
+    if checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    persisted = df.persist(StorageLevel.MEMORY_AND_DISK)
+    persisted.count()
+    return persisted

@@ -41,6 +41,14 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return _naive_timestamps(spark.read.parquet(table_path(base, name)))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
 class Store:
     """Lazy access to the tables of one store folder."""
 

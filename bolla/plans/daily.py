@@ -293,13 +293,14 @@ def daily_run(
     log: str,
     as_of: dt.datetime,
     reports_dir: str | None = None,
-    sequence: int = 0,
+    batch_id: str | None = None,
 ) -> RunResult:
     """Run one batch over ``inbox`` pages against ``store`` plus ``log``, and store it.
 
-    Returns the run's lazy outputs, which now read back what was written.
+    ``batch_id`` defaults to one derived from ``as_of``; a stream passes its
+    own so that a retried micro-batch replaces what its first attempt wrote.
     """
-    batch_id = batch_id_for(as_of, sequence)
+    batch_id = batch_id or batch_id_for(as_of)
     state = load_state(spark, store, log, before=batch_id)
     settings = Settings.from_store(Store(spark, store))
     result = run_batch(inbox, state, settings, as_of, batch_id)

@@ -209,35 +209,48 @@ def rules_ok() -> Column:
 
 
 def batch_duplicates(batch: DataFrame, eligible: Column) -> DataFrame:
-    """Within the batch, the first eligible page of each document wins.
-
-    A (file, page) appears once among the winners: a file dropped again in
-    the same batch loses to its first drop.  Among those, the first page of
-    each (number, genre, year) wins.  Winners are found with grouped
-    minimums, which combine partially before the shuffle, so a hot key never
-    sorts its rows in one task.  Adds ``batch_duplicate``.
+    """Within the batch, an eligible page is a duplicate when an earlier accepted page shares a key.
+
+    The keys are (file, page) and (number, genre, year of document date);
+    "earlier" is processing order.  The set-based form is exact: in each
+    round, every undecided page that comes first among the undecided pages
+    on both of its keys is accepted (each earlier page sharing a key was
+    rejected), and the undecided pages sharing a key with a page accepted in
+    that round are rejected.  The earliest undecided page is always accepted,
+    so the rounds end; usually one or two are needed, as a longer chain needs
+    a file dropped again whose first drop lost its number.  Each round is two
+    grouped minimums over the batch only, which combine partially before the
+    shuffle, so a hot key never sorts its rows in one task.  Adds
+    ``batch_duplicate``.
     """
     keyed = batch.withColumns({"document_year": F.year("document_date"), "_eligible": eligible})
-    drop_order = F.struct("file_modified", "text_hash")
-    first_drop = (
-        keyed.filter("_eligible").groupBy(*SOURCE_PAGE).agg(F.min(drop_order).alias("_first_drop"))
-    )
-    staged = keyed.join(first_drop, SOURCE_PAGE, "left").withColumn(
-        "_page_dup", F.col("_eligible") & ~drop_order.eqNullSafe(F.col("_first_drop"))
-    )
     order = F.struct("document_source", "file_modified", "page_number", "text_hash")
-    first_page = (
-        staged.filter(F.col("_eligible") & ~F.col("_page_dup"))
-        .groupBy(*NUMBER_GENRE_YEAR)
-        .agg(F.min(order).alias("_first_page"))
+    undecided = materialize(
+        keyed.filter("_eligible").select(*PAGE_KEY, *NUMBER_GENRE_YEAR, order.alias("_order"))
     )
-    return (
-        staged.join(first_page, NUMBER_GENRE_YEAR, "left")
-        .withColumn(
-            "batch_duplicate",
-            F.col("_eligible") & (F.col("_page_dup") | ~order.eqNullSafe(F.col("_first_page"))),
+    accepted = None
+    while not undecided.isEmpty():
+        first_page = undecided.groupBy(*SOURCE_PAGE).agg(F.min("_order").alias("_first_page"))
+        first_number = undecided.groupBy(*NUMBER_GENRE_YEAR).agg(F.min("_order").alias("_first_number"))
+        winners = materialize(
+            undecided.join(first_page, SOURCE_PAGE)
+            .join(first_number, NUMBER_GENRE_YEAR)
+            .filter((F.col("_order") == F.col("_first_page")) & (F.col("_order") == F.col("_first_number")))
+            .select(*PAGE_KEY, *NUMBER_GENRE_YEAR)
+        )
+        accepted = winners if accepted is None else accepted.unionByName(winners)
+        undecided = materialize(
+            undecided.join(winners.select(*SOURCE_PAGE), SOURCE_PAGE, "left_anti").join(
+                winners.select(*NUMBER_GENRE_YEAR), NUMBER_GENRE_YEAR, "left_anti"
+            )
         )
-        .drop("document_year", "_eligible", "_first_drop", "_page_dup", "_first_page")
+    if accepted is None:
+        return keyed.withColumn("batch_duplicate", F.lit(False)).drop("document_year", "_eligible")
+    won = accepted.select(*PAGE_KEY).withColumn("_won", F.lit(True))
+    return (
+        keyed.join(won, PAGE_KEY, "left")
+        .withColumn("batch_duplicate", F.col("_eligible") & F.col("_won").isNull())
+        .drop("document_year", "_eligible", "_won")
     )
 
 

@@ -295,7 +295,8 @@ def page_outcomes(
     hashes of the batch id and the page identity, so a retried batch writes
     the same ids.
     """
-    fields = materialize(repair_names(read_fields(inbox_pages(pages)), roster, threshold))
+    # The text is read once; name repair reads the small field table on several branches.
+    fields = materialize(repair_names(materialize(read_fields(inbox_pages(pages))), roster, threshold))
     replayed = replay_corrections(fields, discards)
     candidate = (F.col("n_errors") == 0) | F.col("corrected")
     flagged = stored_duplicates(replayed, delivery, candidate)

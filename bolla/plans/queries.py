@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..operators import dedup, extract, gaps, geo, inbox, quality, replay, reports, resolve, warnings
 from ..operators.roster import depot_coords, load_roster as _load_roster, roster_drivers, roster_plates
 from ..operators.matching import fuzzy_match
+from ..session import materialize
 from ..sources.tables import Store
 from . import daily, parameters
 
@@ -102,7 +103,12 @@ def fuzzy_match_drivers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _scanned_vehicles(store: Store) -> DataFrame:
-    return extract.extract_vehicle_driver(store.note_pages).filter(F.col("raw_vehicle").isNotNull())
+    """Scanned plates and names, read once: the similarity join reads them on several branches."""
+    return materialize(
+        extract.extract_vehicle_driver(store.note_pages)
+        .filter(F.col("raw_vehicle").isNotNull())
+        .select("document_source", "page_number", "raw_vehicle", "raw_driver")
+    )
 
 
 def resolve_vehicle(spark: SparkSession, folder: str) -> DataFrame:

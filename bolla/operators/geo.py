@@ -72,7 +72,12 @@ def city_routes(cities: DataFrame, depot: DataFrame, gazetteer: DataFrame, route
 
     ``depot`` is the one-row output of ``roster.depot_coords``.
     """
-    located = geocode(cities, "delivery_city", gazetteer).crossJoin(F.broadcast(depot.limit(1)))
+    located = geocode(cities, "delivery_city", gazetteer)
+    row = depot.select("depot_lon", "depot_lat").first()
+    if row is None or row.depot_lon is None or row.depot_lat is None:
+        return located.withColumn("distance", F.lit(None).cast(DISTANCE_TYPE))
+    # The depot is one configured point: its coordinates enter the plan as literals.
+    located = located.withColumns({"depot_lon": F.lit(row.depot_lon), "depot_lat": F.lit(row.depot_lat)})
     return route_distance(located, routes, ("depot_lon", "depot_lat"), ("lon", "lat")).drop(
         "depot_lon", "depot_lat"
     )

@@ -224,17 +224,17 @@ def run_counts(result: RunResult) -> DataFrame:
         F.lit("file").alias("level"), "document_source", "file_modified", "pages", "rejected",
         F.lit(None).cast("long").alias("new_gaps"),
     )
-    totals = files.agg(
-        F.coalesce(F.sum("pages"), F.lit(0)).alias("pages"), F.coalesce(F.sum("rejected"), F.lit(0)).alias("rejected")
+    per_file = files.select("pages", "rejected", F.lit(0).cast("long").alias("gaps"))
+    per_gap = result.new_gaps.select(
+        F.lit(0).cast("long").alias("pages"), F.lit(0).cast("long").alias("rejected"), F.lit(1).cast("long").alias("gaps")
     )
-    gap_count = result.new_gaps.agg(F.count(F.lit(1)).alias("new_gaps"))
-    run = totals.crossJoin(gap_count).select(
+    run = per_file.unionByName(per_gap).agg(
         F.lit("run").alias("level"),
         F.lit(None).cast("string").alias("document_source"),
         F.lit(None).cast("timestamp_ntz").alias("file_modified"),
-        F.col("pages").cast("long"),
-        F.col("rejected").cast("long"),
-        F.col("new_gaps").cast("long"),
+        F.coalesce(F.sum("pages"), F.lit(0)).cast("long").alias("pages"),
+        F.coalesce(F.sum("rejected"), F.lit(0)).cast("long").alias("rejected"),
+        F.coalesce(F.sum("gaps"), F.lit(0)).cast("long").alias("new_gaps"),
     )
     return files.unionByName(run)
 

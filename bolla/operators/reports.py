@@ -228,23 +228,46 @@ def trip_summary_years(trips: DataFrame, vehicles: list[str]) -> DataFrame:
     )
 
 
+def _write_partitioned(df: DataFrame, path: str, partition_cols: list[str], order: list[str]) -> None:
+    """Replace the partitions present in ``df`` and leave the others (dynamic overwrite).
+
+    Each partition is written by one task, sorted in report order; a frame
+    with no rows writes no partition.
+    """
+    (
+        df.repartition(*partition_cols)
+        .sortWithinPartitions(*partition_cols, *order)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_cols)
+        .parquet(path)
+    )
+
+
+def write_monthly_overview(delivery: DataFrame, year: int, month: int, out_dir: str) -> None:
+    """Write one month's overview as partition ``year=Y/month=M``, replacing it whole."""
+    rows = monthly_overview(delivery, year, month).withColumns({"year": F.lit(year), "month": F.lit(month)})
+    _write_partitioned(rows, f"{out_dir.rstrip('/')}/monthly_overview", ["year", "month"], ["document_number"])
+
+
+def write_trip_summary(delivery: DataFrame, roster: DataFrame, year: int, out_dir: str) -> None:
+    """Write one year's two-vehicle trip summary as partition ``year=Y``, replacing it whole."""
+    years = delivery.sparkSession.range(1).select(F.lit(year).alias("year"))
+    summary = trip_summary_years(trips_of_years(delivery, roster, years), report_vehicles(roster))
+    _write_partitioned(summary, f"{out_dir.rstrip('/')}/trip_summary", ["year"], ["row_num"])
+
+
 def write_reports(delivery: DataFrame, roster: DataFrame, periods: DataFrame, out_dir: str) -> None:
     """Replace the monthly overviews and yearly trip summaries of ``periods``.
 
     ``periods`` holds (year, month).  The overview is written partitioned by
     year and month, the trip summary by year, each with dynamic partition
     overwrite: partitions of other periods are left untouched, and an empty
-    ``periods`` writes nothing.  Rows are sorted within each partition by
-    document number and trip ordinal, the report order.
+    ``periods`` writes nothing.  All touched periods are written by one job
+    per report.
     """
     base = out_dir.rstrip("/")
-    overview = rows_of_periods(delivery, periods).repartition("year", "month").sortWithinPartitions(
-        "year", "month", "document_number"
-    )
-    overview.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year", "month").parquet(
-        f"{base}/monthly_overview"
-    )
+    _write_partitioned(rows_of_periods(delivery, periods), f"{base}/monthly_overview", ["year", "month"],
+                       ["document_number"])
     summary = trip_summary_years(trips_of_years(delivery, roster, periods), report_vehicles(roster))
-    summary.repartition("year").sortWithinPartitions("year", "row_num").write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("year").parquet(f"{base}/trip_summary")
+    _write_partitioned(summary, f"{base}/trip_summary", ["year"], ["row_num"])

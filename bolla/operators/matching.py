@@ -38,37 +38,46 @@ def _score_slice(observed: DataFrame, slice_bc) -> DataFrame:
     return observed.mapInPandas(score, _SCORE_SCHEMA)
 
 
+def _candidate_slices(candidates: DataFrame | list[tuple[int, str]], size: int):
+    """(position, candidate) pairs in position order, in slices of at most ``size``.
+
+    A candidate DataFrame larger than one slice is streamed to the driver
+    one partition at a time, never collected whole.
+    """
+    if isinstance(candidates, list):
+        pairs = sorted(candidates)
+        for start in range(0, len(pairs), size):
+            yield pairs[start:start + size]
+        return
+    ordered = candidates.select(F.col("position").cast("int"), "candidate").orderBy("position")
+    chunk: list[tuple[int, str]] = []
+    for r in ordered.toLocalIterator():
+        chunk.append((int(r.position), r.candidate))
+        if len(chunk) == size:
+            yield chunk
+            chunk = []
+    if chunk:
+        yield chunk
+
+
 def fuzzy_match(
     observed: DataFrame,
-    candidates: DataFrame,
+    candidates: DataFrame | list[tuple[int, str]],
     threshold: float = 0.5,
     max_broadcast: int = MAX_BROADCAST_CANDIDATES,
 ) -> DataFrame:
     """Best dictionary entry for each distinct observed value.
 
     ``observed`` has a string column ``observed``; ``candidates`` has
-    ``candidate`` and ``position`` (list order, ties go to the lower one).
+    ``candidate`` and ``position`` (list order, ties go to the lower one), or
+    is an already collected list of (position, candidate) pairs.
     Returns observed, best, score and match, where match is ``best`` when its
     score is strictly above ``threshold`` and the observed value otherwise.
     An empty dictionary gives no best and no score.
     """
     spark = observed.sparkSession
     values = observed.select("observed").filter(F.col("observed").isNotNull()).distinct()
-    ordered = candidates.select(F.col("position").cast("int"), "candidate").orderBy("position")
-    n = ordered.count()
-    slices = []
-    if n <= max_broadcast:
-        cands = [(int(r.position), r.candidate) for r in ordered.collect()]
-        slices.append(spark.sparkContext.broadcast(cands))
-    else:
-        chunk: list[tuple[int, str]] = []
-        for r in ordered.toLocalIterator():
-            chunk.append((int(r.position), r.candidate))
-            if len(chunk) == max_broadcast:
-                slices.append(spark.sparkContext.broadcast(chunk))
-                chunk = []
-        if chunk:
-            slices.append(spark.sparkContext.broadcast(chunk))
+    slices = [spark.sparkContext.broadcast(chunk) for chunk in _candidate_slices(candidates, max_broadcast)]
     if not slices:
         slices.append(spark.sparkContext.broadcast([]))
     scored = None

@@ -50,8 +50,11 @@ def materialize(df: DataFrame) -> DataFrame:
     Without one (a local session), the rows are persisted in memory and on
     disk; a lost block is then recomputed from the lineage.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
     persisted = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if checkpoint_dir(df.sparkSession):
+        # Writing a checkpoint recomputes its input unless that is persisted.
+        written = persisted.checkpoint(eager=True)
+        persisted.unpersist()
+        return written
     persisted.count()
     return persisted

@@ -173,3 +173,24 @@ def test_resolve_small_roster_cases(spark):
         8: ("EF456GH", False, "BIANCHI", False),
         9: ("EF456GH", False, "NERI", False),
     }
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_inlined_roster_equals_joined_roster(spark, folder):
+    import os
+
+    from bolla.operators.extract import extract_vehicle_driver
+    from bolla.operators.roster import load_roster
+    from bolla.sources.tables import Store
+
+    s = Store(spark, os.path.join(os.environ["TEST_DATA_DIR"], folder))
+    roster = load_roster(s.depot_config)
+    pages = extract_vehicle_driver(s.note_pages).select("document_source", "page_number", "raw_vehicle", "raw_driver")
+    cols = ["document_source", "page_number", "vehicle", "vehicle_unmatched", "vehicle_driver", "driver_unmatched"]
+
+    def run(bound):
+        v = resolve_vehicle(pages, roster, literal_bound=bound)
+        return sorted(map(tuple, resolve_driver(v, roster, literal_bound=bound).select(*cols).collect()),
+                      key=repr)
+
+    assert run(10_000) == run(0)

@@ -427,9 +427,11 @@ def quarantine_pages(outcomes: DataFrame, pages: DataFrame) -> DataFrame:
     aside = outcomes.filter(F.col("outcome").isin(*SET_ASIDE)).select(
         *PAGE_KEY, "outcome", "recording_date"
     )
-    texts = inbox_pages(pages).select(*PAGE_KEY, "page_text").dropDuplicates(PAGE_KEY)
+    # Filter the inbox to the set-aside pages first, so only their text is shuffled.
+    texts = inbox_pages(pages).select(*PAGE_KEY, "page_text")
     return (
         texts.join(maybe_broadcast(aside), PAGE_KEY, "inner")
+        .dropDuplicates(PAGE_KEY)
         .select(
             quarantine_name(F.col("document_source"), F.col("page_number")).alias("quarantine_source"),
             F.lit(1).alias("quarantine_page"),

@@ -83,6 +83,7 @@ def touched_periods(delivery: DataFrame, as_of: dt.datetime) -> DataFrame:
 def rows_of_periods(delivery: DataFrame, periods: DataFrame) -> DataFrame:
     """Delivery rows whose delivery month is one of ``periods``, with year and month."""
     keyed = delivery.withColumns({"year": F.year("delivery_date"), "month": F.month("delivery_date")})
+    # Distinct (year, month) pairs are bounded by the calendar, so the broadcast is small.
     return keyed.join(F.broadcast(periods.select("year", "month").distinct()), ["year", "month"], "left_semi").select(
         "year", "month", *OVERVIEW_COLUMNS
     )

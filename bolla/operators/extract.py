@@ -63,8 +63,24 @@ def vehicle_driver_columns(text: Column) -> dict[str, Column]:
     }
 
 
+def spread(pages: DataFrame) -> DataFrame:
+    """Pages spread over at least the cluster's default parallelism.
+
+    Reading page text is CPU-bound regex work.  A small input stored in few
+    file splits would run on few cores, so it is repartitioned; an input
+    with enough splits already (every large one) is left as it is and never
+    shuffled for this, and so is a stream.
+    """
+    if pages.isStreaming:
+        return pages
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(cores)
+    return pages
+
+
 def _with_text(pages: DataFrame, text_col: str) -> DataFrame:
-    return pages.withColumn(_TEXT, crlf(text_col))
+    return spread(pages).withColumn(_TEXT, crlf(text_col))
 
 
 def extract_header(pages: DataFrame, text_col: str = "page_text") -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators import gaps, ingest, reports, warnings
+from ..operators import gaps, inbox, ingest, reports, warnings
 from ..operators.roster import depot_coords, load_roster
 from ..schemas import DELIVERY_COLUMNS, DISCARD_COLUMNS, WARNING_COLUMNS
 from ..sources.tables import Store, path_exists
@@ -65,6 +65,8 @@ class State:
     history: DataFrame
     discards: DataFrame
     warnings: DataFrame
+    #: File drops (document_source, file_modified) earlier runs processed, if a run log is kept.
+    processed_drops: DataFrame | None = None
 
 
 def _log_path(log: str, table: str) -> str:
@@ -125,11 +127,15 @@ def load_state(spark: SparkSession, store: str, log: str | None = None, before:
     events = _read_log(
         spark, log, "status_events", before, "id long, kind string, status boolean, reason string, batch_id string"
     )
+    outcomes = _read_log(
+        spark, log, "outcomes", before, "document_source string, file_modified timestamp_ntz, batch_id string"
+    )
     return State(
         delivery=delivery,
         history=base.delivery_history.select(*DELIVERY_COLUMNS),
         discards=_latest_status(discards, events, "discard"),
         warnings=_latest_status(warning_rows, events, "warning"),
+        processed_drops=None if outcomes is None else outcomes.select("document_source", "file_modified"),
     )
 
 
@@ -150,15 +156,40 @@ class RunResult:
     delivery_after: DataFrame
 
 
+def unprocessed_pages(pages: DataFrame, state: State) -> DataFrame:
+    """Pages of the file drops that no earlier run has handled.
+
+    A drop (file name, modification time) is handled when an earlier run of
+    the log processed it, or when a stored, archived or quarantined row of
+    that file was recorded at or after the file's time; a file dropped
+    again later is processed again.
+    """
+    key = ["document_source", "file_modified"]
+    drops = inbox.unprocessed_files(pages, state.delivery, state.history, state.discards).select(*key)
+    if state.processed_drops is not None:
+        drops = drops.join(state.processed_drops, key, "left_anti")
+    return pages.join(drops, key, "left_semi")
+
+
 def run_batch(
-    pages: DataFrame, state: State, settings: Settings, as_of: dt.datetime, batch_id: str, threshold: float = 0.5
+    pages: DataFrame,
+    state: State,
+    settings: Settings,
+    as_of: dt.datetime,
+    batch_id: str,
+    threshold: float = 0.5,
+    skip_handled: bool = True,
 ) -> RunResult:
     """Ingest ``pages``, then audit the numbering, then find the periods to refresh.
 
-    The audit sees the deliveries, discards and warning changes of this
-    batch, as it runs after the ingest; the refresh window ends just after
-    ``as_of``, so this batch's deliveries count as recorded in the last day.
+    With ``skip_handled`` only file drops no earlier run has handled are
+    ingested, so each file is processed once.  The audit sees the
+    deliveries, discards and warning changes of this batch, as it runs after
+    the ingest; the refresh window ends just after ``as_of``, so this
+    batch's deliveries count as recorded in the last day.
     """
+    if skip_handled:
+        pages = unprocessed_pages(pages, state)
     result = ingest.ingest(
         pages,
         state.delivery,

@@ -80,3 +80,18 @@ def test_reports_cover_touched_periods_only(spark, folders, two_batches):
     assert touched <= months
     summary = spark.read.parquet(os.path.join(folders["reports"], "trip_summary"))
     assert {r.year for r in summary.select("year").distinct().collect()} <= {y for y, _ in months}
+
+
+def test_handled_drops_are_not_ingested_again(spark, sf0001, tmp_path):
+    pages = Store(spark, sf0001).note_pages.filter(F.col("document_source") < "2024_03")
+    as_of = parameters.inbox_run_time(pages)
+    log = str(tmp_path / "log")
+    first = daily.daily_run(spark, pages, sf0001, log, as_of, batch_id="a")
+    assert first.outcomes.count() > 0
+    again = daily.daily_run(spark, pages, sf0001, log, as_of + dt.timedelta(hours=1), batch_id="b")
+    assert again.outcomes.count() == 0
+    # A file dropped again later, with a newer time, is read again.
+    later = pages.withColumn("file_modified", F.lit(as_of + dt.timedelta(hours=2)).cast("timestamp_ntz"))
+    third = daily.daily_run(spark, later, sf0001, log, as_of + dt.timedelta(hours=3), batch_id="c")
+    assert third.outcomes.count() == first.outcomes.count()
+    assert third.outcomes.filter(F.col("outcome").isin("accepted", "repaired")).count() == 0

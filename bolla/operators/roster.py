@@ -6,13 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def load_roster(settings: DataFrame, config_name: str = "main") -> DataFrame:
+def _configuration(settings: DataFrame, config_name: str | None) -> DataFrame:
+    """The settings rows of one configuration; every row when ``config_name`` is None."""
+    if config_name is None:
+        return settings
+    return settings.filter(F.col("config_name") == F.lit(config_name))
+
+
+def load_roster(settings: DataFrame, config_name: str | None = "main") -> DataFrame:
     """One row per roster member of one configuration, in list order.
 
     Null fields, all-null members and repeated plates are kept exactly as
     stored; ``position`` is 0-based.  An unknown configuration gives no rows.
     """
-    return settings.filter(F.col("config_name") == F.lit(config_name)).select(
+    return _configuration(settings, config_name).select(
         F.posexplode("members").alias("position", "member")
     ).select(
         F.col("position").cast("int").alias("position"),
@@ -21,9 +28,9 @@ def load_roster(settings: DataFrame, config_name: str = "main") -> DataFrame:
     )
 
 
-def depot_coords(settings: DataFrame, config_name: str = "main") -> DataFrame:
+def depot_coords(settings: DataFrame, config_name: str | None = "main") -> DataFrame:
     """The depot of one configuration as a single row (``depot_lon``, ``depot_lat``)."""
-    return settings.filter(F.col("config_name") == F.lit(config_name)).select(
+    return _configuration(settings, config_name).select(
         F.element_at("departure_coords", 1).alias("depot_lon"),
         F.element_at("departure_coords", 2).alias("depot_lat"),
     )

@@ -127,7 +127,8 @@ def with_distance(
     cache = city_distance_cache(
         delivery.select("delivery_city", "distance").join(maybe_broadcast(cities), "delivery_city", "left_semi")
     ).select("delivery_city", F.col("hit").alias("_hit"), F.col("distance").alias("_cached"))
-    staged = pages.join(cache, "delivery_city", "left").withColumn(
+    # One row per city on the small side, broadcast: a hot city never lands in one task.
+    staged = pages.join(maybe_broadcast(cache), "delivery_city", "left").withColumn(
         "distance_origin",
         F.when(skipped, F.lit(None).cast("string"))
         .when(own, F.lit("kept"))
@@ -140,7 +141,7 @@ def with_distance(
         "delivery_city", F.col("distance").alias("_routed")
     )
     return (
-        staged.join(routed, "delivery_city", "left")
+        staged.join(maybe_broadcast(routed), "delivery_city", "left")
         .withColumn(
             "distance",
             F.when(F.col("distance_origin") == "cache", F.col("_cached"))

@@ -144,7 +144,9 @@ def replay_corrections(fields: DataFrame, discards: DataFrame) -> DataFrame:
     replays = named.filter(F.col("origin_source").isNotNull() & (F.col("n_errors") > 0))
     wanted = replays.select("origin_source", "origin_page").distinct()
     quarantine = open_quarantine(discards).join(maybe_broadcast(wanted), ["origin_source", "origin_page"], "left_semi")
-    joined = named.join(quarantine, ["origin_source", "origin_page"], "left")
+    # Most pages are not replays and have a NULL origin; broadcasting the few
+    # quarantine rows keeps those NULL keys from meeting in one shuffle task.
+    joined = named.join(maybe_broadcast(quarantine), ["origin_source", "origin_page"], "left")
     replayed = (F.col("n_errors") > 0) & F.col("discard_id").isNotNull()
     corrected = replayed & F.col("replay_complete")
     swapped = {c: F.when(corrected, F.col(f"corrected_{c}")).otherwise(F.col(c)) for c in BUSINESS_COLUMNS}

@@ -232,11 +232,12 @@ def trip_summary_years(trips: DataFrame, vehicles: list[str]) -> DataFrame:
 def _write_partitioned(df: DataFrame, path: str, partition_cols: list[str], order: list[str]) -> None:
     """Replace the partitions present in ``df`` and leave the others (dynamic overwrite).
 
-    Each partition is written by one task, sorted in report order; a frame
-    with no rows writes no partition.
+    Rows are range-partitioned on the period and the report order, so a
+    large period is split over several tasks, each writing a sorted file of
+    one contiguous slice; a frame with no rows writes no partition.
     """
     (
-        df.repartition(*partition_cols)
+        df.repartitionByRange(*partition_cols, *order)
         .sortWithinPartitions(*partition_cols, *order)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

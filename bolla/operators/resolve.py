@@ -48,10 +48,12 @@ def _member_of(col: Column, values: list[str]) -> Column:
 def _fixed_values(df: DataFrame, unknown: Column, value: Column, candidates, threshold: float) -> DataFrame:
     """Closest candidate above ``threshold`` for each distinct unknown value (_obs, _fixed)."""
     observed = df.filter(unknown).select(value.alias("observed"))
-    return fuzzy_match(observed, candidates, threshold).select(
+    fixes = fuzzy_match(observed, candidates, threshold).select(
         F.col("observed").alias("_obs"),
         F.when(F.col("score") > F.lit(threshold), F.col("best")).alias("_fixed"),
     )
+    # One row per distinct unknown value, broadcast: a hot plate never lands in one task.
+    return maybe_broadcast(fixes)
 
 
 def _resolve_vehicle_by_joins(df: DataFrame, roster: DataFrame, threshold: float = 0.5) -> DataFrame:

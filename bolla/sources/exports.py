@@ -13,12 +13,11 @@ from ..functions.display import display_rows
 
 
 def export_report(df: DataFrame, path: str, partition_cols: tuple[str, ...] = (), display: bool = True) -> None:
-    """Write ``df`` as CSV with a header; one file per partition folder."""
+    """Write ``df`` as CSV files with a header, one folder per period when ``partition_cols`` are given."""
     out = display_rows(df, keep=partition_cols) if display else df
     if partition_cols:
-        out = out.repartition(*partition_cols)
-    else:
-        out = out.coalesce(1)
+        # Range partitions split a large period over several tasks and files.
+        out = out.repartitionByRange(*partition_cols)
     writer = (
         out.write.mode("overwrite")
         .option("header", "true")

@@ -143,6 +143,44 @@ def report_vehicles(roster: DataFrame, count: int = 2) -> list[str]:
     return [r.vehicle for r in plates.limit(count).collect()]
 
 
+_TRIP_FIELDS = ("document_number", "document_date", "delivery_city", "delivery_date")
+#: Column order of the side-by-side report: vehicle 0, an empty separator, vehicle 1 mirrored.
+_SUMMARY_COLUMNS = [
+    "document_number_0",
+    "document_date_0",
+    "delivery_city_0",
+    "delivery_date_0",
+    "gap",
+    "delivery_date_1",
+    "delivery_city_1",
+    "document_date_1",
+    "document_number_1",
+]
+
+
+def _side_by_side(trips: DataFrame, vehicles: list[str], keys: list[str]) -> DataFrame:
+    """Two vehicles' trips on one row per key: one grouped aggregation, no join.
+
+    Each (vehicle, key) has at most one trip, so the ``max`` of a value kept
+    only for that vehicle is that trip's value, or NULL when it has none.
+    """
+    sides = {}
+    for i in (0, 1):
+        v = vehicles[i] if len(vehicles) > i else None
+        for c in _TRIP_FIELDS:
+            sides[f"{c}_{i}"] = F.max(F.when(F.col("vehicle") == F.lit(v), F.col(c))) if v is not None else F.lit(
+                None
+            ).cast(trips.schema[c].dataType)
+    picked = [v for v in vehicles[:2] if v is not None]
+    rows = trips.filter(F.col("vehicle").isin(picked)) if picked else trips.limit(0)
+    return (
+        rows.groupBy(*keys)
+        .agg(*[e.alias(n) for n, e in sides.items()])
+        .withColumn("gap", F.lit(None).cast("string"))
+        .select(*keys, *_SUMMARY_COLUMNS)
+    )
+
+
 def trip_summary(trips: DataFrame, vehicles: list[str]) -> DataFrame:
     """Side-by-side trips of two vehicles, aligned by trip ordinal.
 
@@ -150,33 +188,7 @@ def trip_summary(trips: DataFrame, vehicles: list[str]) -> DataFrame:
     vehicle has; a vehicle without that trip leaves its side NULL.  ``gap`` is
     an empty separator column.
     """
-    v0 = vehicles[0] if len(vehicles) > 0 else None
-    v1 = vehicles[1] if len(vehicles) > 1 else None
-
-    def side(v, suffix):
-        src = trips.filter(F.col("vehicle") == F.lit(v)) if v is not None else trips.limit(0)
-        return src.select(
-            "row_num",
-            *[F.col(c).alias(f"{c}{suffix}") for c in ("document_number", "document_date", "delivery_city", "delivery_date")],
-        )
-
-    return (
-        side(v0, "_0")
-        .join(side(v1, "_1"), "row_num", "full")
-        .select(
-            "row_num",
-            "document_number_0",
-            "document_date_0",
-            "delivery_city_0",
-            "delivery_date_0",
-            F.lit(None).cast("string").alias("gap"),
-            "delivery_date_1",
-            "delivery_city_1",
-            "document_date_1",
-            "document_number_1",
-        )
-        .orderBy("row_num")
-    )
+    return _side_by_side(trips, vehicles, ["row_num"]).orderBy("row_num")
 
 
 def trip_summary_all_vehicles(trips: DataFrame) -> DataFrame:
@@ -203,30 +215,7 @@ def trips_of_years(delivery: DataFrame, roster: DataFrame, years: DataFrame) ->
 
 def trip_summary_years(trips: DataFrame, vehicles: list[str]) -> DataFrame:
     """``trip_summary`` for several years at once: sides aligned on (year, row_num)."""
-    v0 = vehicles[0] if len(vehicles) > 0 else None
-    v1 = vehicles[1] if len(vehicles) > 1 else None
-
-    def side(v, suffix):
-        src = trips.filter(F.col("vehicle") == F.lit(v)) if v is not None else trips.limit(0)
-        return src.select(
-            "year",
-            "row_num",
-            *[F.col(c).alias(f"{c}{suffix}") for c in ("document_number", "document_date", "delivery_city", "delivery_date")],
-        )
-
-    return side(v0, "_0").join(side(v1, "_1"), ["year", "row_num"], "full").select(
-        "year",
-        "row_num",
-        "document_number_0",
-        "document_date_0",
-        "delivery_city_0",
-        "delivery_date_0",
-        F.lit(None).cast("string").alias("gap"),
-        "delivery_date_1",
-        "delivery_city_1",
-        "document_date_1",
-        "document_number_1",
-    )
+    return _side_by_side(trips, vehicles, ["year", "row_num"])
 
 
 def _write_partitioned(df: DataFrame, path: str, partition_cols: list[str], order: list[str]) -> None:

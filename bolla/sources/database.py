@@ -76,6 +76,9 @@ def import_tables(
 
 
 def copy_to_store(tables: dict[str, DataFrame], store: str) -> None:
-    """Write imported tables as ``<store>/<table>.parquet``, the layout the jobs read."""
+    """Write imported tables as ``<store>/<table>.parquet``, the layout the jobs read.
+
+    A table that already exists in the store is an error; nothing is replaced.
+    """
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{store.rstrip('/')}/{name}.parquet")
+        df.write.mode("errorifexists").parquet(f"{store.rstrip('/')}/{name}.parquet")

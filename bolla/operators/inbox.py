@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import patterns as P
+from .broadcasting import maybe_broadcast
 
 
 def is_inbox_name(name_col: str = "document_source"):
@@ -64,9 +65,12 @@ def unprocessed_files(pages: DataFrame, *stored: DataFrame) -> DataFrame:
         .agg(F.count_distinct("page_number").alias("pages"))
     )
     # The latest recording time per file is enough to answer "some row >= t".
+    # Only stored rows of the inbox's own file names matter: the names are
+    # broadcast (after a size check) to filter each table before aggregating.
+    names = maybe_broadcast(drops.select("document_source").distinct())
     recorded = None
     for table in stored:
-        part = table.select("document_source", "recording_date")
+        part = table.select("document_source", "recording_date").join(names, "document_source", "left_semi")
         recorded = part if recorded is None else recorded.unionByName(part)
     if recorded is None:
         return drops

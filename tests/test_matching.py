@@ -2,7 +2,6 @@
 
 from difflib import SequenceMatcher
 
-import duckdb
 import pytest
 
 from bolla.functions.similarity import best_candidate, ratio

@@ -35,3 +35,44 @@ def test_run_counts_has_one_run_row(spark, sf0001):
     assert len(run) == 1
     assert run[0].pages == sum(r.pages for r in rows if r.level == "file")
     assert run[0].new_gaps >= 0
+
+
+def test_hot_keys_meet_broadcast_sides(spark, sf0001):
+    """Joins of page rows on city, origin or plate broadcast the small side.
+
+    One city carries a third of the made-up page rows; no sort-merge join
+    may gather it in one task.
+    """
+    from pyspark.sql import functions as F
+
+    from bolla.operators import geo, ingest
+    from bolla.operators.resolve import resolve_vehicle
+    from bolla.operators.roster import depot_coords, load_roster
+    from bolla.sources.tables import Store
+
+    s = Store(spark, sf0001)
+    rows = spark.range(3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("HOT CITY")).otherwise(F.concat(F.lit("C"), F.col("id") % 97)).alias(
+            "delivery_city"
+        ),
+        F.lit(None).cast("decimal(7,2)").alias("distance"),
+        F.when(F.col("id") % 3 == 0, F.lit("AB123CD")).otherwise(F.lit("ZZ999ZZ")).alias("raw_vehicle"),
+        F.concat(F.lit("2024_01_DDT_0001_0001"), F.when(F.col("id") % 50 == 0, F.lit("_P001")), F.lit(".pdf")).alias(
+            "document_source"
+        ),
+        F.lit(1).alias("page_number"),
+        F.when(F.col("id") % 7 == 0, F.lit(1)).otherwise(F.lit(0)).alias("n_errors"),
+    )
+    from bolla.schemas import BUSINESS_SCHEMA
+
+    pages = rows.withColumns(
+        {f.name: F.lit(None).cast(f.dataType) for f in BUSINESS_SCHEMA.fields if f.name not in rows.columns}
+    )
+    for df in (
+        geo.with_distance(rows, s.delivery, depot_coords(s.depot_config), s.gazetteer, s.routes),
+        ingest.replay_corrections(pages, s.delivery_discard),
+        resolve_vehicle(rows, load_roster(s.depot_config)),
+    ):
+        text = plan_text(df)
+        assert "SortMergeJoin" not in text
+        assert "BroadcastHashJoin" in text

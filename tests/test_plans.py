@@ -15,11 +15,18 @@ def plan_text(df) -> str:
     return out.getvalue()
 
 
+#: Jobs that score similarity in Python; every other job stays in the JVM.
+SIMILARITY_JOBS = {"fuzzy_match_vehicles", "fuzzy_match_drivers", "resolve_vehicle", "resolve_driver"}
+PYTHON_NODES = ("MapInPandas", "ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "PythonUDF")
+
+
 @pytest.mark.parametrize("name", reference_sql_names())
 def test_no_nested_loop_join(spark, sf0001, name):
     text = plan_text(getattr(queries, name)(spark, sf0001))
     assert "NestedLoopJoin" not in text
     assert "CartesianProduct" not in text
+    if name not in SIMILARITY_JOBS:
+        assert not [node for node in PYTHON_NODES if node in text]
 
 
 def test_monthly_overview_prunes_and_pushes_down(spark, sf0001):

@@ -45,3 +45,25 @@ def test_trip_summary_written_equals_query(spark, sf0001):
     written = spark.read.parquet(os.path.join(out, "trip_summary")).filter(F.col("year") == year).drop("year")
     expected = queries.trip_summary(spark, sf0001)
     assert sorted(map(tuple, written.select(*expected.columns).collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_refresh_replaces_touched_periods_only(spark, sf0001):
+    s = Store(spark, sf0001)
+    out = tempfile.mkdtemp(prefix="reports-")
+    roster = load_roster(s.depot_config)
+    as_of = parameters.end_of_last_recording_day(s.delivery)
+    touched = reports.touched_periods(s.delivery, as_of)
+    months = {(r.year, r.month) for r in touched.collect()}
+    # An untouched month written earlier stays as it is.
+    reports.write_monthly_overview(s.delivery, 1999, 1, out)
+    old = s.delivery.limit(3).withColumn("delivery_date", F.lit("1999-01-15").cast("date"))
+    reports.write_monthly_overview(old, 1999, 1, out)
+    reports.write_reports(s.delivery, roster, touched, out)
+    written = spark.read.parquet(os.path.join(out, "monthly_overview"))
+    assert written.filter("year = 1999 AND month = 1").count() == 3
+    got = written.filter("year <> 1999")
+    assert {(r.year, r.month) for r in got.select("year", "month").distinct().collect()} == months
+    expected = reports.rows_of_periods(s.delivery, touched)
+    assert got.count() == expected.count()
+    years = {r.year for r in spark.read.parquet(os.path.join(out, "trip_summary")).select("year").distinct().collect()}
+    assert years <= {y for y, _ in months}

@@ -446,6 +446,16 @@ def quarantine_pages(outcomes: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
+def as_inbox_pages(quarantine: DataFrame) -> DataFrame:
+    """Set-aside pages in the inbox page layout, to resubmit once their quarantine row is completed."""
+    return quarantine.select(
+        F.col("quarantine_source").alias("document_source"),
+        F.col("quarantine_page").alias("page_number"),
+        "page_text",
+        F.col("quarantine_time").alias("file_modified"),
+    )
+
+
 def closed_warnings(outcomes: DataFrame, warnings: DataFrame) -> DataFrame:
     """Warning ids a run closes: replayed DISCARD warnings and answered GAP warnings.
 

@@ -100,6 +100,45 @@ def _latest_status(rows: DataFrame, events: DataFrame | None, kind: str) -> Data
     ).drop("_latest")
 
 
+def _latest_versions(base: DataFrame, logged: DataFrame) -> DataFrame:
+    """Quarantine rows with each id at its latest version: a logged row replaces an older one.
+
+    Runs append new quarantine rows, and operators append completed versions
+    of existing ones (``record_corrections``); the version of the highest
+    batch id wins, and a base row loses to any logged version.
+    """
+    versions = base.withColumn("batch_id", F.lit("")).unionByName(logged.select(*DISCARD_COLUMNS, "batch_id"))
+    latest = versions.groupBy("id").agg(F.max_by(F.struct(*DISCARD_COLUMNS), "batch_id").alias("_row"))
+    return latest.select("_row.*")
+
+
+def record_corrections(
+    spark: SparkSession, store: str, log: str, corrections: DataFrame, batch_id: str
+) -> DataFrame:
+    """Append completed versions of open quarantine rows to the run log.
+
+    ``corrections`` holds ``id`` (of the quarantine row) and any of the ten
+    business columns; a non-NULL value replaces the stored one.  Only open
+    rows are corrected.  ``batch_id`` must sort after the batches whose rows
+    it corrects and before the run that replays them.  Returns the written
+    rows.
+    """
+    from ..schemas import BUSINESS_COLUMNS
+
+    current = load_state(spark, store, log, before=batch_id).discards.filter(F.col("status").eqNullSafe(True))
+    given = [c for c in BUSINESS_COLUMNS if c in corrections.columns]
+    fixes = corrections.select("id", *[F.col(c).alias(f"_new_{c}") for c in given])
+    corrected = current.join(fixes, "id", "inner").select(
+        *[
+            F.coalesce(F.col(f"_new_{c}"), F.col(c)).cast(current.schema[c].dataType).alias(c) if c in given
+            else F.col(c)
+            for c in DISCARD_COLUMNS
+        ]
+    )
+    _write_partition(corrected, _log_path(log, "delivery_discard"), batch_id)
+    return read_log(spark, log, "delivery_discard").filter(F.col("batch_id") == batch_id)
+
+
 def load_state(spark: SparkSession, store: str, log: str | None = None, before: str | None = None) -> State:
     """Base store plus the run log of batches before ``before``."""
     from ..schemas import DELIVERY_SCHEMA, DISCARD_SCHEMA, WARNING_SCHEMA
@@ -117,11 +156,12 @@ def load_state(spark: SparkSession, store: str, log: str | None = None, before:
         logged = _read_log(spark, log, table, before, with_batch)
         if logged is None:
             continue
+        if table == "delivery_discard":
+            discards = _latest_versions(discards, logged)
+            continue
         logged = logged.select(*schema.fieldNames())
         if table == "delivery":
             delivery = delivery.unionByName(logged)
-        elif table == "delivery_discard":
-            discards = discards.unionByName(logged)
         else:
             warning_rows = warning_rows.unionByName(logged)
     events = _read_log(

@@ -95,3 +95,42 @@ def test_handled_drops_are_not_ingested_again(spark, sf0001, tmp_path):
     third = daily.daily_run(spark, later, sf0001, log, as_of + dt.timedelta(hours=3), batch_id="c")
     assert third.outcomes.count() == first.outcomes.count()
     assert third.outcomes.filter(F.col("outcome").isin("accepted", "repaired")).count() == 0
+
+
+def test_discard_correct_resubmit_repair(spark, sf0001, tmp_path):
+    """A page quarantined by a run, completed by an operator and resubmitted is stored as repaired."""
+    from decimal import Decimal
+
+    from bolla.operators.ingest import as_inbox_pages
+    from bolla.schemas import PAGE_SCHEMA
+
+    t0 = dt.datetime(2026, 3, 2, 8, 0)
+    # A made-up page whose header line is unreadable.
+    text = ("DITTA - Documento di trasporto\r\nNum. DDT ?? Pag 1\r\nLuogo di consegna\r\nROSSI S.R.L.\r\n"
+            "Via Roma 1\r\n47121 FORLÌ (FC)\r\nTelefono\r\nGasolio L 1.200,000 1,500\r\n"
+            "Peso soggetto accisa\r\nAB123CD\r\nMARIO\r\nTarga automezzo\r\n")
+    pages = spark.createDataFrame([("2026_03_DDT_0001_0001.pdf", 1, text, t0)], PAGE_SCHEMA)
+    log = str(tmp_path / "log")
+    first = daily.daily_run(spark, pages, sf0001, log, t0 + dt.timedelta(hours=1), batch_id="r1")
+    row = first.outcomes.first()
+    assert row.outcome == "discarded"
+    discard_id, warning_id = row.new_discard_id, row.new_warning_id
+    plate = Store(spark, sf0001).delivery.first().vehicle
+    corrections = spark.createDataFrame(
+        [(discard_id, 777001, "AA", dt.date(2026, 3, 2), "ROSSI S.R.L.", "FORLÌ", 1200, dt.date(2026, 3, 2),
+          plate, "MARIO", Decimal("12.50"))],
+        "id long, document_number int, document_genre string, document_date date, company_name string, "
+        "delivery_city string, quantity int, delivery_date date, vehicle string, vehicle_driver string, "
+        "distance decimal(7,2)",
+    )
+    written = daily.record_corrections(spark, sf0001, log, corrections, "r2")
+    assert written.count() == 1
+    resubmitted = as_inbox_pages(daily.read_log(spark, log, "quarantine").filter("batch_id = 'r1'"))
+    assert [r.document_source for r in resubmitted.collect()] == ["2026_03_DDT_0001_0001_P001.pdf"]
+    third = daily.daily_run(spark, resubmitted, sf0001, log, t0 + dt.timedelta(hours=3), batch_id="r3")
+    out = third.outcomes.first()
+    assert (out.outcome, out.document_number, out.discard_id) == ("repaired", 777001, discard_id)
+    state = daily.load_state(spark, sf0001, log)
+    assert state.warnings.filter(F.col("id") == warning_id).first().status is False
+    assert state.discards.filter(F.col("id") == discard_id).first().status is False
+    assert state.delivery.filter(F.col("document_number") == 777001).count() == 1

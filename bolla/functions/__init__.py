@@ -1 +1 @@
-"""Column expressions shared by the operators (all JVM-side built-ins)."""
+"""Column expressions shared by the operators, and the similarity ratio the name repair scores with."""

@@ -1 +1 @@
-"""Readers: stored tables, inbox files, settings and relational databases."""
+"""Readers and writers: stored tables, inbox documents, settings, relational databases and report exports."""

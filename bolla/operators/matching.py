@@ -76,7 +76,14 @@ def fuzzy_match(
     An empty dictionary gives no best and no score.
     """
     spark = observed.sparkSession
-    values = observed.select("observed").filter(F.col("observed").isNotNull()).distinct()
+    # Scoring is CPU-bound Python work: spread the distinct values over the
+    # cluster's cores (an explicit count is never coalesced into one task).
+    values = (
+        observed.select("observed")
+        .filter(F.col("observed").isNotNull())
+        .distinct()
+        .repartition(spark.sparkContext.defaultParallelism)
+    )
     slices = [spark.sparkContext.broadcast(chunk) for chunk in _candidate_slices(candidates, max_broadcast)]
     if not slices:
         slices.append(spark.sparkContext.broadcast([]))

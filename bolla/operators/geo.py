@@ -191,3 +191,48 @@ def leg_distances(delivery: DataFrame, gazetteer: DataFrame, routes: DataFrame)
     return route_distance(located, routes, ("a_lon", "a_lat"), ("b_lon", "b_lat")).select(
         "vehicle", "delivery_date", "from_id", "to_id", "from_city", "to_city", "distance"
     )
+
+
+def best_hits_by_country(gazetteer: DataFrame) -> DataFrame:
+    """One row per (normalised address, country): the hit with the smallest rank, then lon, then lat."""
+    return (
+        gazetteer.groupBy(normalise_key("address").alias("_place"), F.col("country").alias("_country"))
+        .agg(F.min(F.struct("rank", "lon", "lat")).alias("_hit"))
+        .select("_place", "_country", F.col("_hit.lon").alias("lon"), F.col("_hit.lat").alias("lat"))
+    )
+
+
+def geocode_in_countries(
+    df: DataFrame, place_col: str, country_col: str, gazetteer: DataFrame, prefix: str = ""
+) -> DataFrame:
+    """Add ``<prefix>lon`` and ``<prefix>lat`` for a place looked up in the country of its own row."""
+    hits = maybe_broadcast(best_hits_by_country(gazetteer)).select(
+        "_place", "_country", F.col("lon").alias(f"{prefix}lon"), F.col("lat").alias(f"{prefix}lat")
+    )
+    keyed = df.withColumns({"_place": normalise_key(place_col), "_country": F.col(country_col)})
+    return keyed.join(hits, ["_place", "_country"], "left").drop("_place", "_country")
+
+
+def address_distance(
+    pairs: DataFrame,
+    gazetteer: DataFrame,
+    routes: DataFrame,
+    from_cols: tuple[str, str] = ("departure", "departure_country"),
+    to_cols: tuple[str, str] = ("destination", "destination_country"),
+    out_col: str = "distance",
+) -> DataFrame:
+    """Road distance in km between two addresses, each looked up in its own country.
+
+    ``from_cols`` and ``to_cols`` name the address and country columns of
+    each end.  NULL when either address is unknown or no route joins them.
+    """
+    located = geocode_in_countries(
+        geocode_in_countries(pairs, from_cols[0], from_cols[1], gazetteer, prefix="_a_"),
+        to_cols[0],
+        to_cols[1],
+        gazetteer,
+        prefix="_b_",
+    )
+    return route_distance(located, routes, ("_a_lon", "_a_lat"), ("_b_lon", "_b_lat"), out_col).drop(
+        "_a_lon", "_a_lat", "_b_lon", "_b_lat"
+    )

@@ -232,9 +232,11 @@ def batch_duplicates(batch: DataFrame, eligible: Column) -> DataFrame:
     )
     accepted = None
     while not undecided.isEmpty():
+        # Winners are derived from the materialised undecided pages, so reading
+        # them twice below costs two small aggregations, not a recomputation.
         first_page = undecided.groupBy(*SOURCE_PAGE).agg(F.min("_order").alias("_first_page"))
         first_number = undecided.groupBy(*NUMBER_GENRE_YEAR).agg(F.min("_order").alias("_first_number"))
-        winners = materialize(
+        winners = (
             undecided.join(first_page, SOURCE_PAGE)
             .join(first_number, NUMBER_GENRE_YEAR)
             .filter((F.col("_order") == F.col("_first_page")) & (F.col("_order") == F.col("_first_number")))

@@ -104,11 +104,12 @@ def fuzzy_match_drivers(spark: SparkSession, folder: str) -> DataFrame:
 
 def _scanned_vehicles(store: Store) -> DataFrame:
     """Scanned plates and names, read once: the similarity join reads them on several branches."""
-    return materialize(
-        extract.extract_vehicle_driver(store.note_pages)
-        .filter(F.col("raw_vehicle").isNotNull())
-        .select("document_source", "page_number", "raw_vehicle", "raw_driver")
+    scanned = materialize(
+        extract.extract_vehicle_driver(store.note_pages).select(
+            "document_source", "page_number", "raw_vehicle", "raw_driver"
+        )
     )
+    return scanned.filter(F.col("raw_vehicle").isNotNull())
 
 
 def resolve_vehicle(spark: SparkSession, folder: str) -> DataFrame:
@@ -281,8 +282,14 @@ def open_issues(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _page_keys(store: Store) -> DataFrame:
+    """Number and date of every inbox page, read once.
+
+    The keys are materialised before any filter or join uses them: a filter
+    on extracted columns would otherwise be pushed down to the scan, where
+    each condition repeats the page regex.
+    """
     pages = store.note_pages.filter(inbox.is_inbox_name())
-    return extract.extract_header(pages).select("document_number", "document_date")
+    return materialize(extract.extract_header(pages).select("document_number", "document_date"))
 
 
 def close_gap_warnings(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,6 @@
-"""Invariants of one ingest over the whole inbox of the sf0.01 tables."""
+"""Invariants of one ingest over the whole inbox, on the sf0.01 tables and the odd-rows copy."""
+
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,30 +11,35 @@ from bolla.sources.tables import Store
 STORED = ("accepted", "repaired")
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request):
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+
+
 @pytest.fixture(scope="module")
-def outcomes(spark, sf001):
-    return queries.ingest_pages(spark, sf001).withColumn("document_year", F.year("document_date"))
+def outcomes(spark, folder):
+    return queries.ingest_pages(spark, folder).withColumn("document_year", F.year("document_date"))
 
 
-def test_every_page_has_one_outcome(spark, sf001, outcomes):
+def test_every_page_has_one_outcome(spark, folder, outcomes):
     allowed = ["accepted", "repaired", "duplicate", "still_open", "discarded"]
     assert outcomes.filter(~F.col("outcome").isin(*allowed) | F.col("outcome").isNull()).count() == 0
-    pages = Store(spark, sf001).note_pages.filter(F.col("document_source").rlike(r"^\d{4}_\d{2}_DDT_\d{4}_\d{4}(_P\d{3})*\.pdf$"))
+    pages = Store(spark, folder).note_pages.filter(F.col("document_source").rlike(r"^\d{4}_\d{2}_DDT_\d{4}_\d{4}(_P\d{3})*\.pdf$"))
     distinct_pages = pages.select("document_source", "file_modified", "page_number", "page_text").distinct().count()
     assert outcomes.count() == distinct_pages
 
 
-def test_stored_pages_have_free_keys(spark, sf001, outcomes):
+def test_stored_pages_have_free_keys(spark, folder, outcomes):
     stored = outcomes.filter(F.col("outcome").isin(*STORED))
     assert stored.groupBy("document_source", "page_number").count().filter("count > 1").count() == 0
     assert stored.groupBy("document_number", "document_genre", "document_year").count().filter("count > 1").count() == 0
-    store = Store(spark, sf001).delivery.withColumn("document_year", F.year("document_date"))
+    store = Store(spark, folder).delivery.withColumn("document_year", F.year("document_date"))
     assert stored.join(store, ["document_source", "page_number"], "left_semi").count() == 0
     assert stored.join(store, ["document_number", "document_genre", "document_year"], "left_semi").count() == 0
 
 
-def test_every_duplicate_meets_an_earlier_or_stored_key(spark, sf001, outcomes):
-    store = Store(spark, sf001).delivery.withColumn("document_year", F.year("document_date"))
+def test_every_duplicate_meets_an_earlier_or_stored_key(spark, folder, outcomes):
+    store = Store(spark, folder).delivery.withColumn("document_year", F.year("document_date"))
     dups = outcomes.filter(F.col("outcome") == "duplicate")
     by_store = dups.join(store, ["document_source", "page_number"], "left_semi").unionByName(
         dups.join(store, ["document_number", "document_genre", "document_year"], "left_semi")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import normalise_key
 from ..schemas import DISTANCE_TYPE
-from .broadcasting import maybe_broadcast
+from .broadcasting import broadcast_if, is_small, maybe_broadcast
 
 
 def best_hits(gazetteer: DataFrame, country: str = "IT") -> DataFrame:
@@ -124,11 +124,13 @@ def with_distance(
     own = F.col("distance").isNotNull() & (F.col("distance") != 0)
     city = F.col("delivery_city").isNotNull()
     cities = pages.filter(city & ~own & ~skipped).select("delivery_city").distinct()
+    # The cache and the routed cities have at most one row per city: one count bounds all three.
+    small = is_small(cities)
     cache = city_distance_cache(
-        delivery.select("delivery_city", "distance").join(maybe_broadcast(cities), "delivery_city", "left_semi")
+        delivery.select("delivery_city", "distance").join(broadcast_if(cities, small), "delivery_city", "left_semi")
     ).select("delivery_city", F.col("hit").alias("_hit"), F.col("distance").alias("_cached"))
     # One row per city on the small side, broadcast: a hot city never lands in one task.
-    staged = pages.join(maybe_broadcast(cache), "delivery_city", "left").withColumn(
+    staged = pages.join(broadcast_if(cache, small), "delivery_city", "left").withColumn(
         "distance_origin",
         F.when(skipped, F.lit(None).cast("string"))
         .when(own, F.lit("kept"))
@@ -141,7 +143,7 @@ def with_distance(
         "delivery_city", F.col("distance").alias("_routed")
     )
     return (
-        staged.join(maybe_broadcast(routed), "delivery_city", "left")
+        staged.join(broadcast_if(routed, small), "delivery_city", "left")
         .withColumn(
             "distance",
             F.when(F.col("distance_origin") == "cache", F.col("_cached"))

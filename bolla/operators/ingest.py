@@ -43,7 +43,7 @@ from pyspark.sql import functions as F
 
 from ..schemas import BUSINESS_COLUMNS, DISTANCE_TYPE
 from ..session import materialize
-from .broadcasting import maybe_broadcast
+from .broadcasting import broadcast_if, is_small, maybe_broadcast
 from .dedup import NUMBER_GENRE_YEAR, SOURCE_PAGE
 from .extract import extract_fields
 from .geo import with_distance
@@ -143,10 +143,14 @@ def replay_corrections(fields: DataFrame, discards: DataFrame) -> DataFrame:
     named = fields.withColumns(replay_origin_columns())
     replays = named.filter(F.col("origin_source").isNotNull() & (F.col("n_errors") > 0))
     wanted = replays.select("origin_source", "origin_page").distinct()
-    quarantine = open_quarantine(discards).join(maybe_broadcast(wanted), ["origin_source", "origin_page"], "left_semi")
+    # The open quarantine has one row per wanted key at most: one count bounds both sides.
+    small = is_small(wanted)
+    quarantine = open_quarantine(discards).join(
+        broadcast_if(wanted, small), ["origin_source", "origin_page"], "left_semi"
+    )
     # Most pages are not replays and have a NULL origin; broadcasting the few
     # quarantine rows keeps those NULL keys from meeting in one shuffle task.
-    joined = named.join(maybe_broadcast(quarantine), ["origin_source", "origin_page"], "left")
+    joined = named.join(broadcast_if(quarantine, small), ["origin_source", "origin_page"], "left")
     replayed = (F.col("n_errors") > 0) & F.col("discard_id").isNotNull()
     corrected = replayed & F.col("replay_complete")
     swapped = {c: F.when(corrected, F.col(f"corrected_{c}")).otherwise(F.col(c)) for c in BUSINESS_COLUMNS}
@@ -173,18 +177,20 @@ def stored_duplicates(batch: DataFrame, delivery: DataFrame, candidate: Column)
     small; the OR is answered with two equi-joins.  Adds ``stored_duplicate``.
     """
     keyed = batch.withColumn("document_year", F.year("document_date"))
-    want_page = keyed.filter(candidate).select(*SOURCE_PAGE).distinct()
-    want_number = keyed.filter(candidate).select(*NUMBER_GENRE_YEAR).distinct()
+    # Both key sets have at most one row per candidate page: one count bounds both.
+    small = is_small(keyed.filter(candidate).select(*SOURCE_PAGE))
+    want_page = broadcast_if(keyed.filter(candidate).select(*SOURCE_PAGE).distinct(), small)
+    want_number = broadcast_if(keyed.filter(candidate).select(*NUMBER_GENRE_YEAR).distinct(), small)
     stored = delivery.withColumn("document_year", F.year("document_date"))
     by_page = (
         stored.select(*SOURCE_PAGE)
-        .join(maybe_broadcast(want_page), SOURCE_PAGE, "left_semi")
+        .join(want_page, SOURCE_PAGE, "left_semi")
         .distinct()
         .withColumn("_hit_page", F.lit(True))
     )
     by_number = (
         stored.select(*NUMBER_GENRE_YEAR)
-        .join(maybe_broadcast(want_number), NUMBER_GENRE_YEAR, "left_semi")
+        .join(want_number, NUMBER_GENRE_YEAR, "left_semi")
         .distinct()
         .withColumn("_hit_number", F.lit(True))
     )

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .broadcasting import maybe_broadcast
+from .broadcasting import broadcast_if, is_small, maybe_broadcast
 from .matching import fuzzy_match
 from .roster import roster_drivers, roster_plates, usual_drivers
 
@@ -52,8 +52,9 @@ def _fixed_values(df: DataFrame, unknown: Column, value: Column, candidates, thr
         F.col("observed").alias("_obs"),
         F.when(F.col("score") > F.lit(threshold), F.col("best")).alias("_fixed"),
     )
-    # One row per distinct unknown value, broadcast: a hot plate never lands in one task.
-    return maybe_broadcast(fixes)
+    # One row per distinct unknown value, broadcast: a hot plate never lands in
+    # one task.  The bound is counted on the values, before any scoring.
+    return broadcast_if(fixes, is_small(observed.filter(F.col("observed").isNotNull()).distinct()))
 
 
 def _resolve_vehicle_by_joins(df: DataFrame, roster: DataFrame, threshold: float = 0.5) -> DataFrame:

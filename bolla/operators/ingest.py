@@ -48,7 +48,7 @@ from .dedup import NUMBER_GENRE_YEAR, SOURCE_PAGE
 from .extract import extract_fields
 from .geo import with_distance
 from .inbox import is_inbox_name, replay_origin_columns
-from .resolve import resolve_driver, resolve_vehicle
+from .resolve import resolve_driver, resolve_vehicle, roster_entries
 from .warnings import DISCARD, WARNING, render_discard, render_similarity
 
 #: Identity of one page of one file drop.
@@ -93,7 +93,10 @@ def repair_names(fields: DataFrame, roster: DataFrame, threshold: float = 0.5) -
     Names are repaired only on pages whose plate line was read; elsewhere
     both stay NULL and nothing is flagged.
     """
-    resolved = resolve_driver(resolve_vehicle(fields, roster, threshold), roster, threshold)
+    entries = roster_entries(roster)
+    resolved = resolve_driver(
+        resolve_vehicle(fields, roster, threshold, entries=entries), roster, threshold, entries=entries
+    )
     read = F.col("raw_vehicle").isNotNull()
     return resolved.withColumns(
         {

@@ -146,15 +146,20 @@ def _resolve_driver_by_joins(df: DataFrame, roster: DataFrame, threshold: float
 
 
 def resolve_vehicle(
-    df: DataFrame, roster: DataFrame, threshold: float = 0.5, literal_bound: int = MAX_LITERAL_ROSTER
+    df: DataFrame,
+    roster: DataFrame,
+    threshold: float = 0.5,
+    literal_bound: int = MAX_LITERAL_ROSTER,
+    entries: list | None = None,
 ) -> DataFrame:
     """Add ``vehicle`` and ``vehicle_unmatched`` from ``raw_vehicle``.
 
     vehicle is the raw plate when it is on the roster, else the closest plate
     when its score is above ``threshold``, else the raw plate, flagged.  A
-    roster of more than ``literal_bound`` members is joined, not inlined.
+    roster of more than ``literal_bound`` members is joined, not inlined;
+    ``entries`` may pass the roster already read by ``roster_entries``.
     """
-    entries = roster_entries(roster, literal_bound)
+    entries = entries if entries is not None else roster_entries(roster, literal_bound)
     if entries is None:
         return _resolve_vehicle_by_joins(df, roster, threshold)
     plates = _first_positions((p, v) for p, v, _ in entries)
@@ -169,7 +174,11 @@ def resolve_vehicle(
 
 
 def resolve_driver(
-    df: DataFrame, roster: DataFrame, threshold: float = 0.5, literal_bound: int = MAX_LITERAL_ROSTER
+    df: DataFrame,
+    roster: DataFrame,
+    threshold: float = 0.5,
+    literal_bound: int = MAX_LITERAL_ROSTER,
+    entries: list | None = None,
 ) -> DataFrame:
     """Add ``vehicle_driver`` and ``driver_unmatched`` from ``raw_driver``.
 
@@ -179,9 +188,10 @@ def resolve_driver(
     ``threshold``, else the first roster driver of the resolved ``vehicle``,
     else NULL.  ``driver_unmatched`` is true when the result is not a roster
     driver (NULL included).  A roster of more than ``literal_bound`` members
-    is joined, not inlined.
+    is joined, not inlined; ``entries`` may pass the roster already read by
+    ``roster_entries``.
     """
-    entries = roster_entries(roster, literal_bound)
+    entries = entries if entries is not None else roster_entries(roster, literal_bound)
     if entries is None:
         return _resolve_driver_by_joins(df, roster, threshold)
     names = _first_positions((p, d) for p, _, d in entries)

@@ -102,4 +102,4 @@ def document_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the long passages that occur elsewhere too."""
-    return remove_repeats(_table(spark, folder, "documents"))
+    return remove_repeats(_table(spark, folder, "documents")).drop("kept")

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bolla.llm.components import connected_components
-from bolla.llm.storage import broadcast_checked, written
+from bolla.llm.storage import broadcast_checked, pairs_of_chunks, written
 
 #: Seed of the shingle hash.
 SEED = 42
@@ -131,17 +131,10 @@ def near_links(distinct: DataFrame, radius: int = 3, extra_pieces: int = 2, buck
     A bucket of more than ``bucket_rows`` fingerprints is cut into chunks, and
     each pair of chunks is searched by itself, so no task holds more than two.
     """
-    dealt = distinct.select("fingerprint", F.explode(_bucket_keys(radius, extra_pieces)).alias("bucket"))
-    sizes = dealt.groupBy("bucket").count().filter("count > 1")
-    sizes = written(sizes.withColumn("chunks", F.ceil(F.col("count") / bucket_rows).cast("int")).drop("count"), "buckets")
-    own = F.pmod(F.xxhash64("fingerprint"), F.col("chunks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
-    shared = (
-        dealt.join(broadcast_checked(sizes), "bucket")
-        .withColumn("own", own)
-        .withColumn("other", other)
-        .select(F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("bucket"), "fingerprint")
-    )
+    dealt = distinct.select("fingerprint", F.explode(_bucket_keys(radius, extra_pieces)).alias("key"))
+    sizes = written(dealt.groupBy("key").agg(F.count("*").alias("rows")).filter("rows > 1"), "buckets")
+    met = pairs_of_chunks(dealt.join(broadcast_checked(sizes), "key"), "key", "rows", "fingerprint", bucket_rows)
+    shared = met.select("bucket", "fingerprint")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held_key, held = None, []

@@ -69,3 +69,19 @@ def number_rows(df: DataFrame, group: str, spread: Column, order: list[Column],
         .withColumn(into, F.col(into) + F.col("__start"))
         .drop("__slice", "__start")
     )
+
+
+def pairs_of_chunks(df: DataFrame, key: str, rows: str, spread: str, chunk_rows: int) -> DataFrame:
+    """Deal rows into buckets, as column ``bucket``, such that any two with equal ``key`` meet in one.
+
+    ``rows`` tells how many rows have the row's key.  More than ``chunk_rows``
+    are cut into chunks by a hash of ``spread``, and each pair of chunks is a
+    bucket, so that no bucket grows with its key.
+    """
+    chunks = F.ceil(F.col(rows) / chunk_rows).cast("int")
+    return (
+        df.withColumn("__own", F.pmod(F.xxhash64(spread), chunks).cast("int"))
+        .withColumn("__other", F.explode(F.sequence(F.lit(0), chunks - 1)))
+        .withColumn("bucket", F.xxhash64(key, F.least("__own", "__other"), F.greatest("__own", "__other")))
+        .drop("__own", "__other")
+    )

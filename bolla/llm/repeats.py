@@ -31,8 +31,8 @@ from bolla.llm.storage import pairs_of_chunks, written
 #: Bytes of a passage.
 LENGTH = 200
 
-#: Bytes that are hashed to choose anchors.
-_GRAM = 8
+#: Bytes of an anchor; so many seldom recur by chance.
+_GRAM = 32
 
 #: Places in a passage at which its anchor may start.
 _WINDOW = LENGTH - _GRAM + 1
@@ -44,10 +44,13 @@ _PLACE_BITS = 21
 
 def _anchors(text: np.ndarray) -> np.ndarray:
     """For every passage of ``text``, the place of its anchor: the least hash, the leftmost of equals."""
-    grams = np.lib.stride_tricks.sliding_window_view(text, _GRAM).view("<u8")[:, 0]
-    hashes = grams * np.uint64(0x9E3779B97F4A7C15)
-    hashes ^= hashes >> np.uint64(32)
-    hashes *= np.uint64(0xD6E8FEB86659FD93)
+    words = np.lib.stride_tricks.sliding_window_view(text, 8).view("<u8")[:, 0]
+    count = len(text) - _GRAM + 1
+    hashes = words[:count] * np.uint64(0x9E3779B97F4A7C15)
+    for at in range(8, _GRAM, 8):
+        hashes ^= hashes >> np.uint64(29)
+        hashes += words[at : at + count]
+        hashes *= np.uint64(0xD6E8FEB86659FD93)
     # The low bits give way to the place, so that the least value tells where it is.
     bits = np.uint64(_PLACE_BITS)
     least = (hashes >> bits << bits) | np.arange(len(hashes), dtype=np.uint64)
@@ -110,7 +113,7 @@ def _ranges(flags: np.ndarray) -> list[tuple[int, int]]:
 
 
 def _merge_edges(edges: DataFrame, merged_rows: int) -> DataFrame:
-    """(digest, from, to): the repeated passages of runs (bucket, digest, place, covered) with equal anchors, counted from their first."""
+    """(digest, from, to): the repeated passages of runs (bucket, digest, place, covered, ...) with equal anchors, counted from their first."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, tuple[int, bytes]] = {}  # by digest: a run that several buckets hold is no repeat of itself
@@ -163,29 +166,32 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
         for batch in batches:
             for document, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 if runs := list(runs_of(content.as_py())):
-                    columns = [pa.array(c, pa.int64()) for c in zip(*runs, strict=True)]
+                    types = [pa.int64()] * 2 + [pa.int32()] * 3
+                    columns = [pa.array(c, kind) for c, kind in zip(zip(*runs, strict=True), types, strict=True)]
                     yield pa.RecordBatch.from_arrays([pa.array([document] * len(runs)), *columns], names)
 
-    kinds = "document bigint, anchor bigint, digest bigint, first bigint, last bigint, place bigint"
+    kinds = "document bigint, anchor bigint, digest bigint, first int, last int, place int"
     runs = written(texts.select("document", "text").mapInArrow(cut, kinds), "runs")
-    distinct = runs.groupBy("digest").agg(
-        F.count("*").alias("copies"), F.min(F.struct("document", "first", "last", "place", "anchor")).alias("one")
-    )
-    distinct = written(distinct.select("digest", "copies", "one.*"), "distinct-runs")
+    # Most anchors occur once: their passages are found nowhere else.
+    recurring = runs.groupBy("anchor").agg(F.count("*").alias("rows")).filter("rows > 1")
+    runs = written(runs.join(recurring, "anchor", "left_semi"), "recurring-runs")
+    # One copy of each; its columns come from the same row, as all are taken from the first one.
+    one = [F.first(name).alias(name) for name in ("document", "anchor", "first", "last", "place")]
+    distinct = written(runs.groupBy("digest").agg(F.count("*").alias("copies"), *one), "distinct-runs")
     contested = distinct.groupBy("anchor").agg(F.count("*").alias("rows")).filter("rows > 1")
     lined_up = distinct.join(contested, "anchor").groupBy("document").agg(
         F.collect_list(F.struct("anchor", "rows", "digest", "first", "last", "place")).alias("runs")
     )
+    # Both joins with the texts read the same columns, so that Spark shuffles the texts once for the two.
     covered = (
-        texts.select("document", "text")
-        .join(lined_up, "document")
-        .select("text", F.explode("runs").alias("run"))
-        .select("run.*", F.expr(f"substring(text, cast(run.first + 1 as int), cast(run.last - run.first + {LENGTH} as int))").alias("covered"))
+        texts.join(lined_up, "document")
+        .select("id", "text", F.explode("runs").alias("run"))
+        .select("id", "run.*", F.expr(f"substring(text, run.first + 1, run.last - run.first + {LENGTH})").alias("covered"))
     )
     edges = pairs_of_chunks(covered.withColumn("place", F.col("place") - F.col("first")), "anchor", "rows", "digest", merged_rows)
-    partly = _merge_edges(edges.select("bucket", "digest", "place", "covered"), merged_rows)
-    whole = distinct.filter("copies > 1").select("digest", F.lit(0).alias("from"), (F.col("last") - F.col("first")).cast("int").alias("to"))
-    found = written(whole.unionByName(partly.join(distinct.filter("copies = 1").select("digest"), "digest")), "repeats")
+    partly = _merge_edges(edges.select("bucket", "digest", "place", "covered", "id"), merged_rows)
+    whole = distinct.filter("copies > 1").select("digest", F.lit(0).alias("from"), (F.col("last") - F.col("first")).alias("to"))
+    found = whole.unionByName(partly.join(distinct.filter("copies = 1").select("digest"), "digest"))
     spans = (
         runs.join(found, "digest")
         .select("document", F.struct((F.col("first") + F.col("from")).alias("low"), (F.col("first") + F.col("to")).alias("high")).alias("start"))

@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 from bolla.llm.decontamination import BenchmarkIndex, bare_words, benchmark_matches, shingles_of, without_benchmark
 from tests.llm.conftest import documents_of
 
@@ -44,7 +46,7 @@ def test_block_maxima_drop_nothing():
     index = BenchmarkIndex([(i, made_up(rng, rng.randint(5, 50))) for i in range(100)], threshold=0.3, overlap=0.8)
     for _ in range(200):
         words = made_up(rng, 60).split() + rng.choice(index.items)[1].split()[: rng.randint(1, 50)]
-        terms = [index.terms[w] for w in index.vocabulary.intersection(words)]
+        terms = np.array([index.terms[w] for w in index.vocabulary.intersection(words)])
         scores = index.by_item.sums(terms)
         assert [p for p, _ in index.retrieve(words)] == [p for p in range(100) if scores[p] >= 0.3]
 

@@ -2,8 +2,6 @@ import os
 
 import pytest
 
-from tests.conftest import spark  # noqa: F401
-
 
 @pytest.fixture(scope="session")
 def vocabulary():

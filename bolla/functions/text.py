@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,26 +12,6 @@ def col_(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def crlf(text: str | Column) -> Column:
-    """Normalise line ends to CRLF, so a bare LF also ends a line."""
-    return F.regexp_replace(col_(text), r"\r?\n", "\r\n")
-
-
-def capture(text: str | Column, pattern: str, group: int) -> Column:
-    """Regex group of the leftmost match, or NULL when there is no match.
-
-    ``regexp_extract`` returns '' both for no match and for an empty group, so
-    the match itself is tested first.
-    """
-    text = col_(text)
-    return F.when(text.rlike(pattern), F.regexp_extract(text, pattern, group))
-
-
-def optional_group(text: str | Column, pattern: str, group: int) -> Column:
-    """Like ``capture`` but an empty or absent optional group is NULL as well."""
-    return F.nullif(capture(text, pattern, group), F.lit(""))
-
-
 def clean_name(s: str | Column) -> Column:
     """Upper-case and strip every kind of surrounding white space.
 
@@ -77,3 +59,8 @@ def none_to_null(s: str | Column) -> Column:
 def null_as_none(s: str | Column) -> Column:
     """Render NULL as the word ``None`` inside message texts."""
     return F.coalesce(col_(s).cast("string"), F.lit("None"))
+
+
+def moment(at: dt.datetime) -> Column:
+    """A naive time as ``timestamp_ntz``, whatever the time zones of Python and the session are."""
+    return F.lit(at.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -1,25 +1,43 @@
 """Field extraction from page text.
 
 Every function takes a DataFrame with a text column (``page_text`` by default)
-and adds typed columns; all work is done by JVM regex built-ins, so a page is
-read in one whole-stage-codegen projection and never leaves the executor.
-Matching is case-sensitive and takes the leftmost match.
+and adds typed columns; all work is done by built-in functions on the
+page's lines, so a page never leaves the JVM.  Matching is case-sensitive and
+takes the first place that follows the rule.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import patterns as P
-from ..functions.text import clean_name, crlf, day_first_date, dotted_int
+from ..functions.text import clean_name, day_first_date, dotted_int
 
-_TEXT = "_crlf_text"
+_LINES = "_lines"
 
 
 def _group(text: Column, pattern: str, group: int) -> Column:
     """Group of the leftmost match; '' (no match or empty group) becomes NULL."""
-    return F.nullif(F.regexp_extract(text, P.page_pattern(pattern), group), F.lit(""))
+    return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
+
+
+def _with_lines(pages: DataFrame, text_col: str) -> DataFrame:
+    """Pages with their lines, without the CRLF or LF that ends them, as a column that the rules below read."""
+    return spread(pages).withColumn(_LINES, F.split(text_col, r"\r?\n"))
+
+
+def _first_block(lines: Column, rule: Callable[[Callable[[int], Column]], Column]) -> Column:
+    """The lines from the first place on at which ``rule`` holds, else NULL.
+
+    ``rule`` gets a function that returns the n-th line from that place (NULL
+    beyond the last one).
+    """
+    places = F.sequence(F.lit(0), F.size(lines) - 1)
+    first = F.get(F.filter(places, lambda at: F.coalesce(rule(lambda n: F.get(lines, at + n)), F.lit(False))), F.lit(0))
+    return F.when(first.isNotNull(), F.slice(lines, first + 1, F.lit(4)))
 
 
 def header_columns(text: Column) -> dict[str, Column]:
@@ -34,33 +52,62 @@ def header_columns(text: Column) -> dict[str, Column]:
     }
 
 
-def consignee_columns(text: Column) -> dict[str, Column]:
-    """Company and city from the right-hand block, else from the left-hand block.
+def consignee_columns(lines: Column) -> dict[str, Column]:
+    """Company and city from the block headed by the consignee line, else from the one beside the departure place.
 
     Both fields always come from the same block.
     """
-    dx_company = _group(text, P.PATTERN_CITY_DX, 1)
-    dx_city = _group(text, P.PATTERN_CITY_DX, 2)
-    sx_company = _group(text, P.PATTERN_CITY_SX, 1)
-    sx_city = _group(text, P.PATTERN_CITY_SX, 2)
-    use_dx = dx_company.isNotNull()
-    return {
-        "company_name": clean_name(F.when(use_dx, dx_company).otherwise(sx_company)),
-        "delivery_city": clean_name(F.when(use_dx, dx_city).otherwise(sx_city)),
-    }
+    main = _first_block(
+        lines,
+        lambda line: (line(0) == P.CONSIGNEE_LINE)
+        & line(1).rlike(P.COMPANY)
+        & (line(2) != "")
+        & line(3).rlike(P.CITY)
+        & (line(4) == P.CONSIGNEE_END_LINE),
+    )
+    beside = _first_block(
+        lines,
+        lambda line: line(0).startswith(P.DEPARTURE_START)
+        & (line(0) != P.DEPARTURE_START)
+        & line(1).rlike(P.COMPANY_WITHOUT_BRACKETS)
+        & line(2).rlike(P.CITY_WITH_POSTCODE),
+    )
+    company = F.coalesce(F.get(main, F.lit(1)), F.get(beside, F.lit(1)))
+    city = F.coalesce(
+        F.regexp_extract(F.get(main, F.lit(3)), P.CITY, 1), F.regexp_extract(F.get(beside, F.lit(2)), P.CITY_WITH_POSTCODE, 1)
+    )
+    return {"company_name": clean_name(company), "delivery_city": clean_name(city)}
+
+
+def quantity_columns(lines: Column) -> dict[str, Column]:
+    """Quantity in litres or kilograms (unit dropped); NULL if absent or too big.
+
+    The first amount on the page counts, but below the heading of the goods
+    line it is the last one of that line.
+    """
 
+    def ended(at: Column) -> Column:
+        # White space must follow an amount, and the end of a line counts as such.
+        return F.coalesce(F.concat(F.get(lines, at), F.when(at < F.size(lines) - 1, "\n").otherwise("")), F.lit(""))
 
-def quantity_columns(text: Column) -> dict[str, Column]:
-    """Quantity in litres or kilograms (unit dropped); NULL if absent or too big."""
-    return {"quantity": dotted_int(_group(text, P.PATTERN_QUANTITY, 1))}
+    def amount(line: Column, at: Column) -> Column:
+        below = F.when(line == P.GOODS_LINE, F.regexp_extract(ended(at + 1), P.LAST_AMOUNT, 1))
+        return F.coalesce(F.nullif(below, F.lit("")), F.regexp_extract(ended(at), P.AMOUNT, 1))
 
+    found = F.transform(lines, amount)
+    return {"quantity": dotted_int(F.get(F.filter(found, lambda digits: digits != ""), F.lit(0)))}
 
-def vehicle_driver_columns(text: Column) -> dict[str, Column]:
+
+def vehicle_driver_columns(lines: Column) -> dict[str, Column]:
     """Raw plate and optional driver line, upper-cased, before roster repair."""
-    return {
-        "raw_vehicle": F.upper(_group(text, P.PATTERN_VEHICLE, 1)),
-        "raw_driver": F.upper(_group(text, P.PATTERN_VEHICLE, 2)),
-    }
+    block = _first_block(
+        lines,
+        lambda line: (line(0) == P.EXCISE_LINE)
+        & line(1).rlike(P.PLATE)
+        & (line(2).startswith(P.PLATE_START) | (line(2).rlike(P.DRIVER) & F.coalesce(line(3).startswith(P.PLATE_START), F.lit(False)))),
+    )
+    driver = F.when(F.get(block, F.lit(3)).startswith(P.PLATE_START) & F.get(block, F.lit(2)).rlike(P.DRIVER), F.get(block, F.lit(2)))
+    return {"raw_vehicle": F.upper(F.get(block, F.lit(1))), "raw_driver": F.upper(driver)}
 
 
 def spread(pages: DataFrame) -> DataFrame:
@@ -79,28 +126,20 @@ def spread(pages: DataFrame) -> DataFrame:
     return pages
 
 
-def _with_text(pages: DataFrame, text_col: str) -> DataFrame:
-    return spread(pages).withColumn(_TEXT, crlf(text_col))
-
-
 def extract_header(pages: DataFrame, text_col: str = "page_text") -> DataFrame:
-    df = _with_text(pages, text_col)
-    return df.withColumns(header_columns(F.col(_TEXT))).drop(_TEXT)
+    return spread(pages).withColumns(header_columns(F.col(text_col)))
 
 
 def extract_consignee(pages: DataFrame, text_col: str = "page_text") -> DataFrame:
-    df = _with_text(pages, text_col)
-    return df.withColumns(consignee_columns(F.col(_TEXT))).drop(_TEXT)
+    return _with_lines(pages, text_col).withColumns(consignee_columns(F.col(_LINES))).drop(_LINES)
 
 
 def extract_quantity(pages: DataFrame, text_col: str = "page_text") -> DataFrame:
-    df = _with_text(pages, text_col)
-    return df.withColumns(quantity_columns(F.col(_TEXT))).drop(_TEXT)
+    return _with_lines(pages, text_col).withColumns(quantity_columns(F.col(_LINES))).drop(_LINES)
 
 
 def extract_vehicle_driver(pages: DataFrame, text_col: str = "page_text") -> DataFrame:
-    df = _with_text(pages, text_col)
-    return df.withColumns(vehicle_driver_columns(F.col(_TEXT))).drop(_TEXT)
+    return _with_lines(pages, text_col).withColumns(vehicle_driver_columns(F.col(_LINES))).drop(_LINES)
 
 
 def error_columns(
@@ -130,14 +169,14 @@ def extract_fields(pages: DataFrame, text_col: str = "page_text") -> DataFrame:
     Adds document_number, document_genre, document_date, company_name,
     delivery_city, quantity, raw_vehicle, raw_driver, errors and n_errors.
     """
-    text = F.col(_TEXT)
+    lines = F.col(_LINES)
     fields = {
-        **header_columns(text),
-        **consignee_columns(text),
-        **quantity_columns(text),
-        **vehicle_driver_columns(text),
+        **header_columns(F.col(text_col)),
+        **consignee_columns(lines),
+        **quantity_columns(lines),
+        **vehicle_driver_columns(lines),
     }
-    return _with_text(pages, text_col).withColumns(fields).drop(_TEXT).withColumns(error_columns())
+    return _with_lines(pages, text_col).withColumns(fields).drop(_LINES).withColumns(error_columns())
 
 
 def page_errors(pages: DataFrame, text_col: str = "page_text") -> DataFrame:

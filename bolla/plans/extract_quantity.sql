@@ -1,11 +1,12 @@
--- Delivered quantity from the goods line.
+-- Delivered quantity: the first whole amount on the page, below the goods heading the last one of its line.
 WITH pages AS (
-    SELECT document_source, page_number, regexp_replace(page_text, '\r?\n', chr(13) || chr(10), 'g') AS t
+    SELECT document_source, page_number, string_split_regex(page_text, '\r?\n') AS l
     FROM note_pages
-), qty AS (
-    SELECT document_source, page_number,
-        CASE WHEN regexp_matches(t, '(?:Quantità Prezzo\r\n.+)? (?:L|KG) ([\d\.]+),000\s')
-             THEN TRY_CAST(replace(regexp_extract(t, '(?:Quantità Prezzo\r\n.+)? (?:L|KG) ([\d\.]+),000\s', 1), '.', '') AS INTEGER) END AS quantity
-    FROM pages
 )
-SELECT document_source, page_number, quantity FROM qty
+SELECT document_source, page_number,
+    TRY_CAST(replace(
+        list_filter(list_transform(range(1, len(l) + 1), lambda i: coalesce(
+            nullif(CASE WHEN l[i] = 'Quantità Prezzo' THEN regexp_extract(l[i + 1] || CASE WHEN i + 1 < len(l) THEN chr(10) ELSE '' END, '^.+ (?:L|KG) ([\d.]+),000\s', 1) END, ''),
+            regexp_extract(l[i] || CASE WHEN i < len(l) THEN chr(10) ELSE '' END, ' (?:L|KG) ([\d.]+),000\s', 1))),
+            lambda digits: digits <> '')[1], '.', '') AS INTEGER) AS quantity
+FROM pages

@@ -1,7 +1,7 @@
 """Broadcast hints behind a size check.
 
 A lookup side is broadcast only after counting that it holds at most a bound
-number of rows (the count stops early: ``limit(bound + 1)``).  A larger side
+number of rows.  A larger side
 is left to the planner, which chooses a sort-merge join and, with adaptive
 execution on, may still switch to a broadcast from run-time sizes.
 """
@@ -16,8 +16,8 @@ MAX_BROADCAST_ROWS = 1_000_000
 
 
 def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counting stops one row past the bound)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows."""
+    return df.count() <= max_rows
 
 
 def broadcast_if(df: DataFrame, small: bool) -> DataFrame:

@@ -41,6 +41,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.text import moment
 from ..schemas import BUSINESS_COLUMNS, DISTANCE_TYPE
 from ..session import materialize
 from .broadcasting import broadcast_if, is_small, maybe_broadcast
@@ -219,8 +220,11 @@ def rules_ok() -> Column:
     )
 
 
-def batch_duplicates(batch: DataFrame, eligible: Column) -> DataFrame:
-    """Within the batch, an eligible page is a duplicate when an earlier accepted page shares a key.
+def batch_duplicates(batch: DataFrame, candidate: Column, eligible: Column) -> DataFrame:
+    """Within the batch, a candidate page is a duplicate when an earlier accepted page shares a key.
+
+    Only ``eligible`` candidates can be accepted; the others break a rule of
+    the delivery table, and are still duplicates of what came before them.
 
     The keys are (file, page) and (number, genre, year of document date);
     "earlier" is processing order.  The set-based form is exact: in each
@@ -234,7 +238,7 @@ def batch_duplicates(batch: DataFrame, eligible: Column) -> DataFrame:
     shuffle, so a hot key never sorts its rows in one task.  Adds
     ``batch_duplicate``.
     """
-    keyed = batch.withColumns({"document_year": F.year("document_date"), "_eligible": eligible})
+    keyed = batch.withColumns({"document_year": F.year("document_date"), "_candidate": candidate, "_eligible": eligible})
     order = F.struct("document_source", "file_modified", "page_number", "text_hash")
     undecided = materialize(
         keyed.filter("_eligible").select(*PAGE_KEY, *NUMBER_GENRE_YEAR, order.alias("_order"))
@@ -258,12 +262,17 @@ def batch_duplicates(batch: DataFrame, eligible: Column) -> DataFrame:
             )
         )
     if accepted is None:
-        return keyed.withColumn("batch_duplicate", F.lit(False)).drop("document_year", "_eligible")
-    won = accepted.select(*PAGE_KEY).withColumn("_won", F.lit(True))
+        return keyed.withColumn("batch_duplicate", F.lit(False)).drop("document_year", "_candidate", "_eligible")
+    accepted = materialize(accepted.select(*NUMBER_GENRE_YEAR, "document_source", "page_number", order.alias("_order")))
+    by_page = accepted.groupBy(*SOURCE_PAGE).agg(F.min("_order").alias("_page_won"))
+    by_number = accepted.groupBy(*NUMBER_GENRE_YEAR).agg(F.min("_order").alias("_number_won"))
+    # One of the two is NULL where no accepted page has the key.
+    first = F.least("_page_won", "_number_won")
     return (
-        keyed.join(won, PAGE_KEY, "left")
-        .withColumn("batch_duplicate", F.col("_eligible") & F.col("_won").isNull())
-        .drop("document_year", "_eligible", "_won")
+        keyed.join(by_page, SOURCE_PAGE, "left")
+        .join(by_number, NUMBER_GENRE_YEAR, "left")
+        .withColumn("batch_duplicate", F.col("_candidate") & F.coalesce(first < order, F.lit(False)))
+        .drop("document_year", "_candidate", "_eligible", "_page_won", "_number_won")
     )
 
 
@@ -312,17 +321,18 @@ def page_outcomes(
     fields = materialize(repair_names(materialize(read_fields(inbox_pages(pages))), roster, threshold))
     replayed = replay_corrections(fields, discards)
     candidate = (F.col("n_errors") == 0) | F.col("corrected")
-    flagged = stored_duplicates(replayed, delivery, candidate)
+    # Written once after the store lookup and once after the distance: the steps behind them read their pages several times.
+    flagged = materialize(stored_duplicates(replayed, delivery, candidate))
     # Every page that is not a duplicate of the store gets a distance,
     # failed pages included; a replayed distance of 0 counts as missing.
-    enriched = with_distance(
-        flagged, delivery, depot, gazetteer, routes, skip=F.col("stored_duplicate")
+    enriched = materialize(
+        with_distance(flagged, delivery, depot, gazetteer, routes, skip=F.col("stored_duplicate"))
     )
-    eligible = candidate & ~F.col("stored_duplicate") & rules_ok()
-    deduped = batch_duplicates(enriched, eligible)
+    fresh = candidate & ~F.col("stored_duplicate")
+    deduped = batch_duplicates(enriched, fresh, fresh & rules_ok())
     routed = route_outcomes(deduped)
     page_id = [F.lit(batch_id), *PAGE_KEY]
-    stamp = F.lit(as_of).cast("timestamp_ntz")
+    stamp = moment(as_of)
     return routed.select(
         *PAGE_KEY,
         "outcome",

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.text import moment
 from .broadcasting import maybe_broadcast
 from .roster import vehicleless_drivers
 
@@ -74,14 +75,27 @@ def touched_periods(delivery: DataFrame, as_of: dt.datetime) -> DataFrame:
     """(year, month) of deliveries recorded in ``[as_of - 1 day, as_of)``."""
     start = as_of - dt.timedelta(days=1)
     recent = delivery.filter(
-        (F.col("recording_date") >= F.lit(start).cast("timestamp_ntz"))
-        & (F.col("recording_date") < F.lit(as_of).cast("timestamp_ntz"))
+        (F.col("recording_date") >= moment(start))
+        & (F.col("recording_date") < moment(as_of))
     )
     return delivery_months(recent).orderBy("year", "month")
 
 
+def within_periods(delivery: DataFrame, first: str, last: str, periods: DataFrame) -> DataFrame:
+    """``delivery`` between the first and last date of ``periods``, as a range that reaches the Parquet scan.
+
+    ``first`` and ``last`` are SQL expressions of a period's bounds.  There are
+    few periods, as the calendar bounds them.
+    """
+    span = periods.agg(F.min(F.expr(first)).alias("low"), F.max(F.expr(last)).alias("high")).first()
+    if span["low"] is None:
+        return delivery.limit(0)
+    return delivery.filter((F.col("delivery_date") >= F.lit(span["low"])) & (F.col("delivery_date") <= F.lit(span["high"])))
+
+
 def rows_of_periods(delivery: DataFrame, periods: DataFrame) -> DataFrame:
     """Delivery rows whose delivery month is one of ``periods``, with year and month."""
+    delivery = within_periods(delivery, "make_date(year, month, 1)", "last_day(make_date(year, month, 1))", periods)
     keyed = delivery.withColumns({"year": F.year("delivery_date"), "month": F.month("delivery_date")})
     # Distinct (year, month) pairs are bounded by the calendar, so the broadcast is small.
     return keyed.join(F.broadcast(periods.select("year", "month").distinct()), ["year", "month"], "left_semi").select(
@@ -138,8 +152,11 @@ def trips_of_year(delivery: DataFrame, roster: DataFrame, year: int) -> DataFram
 
 
 def report_vehicles(roster: DataFrame, count: int = 2) -> list[str]:
-    """The first ``count`` plates of the roster in ascending order (roster is configuration)."""
-    plates = roster.filter(F.col("vehicle").isNotNull()).select("vehicle").distinct().orderBy("vehicle")
+    """The first ``count`` plates of the roster in ascending order (roster is configuration).
+
+    A plate that the roster lists twice counts twice, so both may be the same.
+    """
+    plates = roster.filter(F.col("vehicle").isNotNull()).select("vehicle").orderBy("vehicle")
     return [r.vehicle for r in plates.limit(count).collect()]
 
 
@@ -204,6 +221,7 @@ def trip_summary_all_vehicles(trips: DataFrame) -> DataFrame:
 def trips_of_years(delivery: DataFrame, roster: DataFrame, years: DataFrame) -> DataFrame:
     """Numbered trips of every year in ``years`` (column ``year``), with ``year``."""
     excluded = maybe_broadcast(vehicleless_drivers(roster))
+    delivery = within_periods(delivery, "make_date(year, 1, 1)", "make_date(year, 12, 31)", years)
     eligible = (
         delivery.withColumn("year", F.year("delivery_date"))
         .join(F.broadcast(years.select("year").distinct()), "year", "left_semi")

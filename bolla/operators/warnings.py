@@ -158,3 +158,44 @@ def sync_discard_status(discards: DataFrame, warnings: DataFrame) -> DataFrame:
             (~F.coalesce(F.col("_warning_status"), F.col("_stored")).eqNullSafe(F.col("_stored"))).alias("changed"),
         )
     )
+
+
+def _last_edits(edits: DataFrame) -> DataFrame:
+    """(id_warning_message, wanted): the status that the last edit of each warning asks for."""
+    last = F.max_by("status", F.struct("edited_at", "id"))
+    return edits.groupBy("id_warning_message").agg(last.alias("wanted"))
+
+
+def _edited(edits: DataFrame, warnings: DataFrame) -> DataFrame:
+    """Edited warnings that exist, with their status after all edits and whether it changed."""
+    wanted = _last_edits(edits).withColumnRenamed("id_warning_message", "id")
+    return warnings.join(wanted, "id").select(
+        "id", "message_genre", F.col("wanted").alias("status"), (~F.col("wanted").eqNullSafe(F.col("status"))).alias("changed")
+    )
+
+
+def _passed_on(edited: DataFrame, discards: DataFrame) -> DataFrame:
+    """Quarantined pages whose own status changes with their edited DISCARD warning."""
+    passing = edited.filter(F.col("message_genre") == DISCARD).select(F.col("id").alias("id_warning_message"), F.col("status").alias("wanted"))
+    return discards.join(passing, "id_warning_message").filter(~F.col("wanted").eqNullSafe(F.col("status")))
+
+
+def apply_warning_edits(edits: DataFrame, warnings: DataFrame, discards: DataFrame) -> DataFrame:
+    """What edits by hand change: one row per edited warning that exists.
+
+    Edits apply by time, then id.  A DISCARD warning passes its status on to
+    its quarantined pages, even if it had that status before.  Returns id,
+    message_genre, status, ``changed`` and ``discards_changed``.
+    """
+    edited = _edited(edits, warnings)
+    pages = _passed_on(edited, discards).groupBy(F.col("id_warning_message").alias("id")).agg(F.count("*").alias("pages"))
+    return edited.join(pages, "id", "left").select(
+        "id", "message_genre", "status", "changed", F.coalesce("pages", F.lit(0)).cast("long").alias("discards_changed")
+    )
+
+
+def edited_statuses(edits: DataFrame, warnings: DataFrame, discards: DataFrame) -> DataFrame:
+    """(id, kind, status) of every warning and quarantined page whose status the edits change."""
+    edited = _edited(edits, warnings)
+    changed = edited.filter("changed").select("id", F.lit("warning").alias("kind"), "status")
+    return changed.unionByName(_passed_on(edited, discards).select("id", F.lit("discard").alias("kind"), F.col("wanted").alias("status")))

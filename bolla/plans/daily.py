@@ -4,15 +4,16 @@ State lives in two places:
 
 * a **base store**: the tables as loaded from the existing system
   (``<store>/<table>.parquet``), never modified;
-* a **run log**: what each run adds, append-only and partitioned by
+* a **run log**: what each batch adds, append-only and partitioned by
   ``batch_id`` (``<log>/<table>/batch_id=.../``).  New deliveries, discards
   and warnings are appended; status changes of warnings and discards are
   appended as events, and the current status is the latest event.
 
-A batch reads the base store plus the log of earlier batches only, and
-replaces its own ``batch_id`` partition, so a retried batch rewrites the same
-rows and never sees itself.  Batch ids sort in run order.  The run assumes a
-single writer.
+A batch ends with one row in ``commits``, which names the tables it wrote to.
+Only committed batches are read, so whatever a crashed one left behind counts
+for nothing, and its number goes to the next batch, which writes over it.
+Nightly runs, streams and hand-made changes share one sequence of numbers.
+The run assumes a single writer.
 """
 
 from __future__ import annotations
@@ -20,22 +21,31 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.text import moment
 from ..operators import gaps, inbox, ingest, reports, warnings
+from ..operators.extract import extract_header
 from ..operators.roster import depot_coords, load_roster
-from ..schemas import DELIVERY_COLUMNS, DISCARD_COLUMNS, WARNING_COLUMNS
+from ..schemas import (
+    BUSINESS_COLUMNS,
+    DELIVERY_COLUMNS,
+    DELIVERY_SCHEMA,
+    DISCARD_COLUMNS,
+    DISCARD_SCHEMA,
+    WARNING_COLUMNS,
+    WARNING_SCHEMA,
+)
+from ..session import materialize
 from ..sources.tables import Store, path_exists
 
 #: Tables of the run log.
 LOG_TABLES = ("delivery", "delivery_discard", "delivery_warning", "status_events", "outcomes", "quarantine")
 
-
-def batch_id_for(as_of: dt.datetime, sequence: int = 0) -> str:
-    """Sortable id of a batch: run time, then a sequence number within it."""
-    return f"{as_of:%Y%m%dT%H%M%S}-{sequence:06d}"
+#: One row per finished batch.  ``origin`` tells what it was made from, if that can come again.
+COMMIT_SCHEMA = "batch_id string, origin string, as_of timestamp_ntz, tables array<string>"
 
 
 @dataclass
@@ -73,17 +83,40 @@ def _log_path(log: str, table: str) -> str:
     return f"{log.rstrip('/')}/{table}"
 
 
-def _read_log(spark: SparkSession, log: str | None, table: str, before: str | None, schema) -> DataFrame | None:
-    """Rows of one log table from batches earlier than ``before``; None when there are none."""
-    if not log:
-        return None
-    path = _log_path(log, table)
-    if not path_exists(spark, path):
+def commits(spark: SparkSession, log: str | None) -> DataFrame:
+    """The finished batches of a run log; their number grows with the runs, not with the documents."""
+    if log and path_exists(spark, _log_path(log, "commits")):
+        return spark.read.schema(COMMIT_SCHEMA).parquet(_log_path(log, "commits"))
+    return spark.createDataFrame([], COMMIT_SCHEMA)
+
+
+def next_batch_id(spark: SparkSession, log: str | None) -> str:
+    """The number of the next batch, padded so that numbers sort as text."""
+    last = commits(spark, log).agg(F.max("batch_id")).first()[0]
+    return f"{int(last or 0) + 1:012d}"
+
+
+def _commit(spark: SparkSession, log: str, batch_id: str, as_of: dt.datetime, tables: list[str], origin: str | None) -> None:
+    row = spark.range(1).select(
+        F.lit(batch_id).alias("batch_id"),
+        F.lit(origin).cast("string").alias("origin"),
+        moment(as_of).alias("as_of"),
+        F.lit(tables).cast("array<string>").alias("tables"),
+    )
+    row.write.mode("append").parquet(_log_path(log, "commits"))
+
+
+def _read_log(spark: SparkSession, log: str | None, table: str, schema) -> DataFrame | None:
+    """Rows of one log table from committed batches; None when there are none."""
+    if not log or not path_exists(spark, _log_path(log, table)):
         return None
-    df = spark.read.schema(schema).parquet(path)
-    if "batch_id" not in df.columns:
+    written = commits(spark, log).filter(F.array_contains("tables", table)).select("batch_id")
+    rows = spark.read.schema(schema).parquet(_log_path(log, table)) if schema else spark.read.parquet(_log_path(log, table))
+    if "batch_id" not in rows.columns:
         return None
-    return df.filter(F.col("batch_id") < F.lit(before)) if before else df
+    return rows.withColumn("batch_id", F.lpad(F.col("batch_id").cast("string"), 12, "0")).join(
+        F.broadcast(written), "batch_id", "left_semi"
+    )
 
 
 def _latest_status(rows: DataFrame, events: DataFrame | None, kind: str) -> DataFrame:
@@ -112,20 +145,14 @@ def _latest_versions(base: DataFrame, logged: DataFrame) -> DataFrame:
     return latest.select("_row.*")
 
 
-def record_corrections(
-    spark: SparkSession, store: str, log: str, corrections: DataFrame, batch_id: str
-) -> DataFrame:
+def record_corrections(spark: SparkSession, store: str, log: str, corrections: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Append completed versions of open quarantine rows to the run log.
 
     ``corrections`` holds ``id`` (of the quarantine row) and any of the ten
     business columns; a non-NULL value replaces the stored one.  Only open
-    rows are corrected.  ``batch_id`` must sort after the batches whose rows
-    it corrects and before the run that replays them.  Returns the written
-    rows.
+    rows are corrected; the next run replays them.  Returns the written rows.
     """
-    from ..schemas import BUSINESS_COLUMNS
-
-    current = load_state(spark, store, log, before=batch_id).discards.filter(F.col("status").eqNullSafe(True))
+    current = load_state(spark, store, log).discards.filter(F.col("status").eqNullSafe(True))
     given = [c for c in BUSINESS_COLUMNS if c in corrections.columns]
     fixes = corrections.select("id", *[F.col(c).alias(f"_new_{c}") for c in given])
     corrected = current.join(fixes, "id", "inner").select(
@@ -135,14 +162,59 @@ def record_corrections(
             for c in DISCARD_COLUMNS
         ]
     )
-    _write_partition(corrected, _log_path(log, "delivery_discard"), batch_id)
+    batch_id = record(spark, log, {"delivery_discard": corrected}, as_of)
     return read_log(spark, log, "delivery_discard").filter(F.col("batch_id") == batch_id)
 
 
-def load_state(spark: SparkSession, store: str, log: str | None = None, before: str | None = None) -> State:
-    """Base store plus the run log of batches before ``before``."""
-    from ..schemas import DELIVERY_SCHEMA, DISCARD_SCHEMA, WARNING_SCHEMA
+def record_warning_edits(spark: SparkSession, store: str, log: str, edits: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Close or reopen warnings by hand, with the quarantined pages that depend on them.
+
+    ``edits`` has the layout of ``warning_edits``.  Changed statuses are
+    committed together; edits that change nothing write nothing.  Returns the
+    edits of unknown warnings.
+    """
+    state = load_state(spark, store, log, follow_warnings=False)
+    changes = warnings.edited_statuses(edits, state.warnings, state.discards)
+    record(spark, log, {"status_events": changes.withColumn("reason", F.lit("edited"))}, as_of)
+    return edits.join(state.warnings.select(F.col("id").alias("id_warning_message")), "id_warning_message", "left_anti")
+
+
+def record_gap_closures(spark: SparkSession, store: str, log: str, pages: DataFrame, as_of: dt.datetime) -> None:
+    """Close the open GAP warnings of documents that ``pages`` carry, in one commit; a rerun changes nothing."""
+    closed = warnings.close_gap_warnings(extract_header(pages), load_state(spark, store, log).warnings)
+    record(spark, log, {"status_events": _events(closed, "warning", F.lit(False), F.lit("gap_filled"))}, as_of)
+
 
+def record_gap_audit(spark: SparkSession, store: str, log: str, as_of: dt.datetime) -> int:
+    """Audit the numbering by itself and store a warning for each new gap; returns how many there are."""
+    state, batch_id = load_state(spark, store, log), next_batch_id(spark, log)
+    audit = gaps.gap_audit(gaps.all_deliveries(state.delivery, state.history), state.warnings)
+    raised = materialize(gap_warnings(audit, batch_id, as_of))
+    record(spark, log, {"delivery_warning": raised}, as_of)
+    return raised.count()
+
+
+def _events(rows: DataFrame, kind: str, status: Column, reason: Column) -> DataFrame:
+    return rows.select("id", F.lit(kind).alias("kind"), status.alias("status"), reason.alias("reason"))
+
+
+def gap_warnings(audit: DataFrame, batch_id: str, as_of: dt.datetime) -> DataFrame:
+    """Open GAP warnings for the new gaps of an audit."""
+    return audit.select(
+        ingest.stable_id(F.lit(warnings.GAP), F.lit(batch_id), "document_year", "document_number").alias("id"),
+        F.lit(warnings.GAP).alias("message_genre"),
+        "message_text",
+        moment(as_of).alias("message_date"),
+        F.lit(True).alias("status"),
+    )
+
+
+def load_state(spark: SparkSession, store: str, log: str | None = None, follow_warnings: bool = True) -> State:
+    """Base store plus the committed batches of the run log.
+
+    With ``follow_warnings`` every quarantined page is open or closed as its
+    warning is, also where the stored tables disagree.
+    """
     base = Store(spark, store)
     delivery = base.delivery.select(*DELIVERY_COLUMNS)
     discards = base.delivery_discard.select(*DISCARD_COLUMNS)
@@ -153,7 +225,7 @@ def load_state(spark: SparkSession, store: str, log: str | None = None, before:
         ("delivery_warning", WARNING_SCHEMA),
     ):
         with_batch = T.StructType([*schema.fields, T.StructField("batch_id", T.StringType())])
-        logged = _read_log(spark, log, table, before, with_batch)
+        logged = _read_log(spark, log, table, with_batch)
         if logged is None:
             continue
         if table == "delivery_discard":
@@ -165,16 +237,21 @@ def load_state(spark: SparkSession, store: str, log: str | None = None, before:
         else:
             warning_rows = warning_rows.unionByName(logged)
     events = _read_log(
-        spark, log, "status_events", before, "id long, kind string, status boolean, reason string, batch_id string"
+        spark, log, "status_events", "id long, kind string, status boolean, reason string, batch_id string"
     )
     outcomes = _read_log(
-        spark, log, "outcomes", before, "document_source string, file_modified timestamp_ntz, batch_id string"
+        spark, log, "outcomes", "document_source string, file_modified timestamp_ntz, batch_id string"
     )
+    warning_rows = _latest_status(warning_rows, events, "warning")
+    discards = _latest_status(discards, events, "discard")
+    if follow_warnings:
+        current = warnings.sync_discard_status(discards, warning_rows).select("id", "status")
+        discards = discards.drop("status").join(current, "id").select(*DISCARD_COLUMNS)
     return State(
         delivery=delivery,
         history=base.delivery_history.select(*DELIVERY_COLUMNS),
-        discards=_latest_status(discards, events, "discard"),
-        warnings=_latest_status(warning_rows, events, "warning"),
+        discards=discards,
+        warnings=warning_rows,
         processed_drops=None if outcomes is None else outcomes.select("document_source", "file_modified"),
     )
 
@@ -243,7 +320,6 @@ def run_batch(
         batch_id,
         threshold,
     )
-    stamp = F.lit(as_of).cast("timestamp_ntz")
     # Warnings after the ingest: closures applied, new DISCARD and WARNING rows added.
     new_page_warnings = result.warnings.select(*WARNING_COLUMNS)
     warnings_after_ingest = warnings.apply_warning_closures(state.warnings, result.closures).unionByName(
@@ -251,23 +327,13 @@ def run_batch(
     )
     delivery_after = state.delivery.unionByName(result.deliveries.select(*DELIVERY_COLUMNS))
     audit = gaps.gap_audit(gaps.all_deliveries(delivery_after, state.history), warnings_after_ingest)
-    gap_warnings = audit.select(
-        ingest.stable_id(F.lit(warnings.GAP), F.lit(batch_id), "document_year", "document_number").alias("id"),
-        F.lit(warnings.GAP).alias("message_genre"),
-        "message_text",
-        stamp.alias("message_date"),
-        F.lit(True).alias("status"),
-    )
     # A discard's status follows its warning: closed with it when repaired.
     touched_discards = state.discards.join(
         result.closures.select(F.col("id").alias("id_warning_message")), "id_warning_message", "left_semi"
     )
     synced = warnings.sync_discard_status(touched_discards, warnings_after_ingest).filter("changed")
-    events = (
-        result.closures.select("id", F.lit("warning").alias("kind"), F.lit(False).alias("status"), "reason")
-        .unionByName(
-            synced.select("id", F.lit("discard").alias("kind"), "status", F.lit("warning_status").alias("reason"))
-        )
+    events = _events(result.closures, "warning", F.lit(False), F.col("reason")).unionByName(
+        _events(synced, "discard", F.col("status"), F.lit("warning_status"))
     )
     refresh_at = as_of + dt.timedelta(microseconds=1)
     return RunResult(
@@ -276,7 +342,7 @@ def run_batch(
         outcomes=result.outcomes,
         deliveries=result.deliveries,
         discards=result.discards,
-        warnings=new_page_warnings.unionByName(gap_warnings),
+        warnings=new_page_warnings.unionByName(gap_warnings(audit, batch_id, as_of)),
         status_events=events,
         quarantine=ingest.quarantine_pages(result.outcomes, pages),
         new_gaps=audit,
@@ -330,31 +396,51 @@ def run_summary(result: RunResult) -> DataFrame:
     return out.select(F.lit(result.batch_id).alias("batch_id"), "step", "item", "value")
 
 
-def _write_partition(df: DataFrame, path: str, batch_id: str) -> None:
-    """Replace one batch partition of a log table (dynamic partition overwrite)."""
-    (
-        df.withColumn("batch_id", F.lit(batch_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
+def record(spark: SparkSession, log: str, tables: dict[str, DataFrame], as_of: dt.datetime, origin: str | None = None) -> str:
+    """Write the rows of one batch and commit it; returns its id.
 
+    A batch without rows is committed only if it has an ``origin``, which must
+    not be processed again.
+    """
+    batch_id, written = next_batch_id(spark, log), []
+    for table, rows in tables.items():
+        counted = Observation()
+        (
+            rows.withColumn("batch_id", F.lit(batch_id))
+            .observe(counted, F.count(F.lit(1)).alias("rows"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(_log_path(log, table))
+        )
+        if counted.get["rows"]:
+            written.append(table)
+    if written or origin:
+        _commit(spark, log, batch_id, as_of, written, origin)
+    return batch_id
 
-def write_run(result: RunResult, log: str, reports_dir: str | None, settings: Settings) -> None:
-    """Store one run: log tables for the batch, then the refreshed reports."""
-    tables = {
-        "outcomes": result.outcomes,
-        "delivery": result.deliveries.select(*DELIVERY_COLUMNS),
-        "delivery_discard": result.discards.select(*DISCARD_COLUMNS),
-        "delivery_warning": result.warnings.select(*WARNING_COLUMNS),
-        "status_events": result.status_events,
-        "quarantine": result.quarantine,
-    }
-    for table, df in tables.items():
-        _write_partition(df, _log_path(log, table), result.batch_id)
-    if reports_dir:
-        reports.write_reports(result.delivery_after, settings.roster, result.touched, reports_dir)
+
+def refresh_reports(spark: SparkSession, store: str, log: str, reports_dir: str, touched: DataFrame | None = None) -> None:
+    """Refresh the reports of every committed batch that they don't show yet, and of the ``touched`` periods.
+
+    Batches are marked as reported at the end, so those of a run that stopped
+    halfway are taken up by the next one.
+    """
+    path = _log_path(log, "reported")
+    pending = commits(spark, log).select("batch_id")
+    if path_exists(spark, path):
+        pending = pending.join(spark.read.schema("batch_id string").parquet(path), "batch_id", "left_anti")
+    pending = materialize(pending)
+    base = Store(spark, store)
+    logged = _read_log(spark, log, "delivery", None)
+    periods = touched
+    if logged is not None:
+        months = reports.delivery_months(logged.join(F.broadcast(pending), "batch_id", "left_semi"))
+        periods = months if touched is None else months.unionByName(touched).distinct()
+    if periods is not None:
+        delivery = load_state(spark, store, log).delivery
+        reports.write_reports(delivery, load_roster(base.depot_config), materialize(periods), reports_dir)
+    pending.write.mode("append").parquet(path)
 
 
 def daily_run(
@@ -364,22 +450,37 @@ def daily_run(
     log: str,
     as_of: dt.datetime,
     reports_dir: str | None = None,
-    batch_id: str | None = None,
-) -> RunResult:
+    origin: str | None = None,
+) -> RunResult | None:
     """Run one batch over ``inbox`` pages against ``store`` plus ``log``, and store it.
 
-    ``batch_id`` defaults to one derived from ``as_of``; a stream passes its
-    own so that a retried micro-batch replaces what its first attempt wrote.
+    ``origin`` names an input that may be handed over again, like a stream's
+    micro-batch.  If a committed batch has it already, only reports that are
+    still missing are refreshed, and the result is None.
     """
-    batch_id = batch_id or batch_id_for(as_of)
-    state = load_state(spark, store, log, before=batch_id)
+    if origin and not commits(spark, log).filter(F.col("origin") == origin).isEmpty():
+        if reports_dir:
+            refresh_reports(spark, store, log, reports_dir)
+        return None
+    state = load_state(spark, store, log)
     settings = Settings.from_store(Store(spark, store))
-    result = run_batch(inbox, state, settings, as_of, batch_id)
-    write_run(result, log, reports_dir, settings)
+    result = run_batch(inbox, state, settings, as_of, next_batch_id(spark, log))
+    tables = {
+        "outcomes": result.outcomes.drop("batch_id"),
+        "delivery": result.deliveries.select(*DELIVERY_COLUMNS),
+        "delivery_discard": result.discards.select(*DISCARD_COLUMNS),
+        "delivery_warning": result.warnings.select(*WARNING_COLUMNS),
+        "status_events": result.status_events,
+        "quarantine": result.quarantine,
+    }
+    touched = materialize(result.touched) if reports_dir else None
+    record(spark, log, tables, as_of, origin)
+    if reports_dir:
+        refresh_reports(spark, store, log, reports_dir, touched)
     return result
 
 
 def read_log(spark: SparkSession, log: str, table: str) -> DataFrame:
-    """One table of the run log, all batches."""
-    return spark.read.parquet(_log_path(log, table))
-
+    """One table of the run log, all committed batches; an empty frame without columns before its first row."""
+    rows = _read_log(spark, log, table, None)
+    return spark.createDataFrame([], "batch_id string") if rows is None else rows

@@ -343,6 +343,12 @@ def delivery_records_json(spark: SparkSession, folder: str) -> DataFrame:
     return quality.delivery_records_json(Store(spark, folder).delivery)
 
 
+def apply_warning_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """Warnings edited by hand: their status after all edits, and how many quarantined pages follow."""
+    s = Store(spark, folder)
+    return warnings.apply_warning_edits(s.warning_edits, s.delivery_warning, s.delivery_discard)
+
+
 # -- ingest and the daily run -------------------------------------------------------
 
 
@@ -351,7 +357,7 @@ def _inbox_run(spark: SparkSession, folder: str) -> daily.RunResult:
     s = Store(spark, folder)
     as_of = parameters.inbox_run_time(s.note_pages)
     return daily.run_batch(
-        s.note_pages, daily.load_state(spark, folder), daily.Settings.from_store(s), as_of, daily.batch_id_for(as_of)
+        s.note_pages, daily.load_state(spark, folder), daily.Settings.from_store(s), as_of, daily.next_batch_id(spark, None)
     )
 
 

@@ -16,7 +16,7 @@ WITH eligible AS (
     FROM trips
 ), plates AS (
     SELECT vehicle, row_number() OVER (ORDER BY vehicle) AS k
-    FROM (SELECT DISTINCT m.vehicle AS vehicle FROM (SELECT unnest(members) AS m FROM depot_config WHERE config_name = 'main') WHERE m.vehicle IS NOT NULL)
+    FROM (SELECT m.vehicle AS vehicle FROM (SELECT unnest(members) AS m FROM depot_config WHERE config_name = 'main') WHERE m.vehicle IS NOT NULL)
 ), s0 AS (
     SELECT n.* FROM numbered n JOIN plates p ON p.vehicle = n.vehicle AND p.k = 1
 ), s1 AS (

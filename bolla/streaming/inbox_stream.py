@@ -10,13 +10,15 @@ where it left off, and a file dropped again under a new name is read again.
 
 Duplicate keys stay valid for a whole year and late pages are legitimate, so
 a watermark would drop correct data; the state lives in the run log instead
-(see ``plans.daily``).  The batch id of a micro-batch is its epoch id, so a
-retried micro-batch replaces what its first attempt wrote.
+(see ``plans.daily``).  The checkpoint gives the stream its identity: a micro-batch
+that comes again after it was committed is not ingested twice, and a stream with
+a new checkpoint is another one.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,9 +29,9 @@ from ..schemas import PAGE_SCHEMA
 from ..sources.documents import BytesDecoder, document_pages
 
 
-def stream_batch_id(epoch_id: int) -> str:
-    """Sortable batch id of one micro-batch."""
-    return f"epoch-{epoch_id:012d}"
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark keeps in a started stream's checkpoint."""
+    return json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
 
 
 def inbox_page_stream(spark: SparkSession, inbox_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -75,7 +77,7 @@ def ingest_stream(
             log,
             clock(),
             reports_dir=reports_dir,
-            batch_id=stream_batch_id(epoch_id),
+            origin=f"{stream_id(batch.sparkSession, checkpoint)}/{epoch_id}",
         )
 
     writer = pages.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)

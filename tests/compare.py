@@ -19,6 +19,7 @@ TABLES = (
     "depot_config",
     "gazetteer",
     "routes",
+    "warning_edits",
 )
 
 

@@ -217,13 +217,13 @@ def test_new_gaps(run):
 
 
 def sequential(pages, stored_pages, stored_numbers):
-    """Pages in processing order; the first with a free key is accepted."""
+    """Pages in processing order; the first with a free key is accepted, unless it breaks a rule."""
     seen_pages, seen_numbers, result = set(stored_pages), set(stored_numbers), {}
     for p in sorted(pages, key=lambda p: (p["document_source"], p["file_modified"], p["page_number"], p["text_hash"])):
         key_page = (p["document_source"], p["page_number"])
         key_number = (p["document_number"], p["document_genre"], p["document_date"].year)
         dup = key_page in seen_pages or key_number in seen_numbers
-        if not dup:
+        if not dup and p["rules_ok"]:
             seen_pages.add(key_page)
             seen_numbers.add(key_number)
         result[(p["document_source"], p["file_modified"], p["page_number"], p["text_hash"])] = dup
@@ -245,6 +245,7 @@ def test_duplicate_rules_match_sequential_model(spark, seed):
                 "document_number": rnd.randint(1, 12),
                 "document_genre": rnd.choice(["AA", "BB"]),
                 "document_date": dt.date(rnd.choice([2024, 2025]), 1, 1),
+                "rules_ok": rnd.random() < 0.7,
             }
         )
     # One drop holds each page once, as a file cannot repeat a page.
@@ -257,12 +258,12 @@ def test_duplicate_rules_match_sequential_model(spark, seed):
     batch = spark.createDataFrame(
         pages,
         "document_source string, file_modified timestamp_ntz, page_number int, text_hash long, "
-        "document_number int, document_genre string, document_date date",
+        "document_number int, document_genre string, document_date date, rules_ok boolean",
     )
     store = spark.createDataFrame(stored, "document_source string, page_number int, document_number int, "
                                           "document_genre string, document_date date")
     flagged = ingest.stored_duplicates(batch, store, F.lit(True))
-    got = ingest.batch_duplicates(flagged, ~F.col("stored_duplicate"))
+    got = ingest.batch_duplicates(flagged, ~F.col("stored_duplicate"), ~F.col("stored_duplicate") & F.col("rules_ok"))
     result = {
         (r.document_source, r.file_modified, r.page_number, r.text_hash): r.stored_duplicate or r.batch_duplicate
         for r in got.collect()

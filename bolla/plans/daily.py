@@ -39,6 +39,7 @@ from ..schemas import (
     WARNING_SCHEMA,
 )
 from ..session import materialize
+from ..sources.documents import readable_pages, unreadable_files
 from ..sources.tables import Store, path_exists
 
 #: Tables of the run log.
@@ -456,12 +457,17 @@ def daily_run(
 
     ``origin`` names an input that may be handed over again, like a stream's
     micro-batch.  If a committed batch has it already, only reports that are
-    still missing are refreshed, and the result is None.
+    still missing are refreshed, and the result is None.  Files that could not
+    be decoded (see ``sources.documents``) are listed in the log's ``unreadable``.
     """
     if origin and not commits(spark, log).filter(F.col("origin") == origin).isEmpty():
         if reports_dir:
             refresh_reports(spark, store, log, reports_dir)
         return None
+    unreadable = None
+    if "decode_error" in inbox.columns:
+        inbox = materialize(inbox)
+        unreadable, inbox = unreadable_files(inbox), readable_pages(inbox)
     state = load_state(spark, store, log)
     settings = Settings.from_store(Store(spark, store))
     result = run_batch(inbox, state, settings, as_of, next_batch_id(spark, log))
@@ -473,6 +479,8 @@ def daily_run(
         "status_events": result.status_events,
         "quarantine": result.quarantine,
     }
+    if unreadable is not None:
+        tables["unreadable"] = unreadable
     touched = materialize(result.touched) if reports_dir else None
     record(spark, log, tables, as_of, origin)
     if reports_dir:

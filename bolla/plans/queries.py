@@ -15,6 +15,8 @@ from ..operators import dedup, extract, gaps, geo, inbox, quality, replay, repor
 from ..operators.roster import depot_coords, load_roster as _load_roster, roster_drivers, roster_plates
 from ..operators.matching import fuzzy_match
 from ..session import materialize
+from ..sources.documents import document_pages, readable_pages
+from ..sources.pdf import pdf_pages
 from ..sources.tables import Store
 from . import daily, parameters
 
@@ -73,6 +75,26 @@ def page_errors(spark: SparkSession, folder: str) -> DataFrame:
     return extract.page_errors(Store(spark, folder).note_pages)
 
 
+def _decoded_files(store: Store) -> DataFrame:
+    files = store.note_files.filter(inbox.is_inbox_name()).select(
+        F.col("document_source").alias("path"), F.col("file_modified").alias("modificationTime"), "content"
+    )
+    return document_pages(files, pdf_pages)
+
+
+def decode_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages of the binary PDF delivery notes, in the layout of the inbox pages."""
+    return readable_pages(_decoded_files(Store(spark, folder)))
+
+
+def scan_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """PDF delivery notes as typed records, one per page; a page without text has no values."""
+    return extract.extract_fields(decode_documents(spark, folder)).select(
+        "document_source", "page_number", "document_number", "document_genre", "document_date", "company_name",
+        "delivery_city", "quantity", "raw_vehicle", "raw_driver",
+    )
+
+
 # -- roster and name repair -------------------------------------------------
 
 def load_roster(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,15 +1,14 @@
 """Binary delivery-note documents to page text rows.
 
-Files are read with Spark's ``binaryFile`` source; each file is decoded on
-an executor by a plug-in decoder ``bytes -> list[str]`` (one string per
-page), in Arrow batches through ``mapInPandas``.  A file that cannot be
-decoded gives one row with ``page_number`` 0, no text and the error message,
-so a bad file never stops the job.
-
-Two decoders are provided: ``form_feed_decoder`` reads plain-text
-renderings whose pages are separated by form feeds (the layout text
-extractors such as ``pdftotext`` write), and ``pdf_decoder`` reads PDF files
-when a PDF text library is installed on the executors.
+Each file is decoded on an executor by a plug-in decoder ``bytes ->
+list[str]`` (one string per page) through ``mapInPandas``.  A file that cannot
+be decoded gives one row with ``page_number`` 0, no text and the error message,
+so a bad file never stops the job; ``readable_pages`` and ``unreadable_files``
+tell the two apart.
+
+``pdf.pdf_pages`` reads PDF files, and ``form_feed_decoder`` plain-text
+renderings whose pages are separated by form feeds (the layout text extractors
+such as ``pdftotext`` write).
 """
 
 from __future__ import annotations
@@ -42,26 +41,6 @@ def form_feed_decoder(encoding: str = "utf-8") -> BytesDecoder:
     return decode
 
 
-def pdf_decoder() -> BytesDecoder:
-    """Decoder for PDF files, one string per page, with the library available on the executors.
-
-    Raises ImportError at first use when no PDF text library is installed.
-    """
-
-    def decode(content: bytes) -> list[str]:
-        try:
-            import pypdfium2
-        except ImportError as exc:
-            raise ImportError("reading PDF files needs the pypdfium2 package on every executor") from exc
-        doc = pypdfium2.PdfDocument(content)
-        try:
-            return [doc[i].get_textpage().get_text_bounded() for i in range(len(doc))]
-        finally:
-            doc.close()
-
-    return decode
-
-
 def read_documents(spark: SparkSession, folder: str, glob: str = "*.pdf") -> DataFrame:
     """Binary files of one folder (top level only) whose name matches ``glob``."""
     return (
@@ -76,24 +55,30 @@ def document_pages(files: DataFrame, decoder: BytesDecoder) -> DataFrame:
     """One row per page of every file: base name, 1-based page, text, modification time.
 
     ``files`` has the ``binaryFile`` columns path, modificationTime and
-    content.  Only those columns cross to Python.
+    content.  Only those columns cross to Python, and the pages of one file
+    are handed back before the next file is decoded.
     """
 
     def decode_batches(batches):
-        for pdf in batches:
-            out = []
-            for path, modified, content in zip(pdf["path"], pdf["modificationTime"], pdf["content"]):
-                name = posixpath.basename(path)
+        for files_of_batch in batches:
+            for path, modified, content in files_of_batch.itertuples(index=False):
                 try:
-                    pages = decoder(bytes(content))
+                    pages = [(number, text, None) for number, text in enumerate(decoder(bytes(content)), start=1)]
                 except Exception as exc:  # any decoder failure becomes an error row
-                    out.append((name, 0, None, modified, f"{type(exc).__name__}: {exc}"))
-                    continue
-                out.extend((name, i, text, modified, None) for i, text in enumerate(pages, start=1))
-            yield pd.DataFrame(
-                out, columns=["document_source", "page_number", "page_text", "file_modified", "decode_error"]
-            ).astype({"page_number": "int32"})
+                    pages = [(0, None, f"{type(exc).__name__}: {exc}")]
+                rows = pd.DataFrame(pages, columns=["page_number", "page_text", "decode_error"])
+                yield rows.assign(document_source=posixpath.basename(path), file_modified=modified).astype({"page_number": "int32"})
 
     return files.select(
         "path", F.col("modificationTime").cast("timestamp_ntz").alias("modificationTime"), "content"
     ).mapInPandas(decode_batches, DECODED_SCHEMA)
+
+
+def readable_pages(decoded: DataFrame) -> DataFrame:
+    """The decoded pages in the inbox page layout."""
+    return decoded.filter("decode_error is null").drop("decode_error")
+
+
+def unreadable_files(decoded: DataFrame) -> DataFrame:
+    """Files that could not be decoded, and why; they are no rejected pages."""
+    return decoded.filter("decode_error is not null").select("document_source", "file_modified", "decode_error")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.text import moment
-from ..operators import gaps, inbox, ingest, reports, warnings
+from ..operators import archive, gaps, inbox, ingest, repairs, reports, warnings
 from ..operators.extract import extract_header
 from ..operators.roster import depot_coords, load_roster
 from ..schemas import (
@@ -42,9 +42,6 @@ from ..session import materialize
 from ..sources.documents import readable_pages, unreadable_files
 from ..sources.tables import Store, path_exists
 
-#: Tables of the run log.
-LOG_TABLES = ("delivery", "delivery_discard", "delivery_warning", "status_events", "outcomes", "quarantine")
-
 #: One row per finished batch.  ``origin`` tells what it was made from, if that can come again.
 COMMIT_SCHEMA = "batch_id string, origin string, as_of timestamp_ntz, tables array<string>"
 
@@ -195,6 +192,32 @@ def record_gap_audit(spark: SparkSession, store: str, log: str, as_of: dt.dateti
     return raised.count()
 
 
+def record_archive(spark: SparkSession, store: str, log: str, year: int, as_of: dt.datetime) -> None:
+    """Move the deliveries of the years before ``year`` to the archive, in one commit; a rerun moves nothing.
+
+    A row keeps its id unless an archived row has it already.
+    """
+    state = load_state(spark, store, log)
+    moved = archive.closed_deliveries(state.delivery, state.history, year).filter("archived").drop("archived")
+    taken = state.history.select("id", F.lit(True).alias("_taken")).distinct()
+    free = F.when(F.col("_taken"), ingest.stable_id(F.lit("archive"), "id")).otherwise(F.col("id"))
+    rows = moved.join(taken, "id", "left").select(
+        F.col("id").alias("delivery_id"), free.alias("id"), *[c for c in DELIVERY_COLUMNS if c != "id"]
+    )
+    record(spark, log, {"archived": rows}, as_of)
+
+
+def record_name_repairs(spark: SparkSession, store: str, log: str, as_of: dt.datetime) -> None:
+    """Store the names that the roster now gives to flagged deliveries, and close the flags that this settles."""
+    state = load_state(spark, store, log)
+    roster = load_roster(Store(spark, store).depot_config)
+    repaired = materialize(repairs.repair_flagged_names(state.warnings, state.delivery, roster))
+    changed = repaired.filter("not new_value <=> old_value").select(F.col("delivery_id").alias("id"), "field", F.col("new_value").alias("value"))
+    settled = repaired.groupBy("id").agg(F.bool_and("settled").alias("settled")).filter("settled")
+    closed = _events(settled, "warning", F.lit(False), F.lit("name_repaired"))
+    record(spark, log, {"name_repairs": changed.distinct(), "status_events": closed}, as_of)
+
+
 def _events(rows: DataFrame, kind: str, status: Column, reason: Column) -> DataFrame:
     return rows.select("id", F.lit(kind).alias("kind"), status.alias("status"), reason.alias("reason"))
 
@@ -210,6 +233,18 @@ def gap_warnings(audit: DataFrame, batch_id: str, as_of: dt.datetime) -> DataFra
     )
 
 
+def _repaired_names(delivery: DataFrame, fixes: DataFrame | None) -> DataFrame:
+    """Deliveries with the latest repaired plate and driver of each."""
+    if fixes is None:
+        return delivery
+    names = {"vehicle": "vehicle", "driver": "vehicle_driver"}
+    latest = fixes.groupBy("id").agg(
+        *[F.max_by("value", F.when(F.col("field") == field, F.col("batch_id"))).alias(f"_{column}") for field, column in names.items()]
+    )
+    fixed = {column: F.coalesce(f"_{column}", column) for column in names.values()}
+    return delivery.join(latest, "id", "left").withColumns(fixed).select(*DELIVERY_COLUMNS)
+
+
 def load_state(spark: SparkSession, store: str, log: str | None = None, follow_warnings: bool = True) -> State:
     """Base store plus the committed batches of the run log.
 
@@ -243,6 +278,12 @@ def load_state(spark: SparkSession, store: str, log: str | None = None, follow_w
     outcomes = _read_log(
         spark, log, "outcomes", "document_source string, file_modified timestamp_ntz, batch_id string"
     )
+    delivery = _repaired_names(delivery, _read_log(spark, log, "name_repairs", "id long, field string, value string, batch_id string"))
+    history = base.delivery_history.select(*DELIVERY_COLUMNS)
+    archived = _read_log(spark, log, "archived", T.StructType([T.StructField("delivery_id", T.LongType()), *DELIVERY_SCHEMA.fields, T.StructField("batch_id", T.StringType())]))
+    if archived is not None:
+        delivery = delivery.join(archived.select(F.col("delivery_id").alias("id")), "id", "left_anti").select(*DELIVERY_COLUMNS)
+        history = history.unionByName(archived.select(*DELIVERY_COLUMNS))
     warning_rows = _latest_status(warning_rows, events, "warning")
     discards = _latest_status(discards, events, "discard")
     if follow_warnings:
@@ -250,7 +291,7 @@ def load_state(spark: SparkSession, store: str, log: str | None = None, follow_w
         discards = discards.drop("status").join(current, "id").select(*DISCARD_COLUMNS)
     return State(
         delivery=delivery,
-        history=base.delivery_history.select(*DELIVERY_COLUMNS),
+        history=history,
         discards=discards,
         warnings=warning_rows,
         processed_drops=None if outcomes is None else outcomes.select("document_source", "file_modified"),

@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import dedup, extract, gaps, geo, inbox, quality, replay, reports, resolve, warnings
+from ..operators import archive, dedup, extract, gaps, geo, inbox, quality, repairs, replay, reports, resolve, warnings
 from ..operators.roster import depot_coords, load_roster as _load_roster, roster_drivers, roster_plates
 from ..operators.matching import fuzzy_match
 from ..session import materialize
+from ..sources import dump
 from ..sources.documents import document_pages, readable_pages
 from ..sources.pdf import pdf_pages
 from ..sources.tables import Store
@@ -371,6 +372,33 @@ def apply_warning_edits(spark: SparkSession, folder: str) -> DataFrame:
     return warnings.apply_warning_edits(s.warning_edits, s.delivery_warning, s.delivery_discard)
 
 
+def repair_flagged_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Names that the roster now gives to deliveries flagged for an unknown plate or driver."""
+    s = Store(spark, folder)
+    return repairs.repair_flagged_names(s.delivery_warning, s.delivery, _roster(s))
+
+
+# -- archive, dump and backup ---------------------------------------------------------
+
+
+def archive_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliveries of the years before the latest one, and whether the archive can take them."""
+    s = Store(spark, folder)
+    return archive.closed_deliveries(s.delivery, s.delivery_history, parameters.latest_year(s.delivery)).select("id", "archived")
+
+
+def import_from_database(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the stored tables in a plain-text database dump."""
+    rows = dump.dumped_rows(Store(spark, folder).database_dump)
+    return rows.filter("loaded").drop("loaded", "line_number", "line")
+
+
+def backup_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored tables as the lines of a plain-text dump."""
+    s = Store(spark, folder)
+    return dump.dump_lines({name: s.table(name) for name in dump.DUMPED})
+
+
 # -- ingest and the daily run -------------------------------------------------------
 
 

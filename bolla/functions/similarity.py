@@ -22,15 +22,17 @@ def best_candidate(observed: str, candidates: list[tuple[int, str]]) -> tuple[st
     """Highest-scoring candidate for one value; ties go to the lowest position.
 
     ``candidates`` holds (position, candidate) pairs.  Returns
-    (best, score, position), all None for an empty dictionary.
+    (best, score, position), all None for an empty dictionary.  The observed
+    value is indexed once, and a candidate whose upper bounds lie below the
+    best score so far is not compared.
     """
-    best = None
-    best_score = -1.0
-    best_pos = None
+    best, best_score, best_pos = None, -1.0, None
+    matcher = SequenceMatcher(None, "", observed, autojunk=False)
     for position, candidate in candidates:
-        score = ratio(candidate, observed)
-        if score > best_score or (score == best_score and best_pos is not None and position < best_pos):
+        matcher.set_seq1(candidate)
+        if matcher.real_quick_ratio() < best_score or matcher.quick_ratio() < best_score:
+            continue
+        score = matcher.ratio()
+        if score > best_score or (score == best_score and position < best_pos):
             best, best_score, best_pos = candidate, score, position
-    if best is None:
-        return None, None, None
-    return best, best_score, best_pos
+    return (None, None, None) if best is None else (best, best_score, best_pos)

@@ -1,9 +1,8 @@
 """Repair scanned plates and driver names against the roster.
 
-The roster is configuration: after a bounded count it is read once on the
-driver and enters the plan as literals (``isin`` lists and a map of each
-plate's usual driver), so exact matches cost no join.  A roster above the
-bound is joined instead, broadcast after a size check.  Only distinct values
+The roster is configuration, one list in one settings row: it is read once on
+the driver and enters the plan as literals (``isin`` lists and a map of each
+plate's usual driver), so exact matches cost no join.  Only distinct values
 that miss go through the similarity scorer, and the small result is joined
 back.
 """
@@ -13,20 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .broadcasting import broadcast_if, is_small, maybe_broadcast
+from .broadcasting import broadcast_if, is_small
 from .matching import fuzzy_match
-from .roster import roster_drivers, roster_plates, usual_drivers
 
-#: Largest roster written into the plan as literals.
-MAX_LITERAL_ROSTER = 10_000
 
-
-def roster_entries(roster: DataFrame, bound: int = MAX_LITERAL_ROSTER) -> list[tuple[int, str | None, str | None]] | None:
-    """The roster as (position, vehicle, driver) in list order, or None when it has more than ``bound`` members."""
-    rows = roster.select("position", "vehicle", "driver").limit(bound + 1).collect()
-    if len(rows) > bound:
-        return None
-    return sorted((int(r.position), r.vehicle, r.driver) for r in rows)
+def roster_entries(roster: DataFrame) -> list[tuple[int, str | None, str | None]]:
+    """The roster as (position, vehicle, driver) in list order."""
+    members = [(int(r.position), r.vehicle, r.driver) for r in roster.select("position", "vehicle", "driver").collect()]
+    return sorted(members, key=lambda member: (member[0], member[1] or "", member[2] or ""))
 
 
 def _first_positions(pairs) -> list[tuple[int, str]]:
@@ -57,111 +50,19 @@ def _fixed_values(df: DataFrame, unknown: Column, value: Column, candidates, thr
     return broadcast_if(fixes, is_small(observed.filter(F.col("observed").isNotNull()).distinct()))
 
 
-def _resolve_vehicle_by_joins(df: DataFrame, roster: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Add ``vehicle`` and ``vehicle_unmatched`` from ``raw_vehicle``.
-
-    vehicle is the raw plate when it is on the roster, else the closest plate
-    when its score is above ``threshold``, else the raw plate, flagged.
-    """
-    plates = maybe_broadcast(roster_plates(roster))
-    known = plates.select(F.col("candidate").alias("_plate"), F.lit(True).alias("_known"))
-    unknown = (
-        df.select(F.col("raw_vehicle").alias("observed"))
-        .filter(F.col("observed").isNotNull())
-        .join(known, F.col("observed") == F.col("_plate"), "left_anti")
-    )
-    fixes = fuzzy_match(unknown, plates, threshold).select(
-        F.col("observed").alias("_raw"), F.col("match").alias("_fixed")
-    )
-    out = (
-        df.join(known, F.col("raw_vehicle") == F.col("_plate"), "left")
-        .join(fixes, F.col("raw_vehicle") == F.col("_raw"), "left")
-        .withColumn(
-            "vehicle",
-            F.when(F.col("_known").eqNullSafe(True), F.col("raw_vehicle")).otherwise(
-                F.coalesce(F.col("_fixed"), F.col("raw_vehicle"))
-            ),
-        )
-        .drop("_plate", "_known", "_raw", "_fixed")
-    )
-    on_roster = known.select(F.col("_plate").alias("_p2"), F.lit(True).alias("_on"))
-    return (
-        out.join(on_roster, F.col("vehicle") == F.col("_p2"), "left")
-        .withColumn("vehicle_unmatched", ~F.coalesce(F.col("_on"), F.lit(False)))
-        .drop("_p2", "_on")
-    )
-
-
-def _resolve_driver_by_joins(df: DataFrame, roster: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Add ``vehicle_driver`` and ``driver_unmatched`` from ``raw_driver``.
-
-    A scanned name that is not a roster driver but repeats the scanned plate
-    or any roster plate counts as absent.  The driver is the scanned name
-    when it is a roster driver, else the closest roster name above
-    ``threshold``, else the first roster driver of the resolved ``vehicle``,
-    else NULL.  ``driver_unmatched`` is true when the result is not a roster
-    driver (NULL included).
-    """
-    names = maybe_broadcast(roster_drivers(roster))
-    plates = maybe_broadcast(roster_plates(roster))
-    name_set = names.select(F.col("candidate").alias("_name"), F.lit(True).alias("_is_name"))
-    plate_set = plates.select(F.col("candidate").alias("_plate"), F.lit(True).alias("_is_plate"))
-    usual = maybe_broadcast(usual_drivers(roster)).select(F.col("vehicle").alias("_uv"), "usual_driver")
-
-    staged = (
-        df.join(name_set, F.col("raw_driver") == F.col("_name"), "left")
-        .join(plate_set, F.col("raw_driver") == F.col("_plate"), "left")
-        .withColumn("_is_name", F.coalesce(F.col("_is_name"), F.lit(False)))
-        .withColumn(
-            "_d",
-            F.when(F.col("_is_name"), F.col("raw_driver"))
-            .when(
-                (F.col("raw_driver") == F.col("raw_vehicle")) | F.col("_is_plate").eqNullSafe(True),
-                F.lit(None).cast("string"),
-            )
-            .otherwise(F.col("raw_driver")),
-        )
-        .drop("_name", "_plate", "_is_plate")
-    )
-    unknown = staged.filter(~F.col("_is_name") & F.col("_d").isNotNull()).select(F.col("_d").alias("observed"))
-    fixes = fuzzy_match(unknown, names, threshold).select(
-        F.col("observed").alias("_obs"),
-        F.when(F.col("score") > F.lit(threshold), F.col("best")).alias("_fixed"),
-    )
-    resolved = (
-        staged.join(fixes, F.col("_d") == F.col("_obs"), "left")
-        .join(usual, F.col("vehicle") == F.col("_uv"), "left")
-        .withColumn(
-            "vehicle_driver",
-            F.when(F.col("_is_name"), F.col("_d")).otherwise(F.coalesce(F.col("_fixed"), F.col("usual_driver"))),
-        )
-        .drop("_obs", "_fixed", "_uv", "usual_driver", "_d", "_is_name")
-    )
-    check = name_set.select(F.col("_name").alias("_n2"), F.lit(True).alias("_ok"))
-    return (
-        resolved.join(check, F.col("vehicle_driver") == F.col("_n2"), "left")
-        .withColumn("driver_unmatched", ~F.coalesce(F.col("_ok"), F.lit(False)))
-        .drop("_n2", "_ok")
-    )
-
-
 def resolve_vehicle(
     df: DataFrame,
     roster: DataFrame,
     threshold: float = 0.5,
-    literal_bound: int = MAX_LITERAL_ROSTER,
     entries: list | None = None,
 ) -> DataFrame:
     """Add ``vehicle`` and ``vehicle_unmatched`` from ``raw_vehicle``.
 
     vehicle is the raw plate when it is on the roster, else the closest plate
-    when its score is above ``threshold``, else the raw plate, flagged.  A
-    roster of more than ``literal_bound`` members is joined, not inlined;
+    when its score is above ``threshold``, else the raw plate, flagged.
     ``entries`` may pass the roster already read by ``roster_entries``.
     """
-    entries = entries if entries is not None else roster_entries(roster, literal_bound)
-    if entries is None:
-        return _resolve_vehicle_by_joins(df, roster, threshold)
+    entries = roster_entries(roster) if entries is None else entries
     plates = _first_positions((p, v) for p, v, _ in entries)
     plate_list = [v for _, v in plates]
     raw = F.col("raw_vehicle")
@@ -177,7 +78,6 @@ def resolve_driver(
     df: DataFrame,
     roster: DataFrame,
     threshold: float = 0.5,
-    literal_bound: int = MAX_LITERAL_ROSTER,
     entries: list | None = None,
 ) -> DataFrame:
     """Add ``vehicle_driver`` and ``driver_unmatched`` from ``raw_driver``.
@@ -187,13 +87,10 @@ def resolve_driver(
     when it is a roster driver, else the closest roster name above
     ``threshold``, else the first roster driver of the resolved ``vehicle``,
     else NULL.  ``driver_unmatched`` is true when the result is not a roster
-    driver (NULL included).  A roster of more than ``literal_bound`` members
-    is joined, not inlined; ``entries`` may pass the roster already read by
-    ``roster_entries``.
+    driver (NULL included).  ``entries`` may pass the roster
+    already read by ``roster_entries``.
     """
-    entries = entries if entries is not None else roster_entries(roster, literal_bound)
-    if entries is None:
-        return _resolve_driver_by_joins(df, roster, threshold)
+    entries = roster_entries(roster) if entries is None else entries
     names = _first_positions((p, d) for p, _, d in entries)
     name_list = [d for _, d in names]
     plate_list = [v for _, v in _first_positions((p, v) for p, v, _ in entries)]

@@ -9,6 +9,7 @@ from bolla.operators.matching import fuzzy_match
 from bolla.operators.resolve import resolve_driver, resolve_vehicle
 from bolla.plans import queries
 from tests.compare import duckdb_rows
+from tests.conftest import data_dir
 
 
 def brute_best(observed, candidates):
@@ -105,10 +106,12 @@ def test_fuzzy_match_jobs_equal_brute_force(spark, sf001, column, kind):
     assert got == expected
 
 
-def test_resolve_jobs_equal_brute_force(spark, sf001):
-    members, plates, drivers = _roster_lists(sf001)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_resolve_jobs_equal_brute_force(spark, scale):
+    folder = data_dir(scale)
+    members, plates, drivers = _roster_lists(folder)
     pages = {(r.document_source, r.page_number, r.raw_vehicle, r.raw_driver)
-             for r in queries.extract_vehicle_driver(spark, sf001).collect() if r.raw_vehicle is not None}
+             for r in queries.extract_vehicle_driver(spark, folder).collect() if r.raw_vehicle is not None}
     expected = []
     for source, page, raw_v, raw_d in pages:
         if raw_v in plates:
@@ -130,11 +133,11 @@ def test_resolve_jobs_equal_brute_force(spark, sf001):
         expected.append((source, page, v, raw_d, drv, drv not in drivers))
     got = [
         (r.document_source, r.page_number, r.vehicle, r.raw_driver, r.vehicle_driver, r.driver_unmatched)
-        for r in queries.resolve_driver(spark, sf001).collect()
+        for r in queries.resolve_driver(spark, folder).collect()
     ]
     assert sorted(set(got), key=repr) == sorted(set(expected), key=repr)
     vehicles = {(r.document_source, r.page_number, r.vehicle, r.vehicle_unmatched)
-                for r in queries.resolve_vehicle(spark, sf001).collect()}
+                for r in queries.resolve_vehicle(spark, folder).collect()}
     assert vehicles == {(s, p, v, v not in plates) for s, p, v, *_ in expected}
 
 
@@ -172,24 +175,3 @@ def test_resolve_small_roster_cases(spark):
         8: ("EF456GH", False, "BIANCHI", False),
         9: ("EF456GH", False, "NERI", False),
     }
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_inlined_roster_equals_joined_roster(spark, folder):
-    import os
-
-    from bolla.operators.extract import extract_vehicle_driver
-    from bolla.operators.roster import load_roster
-    from bolla.sources.tables import Store
-
-    s = Store(spark, os.path.join(os.environ["TEST_DATA_DIR"], folder))
-    roster = load_roster(s.depot_config)
-    pages = extract_vehicle_driver(s.note_pages).select("document_source", "page_number", "raw_vehicle", "raw_driver")
-    cols = ["document_source", "page_number", "vehicle", "vehicle_unmatched", "vehicle_driver", "driver_unmatched"]
-
-    def run(bound):
-        v = resolve_vehicle(pages, roster, literal_bound=bound)
-        return sorted(map(tuple, resolve_driver(v, roster, literal_bound=bound).select(*cols).collect()),
-                      key=repr)
-
-    assert run(10_000) == run(0)

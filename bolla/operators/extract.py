@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from ..functions import patterns as P
 from ..functions.text import clean_name, day_first_date, dotted_int
 
-_LINES = "_lines"
+#: Working columns: the lines of a page, and the places of the lines at which its blocks start (NULL if there is none).
+_LINES, _CONSIGNEE, _DEPARTURE, _EXCISE = "_lines", "_consignee", "_departure", "_excise"
 
 
 def _group(text: Column, pattern: str, group: int) -> Column:
@@ -24,20 +25,47 @@ def _group(text: Column, pattern: str, group: int) -> Column:
     return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
 
 
-def _with_lines(pages: DataFrame, text_col: str) -> DataFrame:
-    """Pages with their lines, without the CRLF or LF that ends them, as a column that the rules below read."""
-    return spread(pages).withColumn(_LINES, F.split(text_col, r"\r?\n"))
+def _line(at: str | Column, n: int) -> Column:
+    """The n-th line from the place ``at``; NULL beyond the last one, or if there is no such place."""
+    return F.get(_LINES, (F.col(at) if isinstance(at, str) else at) + n)
 
 
-def _first_block(lines: Column, rule: Callable[[Callable[[int], Column]], Column]) -> Column:
-    """The lines from the first place on at which ``rule`` holds, else NULL.
+def _first_place(rule: Callable[[Callable[[int], Column]], Column]) -> Column:
+    """The first line from which on ``rule`` holds, else NULL; ``rule`` gets a function that returns the n-th line from there."""
+    places = F.sequence(F.lit(0), F.size(_LINES) - 1)
+    return F.get(F.filter(places, lambda at: F.coalesce(rule(lambda n: _line(at, n)), F.lit(False))), F.lit(0))
 
-    ``rule`` gets a function that returns the n-th line from that place (NULL
-    beyond the last one).
+
+def _with_blocks(pages: DataFrame, text_col: str) -> DataFrame:
+    """Pages with the working columns.
+
+    Lines come without the CRLF or LF that ends them.  Each block is searched
+    once, as a column that several fields read; Spark drops those that none reads.
     """
-    places = F.sequence(F.lit(0), F.size(lines) - 1)
-    first = F.get(F.filter(places, lambda at: F.coalesce(rule(lambda n: F.get(lines, at + n)), F.lit(False))), F.lit(0))
-    return F.when(first.isNotNull(), F.slice(lines, first + 1, F.lit(4)))
+    consignee = _first_place(
+        lambda line: (line(0) == P.CONSIGNEE_LINE)
+        & line(1).rlike(P.COMPANY)
+        & (line(2) != "")
+        & line(3).rlike(P.CITY)
+        & (line(4) == P.CONSIGNEE_END_LINE)
+    )
+    departure = _first_place(
+        lambda line: line(0).startswith(P.DEPARTURE_START)
+        & (line(0) != P.DEPARTURE_START)
+        & line(1).rlike(P.COMPANY_WITHOUT_BRACKETS)
+        & line(2).rlike(P.CITY_WITH_POSTCODE)
+    )
+    excise = _first_place(
+        lambda line: (line(0) == P.EXCISE_LINE)
+        & line(1).rlike(P.PLATE)
+        & (line(2).startswith(P.PLATE_START) | (line(2).rlike(P.DRIVER) & F.coalesce(line(3).startswith(P.PLATE_START), F.lit(False))))
+    )
+    lines = spread(pages).withColumn(_LINES, F.split(text_col, r"\r?\n"))
+    return lines.withColumns({_CONSIGNEE: consignee, _DEPARTURE: departure, _EXCISE: excise})
+
+
+def _without_blocks(pages: DataFrame) -> DataFrame:
+    return pages.drop(_LINES, _CONSIGNEE, _DEPARTURE, _EXCISE)
 
 
 def header_columns(text: Column) -> dict[str, Column]:
@@ -52,34 +80,19 @@ def header_columns(text: Column) -> dict[str, Column]:
     }
 
 
-def consignee_columns(lines: Column) -> dict[str, Column]:
+def consignee_columns() -> dict[str, Column]:
     """Company and city from the block headed by the consignee line, else from the one beside the departure place.
 
     Both fields always come from the same block.
     """
-    main = _first_block(
-        lines,
-        lambda line: (line(0) == P.CONSIGNEE_LINE)
-        & line(1).rlike(P.COMPANY)
-        & (line(2) != "")
-        & line(3).rlike(P.CITY)
-        & (line(4) == P.CONSIGNEE_END_LINE),
-    )
-    beside = _first_block(
-        lines,
-        lambda line: line(0).startswith(P.DEPARTURE_START)
-        & (line(0) != P.DEPARTURE_START)
-        & line(1).rlike(P.COMPANY_WITHOUT_BRACKETS)
-        & line(2).rlike(P.CITY_WITH_POSTCODE),
-    )
-    company = F.coalesce(F.get(main, F.lit(1)), F.get(beside, F.lit(1)))
+    company = F.coalesce(_line(_CONSIGNEE, 1), _line(_DEPARTURE, 1))
     city = F.coalesce(
-        F.regexp_extract(F.get(main, F.lit(3)), P.CITY, 1), F.regexp_extract(F.get(beside, F.lit(2)), P.CITY_WITH_POSTCODE, 1)
+        F.regexp_extract(_line(_CONSIGNEE, 3), P.CITY, 1), F.regexp_extract(_line(_DEPARTURE, 2), P.CITY_WITH_POSTCODE, 1)
     )
     return {"company_name": clean_name(company), "delivery_city": clean_name(city)}
 
 
-def quantity_columns(lines: Column) -> dict[str, Column]:
+def quantity_columns() -> dict[str, Column]:
     """Quantity in litres or kilograms (unit dropped); NULL if absent or too big.
 
     The first amount on the page counts, but below the heading of the goods
@@ -88,26 +101,20 @@ def quantity_columns(lines: Column) -> dict[str, Column]:
 
     def ended(at: Column) -> Column:
         # White space must follow an amount, and the end of a line counts as such.
-        return F.coalesce(F.concat(F.get(lines, at), F.when(at < F.size(lines) - 1, "\n").otherwise("")), F.lit(""))
+        return F.coalesce(F.concat(_line(at, 0), F.when(at < F.size(_LINES) - 1, "\n").otherwise("")), F.lit(""))
 
     def amount(line: Column, at: Column) -> Column:
         below = F.when(line == P.GOODS_LINE, F.regexp_extract(ended(at + 1), P.LAST_AMOUNT, 1))
         return F.coalesce(F.nullif(below, F.lit("")), F.regexp_extract(ended(at), P.AMOUNT, 1))
 
-    found = F.transform(lines, amount)
+    found = F.transform(_LINES, amount)
     return {"quantity": dotted_int(F.get(F.filter(found, lambda digits: digits != ""), F.lit(0)))}
 
 
-def vehicle_driver_columns(lines: Column) -> dict[str, Column]:
+def vehicle_driver_columns() -> dict[str, Column]:
     """Raw plate and optional driver line, upper-cased, before roster repair."""
-    block = _first_block(
-        lines,
-        lambda line: (line(0) == P.EXCISE_LINE)
-        & line(1).rlike(P.PLATE)
-        & (line(2).startswith(P.PLATE_START) | (line(2).rlike(P.DRIVER) & F.coalesce(line(3).startswith(P.PLATE_START), F.lit(False)))),
-    )
-    driver = F.when(F.get(block, F.lit(3)).startswith(P.PLATE_START) & F.get(block, F.lit(2)).rlike(P.DRIVER), F.get(block, F.lit(2)))
-    return {"raw_vehicle": F.upper(F.get(block, F.lit(1))), "raw_driver": F.upper(driver)}
+    driver = F.when(_line(_EXCISE, 3).startswith(P.PLATE_START) & _line(_EXCISE, 2).rlike(P.DRIVER), _line(_EXCISE, 2))
+    return {"raw_vehicle": F.upper(_line(_EXCISE, 1)), "raw_driver": F.upper(driver)}
 
 
 def spread(pages: DataFrame) -> DataFrame:
@@ -131,15 +138,15 @@ def extract_header(pages: DataFrame, text_col: str = "page_text") -> DataFrame:
 
 
 def extract_consignee(pages: DataFrame, text_col: str = "page_text") -> DataFrame:
-    return _with_lines(pages, text_col).withColumns(consignee_columns(F.col(_LINES))).drop(_LINES)
+    return _without_blocks(_with_blocks(pages, text_col).withColumns(consignee_columns()))
 
 
 def extract_quantity(pages: DataFrame, text_col: str = "page_text") -> DataFrame:
-    return _with_lines(pages, text_col).withColumns(quantity_columns(F.col(_LINES))).drop(_LINES)
+    return _without_blocks(_with_blocks(pages, text_col).withColumns(quantity_columns()))
 
 
 def extract_vehicle_driver(pages: DataFrame, text_col: str = "page_text") -> DataFrame:
-    return _with_lines(pages, text_col).withColumns(vehicle_driver_columns(F.col(_LINES))).drop(_LINES)
+    return _without_blocks(_with_blocks(pages, text_col).withColumns(vehicle_driver_columns()))
 
 
 def error_columns(
@@ -169,14 +176,13 @@ def extract_fields(pages: DataFrame, text_col: str = "page_text") -> DataFrame:
     Adds document_number, document_genre, document_date, company_name,
     delivery_city, quantity, raw_vehicle, raw_driver, errors and n_errors.
     """
-    lines = F.col(_LINES)
     fields = {
         **header_columns(F.col(text_col)),
-        **consignee_columns(lines),
-        **quantity_columns(lines),
-        **vehicle_driver_columns(lines),
+        **consignee_columns(),
+        **quantity_columns(),
+        **vehicle_driver_columns(),
     }
-    return _with_lines(pages, text_col).withColumns(fields).drop(_LINES).withColumns(error_columns())
+    return _without_blocks(_with_blocks(pages, text_col).withColumns(fields)).withColumns(error_columns())
 
 
 def page_errors(pages: DataFrame, text_col: str = "page_text") -> DataFrame:

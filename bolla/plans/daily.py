@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 from ..functions.text import moment
 from ..operators import archive, gaps, inbox, ingest, repairs, reports, warnings
+from ..operators.broadcasting import maybe_broadcast
 from ..operators.extract import extract_header
 from ..operators.roster import depot_coords, load_roster
 from ..schemas import (
@@ -321,13 +322,14 @@ def unprocessed_pages(pages: DataFrame, state: State) -> DataFrame:
     A drop (file name, modification time) is handled when an earlier run of
     the log processed it, or when a stored, archived or quarantined row of
     that file was recorded at or after the file's time; a file dropped
-    again later is processed again.
+    again later is processed again.  The new drops are broadcast (after a
+    size check), so that no page text is shuffled to find them.
     """
     key = ["document_source", "file_modified"]
     drops = inbox.unprocessed_files(pages, state.delivery, state.history, state.discards).select(*key)
     if state.processed_drops is not None:
         drops = drops.join(state.processed_drops, key, "left_anti")
-    return pages.join(drops, key, "left_semi")
+    return pages.join(maybe_broadcast(materialize(drops)), key, "left_semi")
 
 
 def run_batch(

@@ -44,6 +44,16 @@ def test_run_counts_has_one_run_row(spark, sf0001):
     assert run[0].new_gaps >= 0
 
 
+def test_new_file_drops_are_found_without_shuffling_text(spark, sf0001):
+    from bolla.plans import daily
+    from bolla.sources.tables import Store
+
+    pages = Store(spark, sf0001).note_pages
+    text = plan_text(daily.unprocessed_pages(pages, daily.load_state(spark, sf0001)))
+    assert "BroadcastHashJoin" in text
+    assert "SortMergeJoin" not in text and "ShuffledHashJoin" not in text
+
+
 def test_hot_keys_meet_broadcast_sides(spark, sf0001):
     """Joins of page rows on city, origin or plate broadcast the small side.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from bolla.llm.decontamination import benchmark_matches
 from bolla.llm.length_buckets import pack_by_length, token_counts
 from bolla.llm.main_text import extract_main_text
+from bolla.llm.mixing import mix_sources
 from bolla.llm.personal_data import BASE_KINDS, KINDS, personal_data
 from bolla.llm.quality import quality
 from bolla.llm.repeats import remove_repeats
@@ -21,6 +22,7 @@ from bolla.llm.storage import shared_folder, written
 from bolla.llm.tokens import vocabulary_path
 from bolla.llm.training_order import read_training_order, write_training_order
 from bolla.llm.warc import read_archives, resolve_revisits, write_archives
+from bolla.llm.whitening import whiten
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -103,3 +105,13 @@ def document_batches(spark: SparkSession, folder: str) -> DataFrame:
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the long passages that occur elsewhere too."""
     return remove_repeats(_table(spark, folder, "documents")).drop("kept")
+
+
+def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The first four whitened components of every embedding."""
+    return whiten(_table(spark, folder, "embeddings")).withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def document_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix of the sources by weight takes."""
+    return mix_sources(_table(spark, folder, "documents")).drop("repeats")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .broadcasting import maybe_broadcast
+
 SOURCE_PAGE = ["document_source", "page_number"]
 NUMBER_GENRE_YEAR = ["document_number", "document_genre", "document_year"]
 
@@ -13,6 +15,15 @@ def with_document_year(df: DataFrame, date_col: str = "document_date") -> DataFr
     return df.withColumn("document_year", F.year(date_col))
 
 
+def held_keys(stored: DataFrame, wanted: DataFrame, key: list[str]) -> DataFrame:
+    """The distinct keys of ``wanted`` rows that ``stored`` has as well; NULL keys match nothing.
+
+    The wanted keys are broadcast (after a size check), so that ``stored`` is
+    scanned once and only its hits are shuffled.
+    """
+    return stored.select(*key).join(maybe_broadcast(wanted.select(*key).distinct()), key, "left_semi").distinct()
+
+
 def flag_duplicates(batch: DataFrame, store: DataFrame) -> DataFrame:
     """Flag batch rows whose document is already stored.
 

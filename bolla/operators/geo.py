@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import normalise_key
 from ..schemas import DISTANCE_TYPE
+from ..session import materialize
 from .broadcasting import broadcast_if, is_small, maybe_broadcast
 
 
@@ -238,3 +239,42 @@ def address_distance(
     return route_distance(located, routes, ("_a_lon", "_a_lat"), ("_b_lon", "_b_lat"), out_col).drop(
         "_a_lon", "_a_lat", "_b_lon", "_b_lat"
     )
+
+
+def shortest_chains(depot: DataFrame, routes: DataFrame) -> DataFrame:
+    """The shortest way from the depot to every point that routes lead to, joining any number of them.
+
+    Each round follows the routes that leave the points whose way became shorter
+    in the round before, so there are as many rounds as the longest shortest way
+    has routes.  Returns lon, lat, ``metres`` and ``direct``: the length of the route
+    that leads there straight, if there is one.
+    """
+    known = materialize(shortest_routes(routes.filter("metres >= 0")))
+    start = depot.select(F.col("depot_lon").alias("from_lon"), F.col("depot_lat").alias("from_lat"))
+    direct = known.join(F.broadcast(start), ["from_lon", "from_lat"], "left_semi").select(
+        F.col("to_lon").alias("lon"), F.col("to_lat").alias("lat"), "metres"
+    )
+    best = changed = materialize(direct)
+    while not changed.isEmpty():
+        onward = known.join(changed.select(F.col("lon").alias("from_lon"), F.col("lat").alias("from_lat"), F.col("metres").alias("so_far")), ["from_lon", "from_lat"])
+        reached = onward.groupBy(F.col("to_lon").alias("lon"), F.col("to_lat").alias("lat")).agg(F.min(F.col("so_far") + F.col("metres")).alias("metres"))
+        held = best.withColumnRenamed("metres", "held")
+        changed = materialize(reached.join(held, ["lon", "lat"], "left").filter("held is null or metres < held").drop("held"))
+        best = materialize(best.unionByName(changed).groupBy("lon", "lat").agg(F.min("metres").alias("metres")))
+    return best.join(direct.withColumnRenamed("metres", "direct"), ["lon", "lat"], "left")
+
+
+def missing_distances(delivery: DataFrame, depot: DataFrame, gazetteer: DataFrame, routes: DataFrame) -> DataFrame:
+    """Road distances in km of the deliveries without one (0 counts as none), joining routes where none leads straight there.
+
+    Returns id, delivery_city, ``direct`` and ``distance``; the latter is NULL where
+    no chain of routes leads or the city is unknown.
+    """
+    without = delivery.filter("distance is null or distance = 0").select("id", "delivery_city")
+    cities = geocode(without.select("delivery_city").distinct(), "delivery_city", gazetteer)
+    found = cities.join(shortest_chains(depot, routes), ["lon", "lat"]).select(
+        "delivery_city", F.col("direct").isNotNull().alias("direct"), (F.coalesce("direct", "metres") / 1000).alias("distance")
+    )
+    return without.join(maybe_broadcast(found), "delivery_city", "left").select(
+        "id", "delivery_city", F.coalesce("direct", F.lit(False)).alias("direct"), "distance"
+    )

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import moment
+from ..session import materialize
+from ..sources.tables import path_exists
 from .broadcasting import maybe_broadcast
 from .roster import vehicleless_drivers
 
@@ -34,6 +36,25 @@ def month_range(col: str, year: int, month: int):
     return (F.col(col) >= F.lit(start)) & (F.col(col) < F.lit(end))
 
 
+def report_record(delivery: DataFrame, history: DataFrame) -> DataFrame:
+    """What reports are made from: all deliveries, and the archived ones whose document isn't among them.
+
+    Moving a document to the archive changes nothing here.
+    """
+    document = ["document_number", "document_genre", "document_date"]
+    return delivery.unionByName(history.select(*delivery.columns).join(delivery.select(*document), document, "left_anti"))
+
+
+def daily_sheets(record: DataFrame, months: DataFrame) -> DataFrame:
+    """Documents and quantity of every calendar day of ``months`` (year, month), days without deliveries included."""
+    days = record.groupBy(F.col("delivery_date").alias("calendar_date")).agg(
+        F.count("*").alias("documents"), F.sum(F.col("quantity").cast("long")).alias("quantity")
+    )
+    return month_calendar(months).join(days, "calendar_date", "left").select(
+        "year", "month", "calendar_date", F.coalesce("documents", F.lit(0)).alias("documents"), F.coalesce("quantity", F.lit(0)).alias("quantity")
+    )
+
+
 def monthly_overview(delivery: DataFrame, year: int, month: int) -> DataFrame:
     """Documents delivered in one month, in document-number order."""
     return delivery.filter(month_range("delivery_date", year, month)).select(*OVERVIEW_COLUMNS).orderBy(
@@ -236,47 +257,57 @@ def trip_summary_years(trips: DataFrame, vehicles: list[str]) -> DataFrame:
     return _side_by_side(trips, vehicles, ["year", "row_num"])
 
 
-def _write_partitioned(df: DataFrame, path: str, partition_cols: list[str], order: list[str]) -> None:
-    """Replace the partitions present in ``df`` and leave the others (dynamic overwrite).
+def _write_partitioned(df: DataFrame, path: str, periods: DataFrame, order: list[str]) -> None:
+    """Replace the partitions of ``periods`` by the rows of ``df`` and leave all others (dynamic overwrite).
 
-    Rows are range-partitioned on the period and the report order, so a
-    large period is split over several tasks, each writing a sorted file of
-    one contiguous slice; a frame with no rows writes no partition.
+    The columns of ``periods`` are the partition columns.  Rows are
+    range-partitioned on the period and the report order, so a large period is
+    split over several tasks, each writing a sorted file of one contiguous slice.
+    A period that has lost all its rows is left empty.
     """
+    cols = periods.columns
     (
-        df.repartitionByRange(*partition_cols, *order)
-        .sortWithinPartitions(*partition_cols, *order)
+        df.repartitionByRange(*cols, *order)
+        .sortWithinPartitions(*cols, *order)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
+        .partitionBy(*cols)
         .parquet(path)
     )
+    # The calendar bounds the number of periods.
+    for period in periods.distinct().join(df.select(*cols).distinct(), cols, "left_anti").collect():
+        folder = "/".join([path, *(f"{c}={period[c]}" for c in cols)])
+        if path_exists(df.sparkSession, folder):
+            df.drop(*cols).limit(0).write.mode("overwrite").parquet(folder)
+
+
+def _one_period(delivery: DataFrame, **parts: int) -> DataFrame:
+    return delivery.sparkSession.range(1).select(*[F.lit(value).alias(name) for name, value in parts.items()])
 
 
 def write_monthly_overview(delivery: DataFrame, year: int, month: int, out_dir: str) -> None:
     """Write one month's overview as partition ``year=Y/month=M``, replacing it whole."""
-    rows = monthly_overview(delivery, year, month).withColumns({"year": F.lit(year), "month": F.lit(month)})
-    _write_partitioned(rows, f"{out_dir.rstrip('/')}/monthly_overview", ["year", "month"], ["document_number"])
+    period = _one_period(delivery, year=year, month=month)
+    _write_partitioned(rows_of_periods(delivery, period), f"{out_dir.rstrip('/')}/monthly_overview", period, ["document_number"])
 
 
 def write_trip_summary(delivery: DataFrame, roster: DataFrame, year: int, out_dir: str) -> None:
     """Write one year's two-vehicle trip summary as partition ``year=Y``, replacing it whole."""
-    years = delivery.sparkSession.range(1).select(F.lit(year).alias("year"))
+    years = _one_period(delivery, year=year)
     summary = trip_summary_years(trips_of_years(delivery, roster, years), report_vehicles(roster))
-    _write_partitioned(summary, f"{out_dir.rstrip('/')}/trip_summary", ["year"], ["row_num"])
+    _write_partitioned(summary, f"{out_dir.rstrip('/')}/trip_summary", years, ["row_num"])
 
 
-def write_reports(delivery: DataFrame, roster: DataFrame, periods: DataFrame, out_dir: str) -> None:
-    """Replace the monthly overviews and yearly trip summaries of ``periods``.
+def write_reports(record: DataFrame, roster: DataFrame, periods: DataFrame, out_dir: str) -> None:
+    """Replace the monthly overviews, daily sheets and yearly trip summaries of ``periods`` (year, month).
 
-    ``periods`` holds (year, month).  The overview is written partitioned by
-    year and month, the trip summary by year, each with dynamic partition
-    overwrite: partitions of other periods are left untouched, and an empty
-    ``periods`` writes nothing.  All touched periods are written by one job
-    per report.
+    ``record`` comes from ``report_record``.  Overviews and sheets are written
+    partitioned by year and month, trip summaries by year.  Other periods are left
+    untouched, and an empty ``periods`` writes nothing.  Each report is one job.
     """
-    base = out_dir.rstrip("/")
-    _write_partitioned(rows_of_periods(delivery, periods), f"{base}/monthly_overview", ["year", "month"],
-                       ["document_number"])
-    summary = trip_summary_years(trips_of_years(delivery, roster, periods), report_vehicles(roster))
-    _write_partitioned(summary, f"{base}/trip_summary", ["year"], ["row_num"])
+    base, months, years = out_dir.rstrip("/"), periods.select("year", "month").distinct(), periods.select("year").distinct()
+    record = materialize(within_periods(record, "make_date(year, 1, 1)", "make_date(year, 12, 31)", years))
+    _write_partitioned(rows_of_periods(record, months), f"{base}/monthly_overview", months, ["document_number"])
+    _write_partitioned(daily_sheets(record, months), f"{base}/daily_sheet", months, ["calendar_date"])
+    summary = trip_summary_years(trips_of_years(record, roster, years), report_vehicles(roster))
+    _write_partitioned(summary, f"{base}/trip_summary", years, ["row_num"])

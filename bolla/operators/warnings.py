@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import between_markers, none_to_null, null_as_none
+from .dedup import NUMBER_GENRE_YEAR, SOURCE_PAGE, held_keys, with_document_year
+from .inbox import replay_origin_columns
 
 DISCARD, GAP, WARNING = "DISCARD", "GAP", "WARNING"
 
@@ -20,7 +22,7 @@ def discard_fields(text: str | Column = "message_text") -> dict[str, Column]:
         "document_number": none_to_null(between_markers(text, "[number: ", ", genre: ")).try_cast("int"),
         "document_genre": none_to_null(between_markers(text, ", genre: ", ", date: ")),
         "document_date": F.try_to_date(none_to_null(between_markers(text, ", date: ", "]")), "yyyy-MM-dd"),
-        "error": F.trim(between_markers(text, "for error on ", "[number: ")),
+        "error": F.trim(between_markers(text, "for error on ", " [number: ")),
         "document_source": between_markers(text, "of doc ", " discarded"),
         "page_number": between_markers(text, "Page ", " of doc ").try_cast("int"),
     }
@@ -61,6 +63,40 @@ def gap_messages(warnings: DataFrame) -> DataFrame:
     return open_of_genre(warnings, GAP).select("id", *[c.alias(n) for n, c in gap_fields().items()])
 
 
+#: The whole form of GAP and DISCARD texts.
+_GAP_FORM = r"^Found gap for doc number \d+ of year \d+$"
+_DISCARD_FORM = r"(?s)^Page .* of doc .* discarded for error on .* \[number: .*, genre: .*, date: .*\]$"
+
+
+def settled_warnings(warnings: DataFrame, stored: DataFrame) -> DataFrame:
+    """Open GAP and DISCARD warnings whose document is ``stored`` by now: id and message_genre.
+
+    A gap is settled by any document of its number and year.  A rejected page is
+    settled by a document of its number, genre and year, or by one that was stored
+    from the same page, also when resubmitted.  Only the keys of the open warnings
+    are looked up, so the stored rows are scanned and not shuffled.
+    """
+    text = F.col("message_text")
+    gap_number = ["document_number", "document_year"]
+    open_gaps = open_of_genre(warnings, GAP).filter(text.rlike(_GAP_FORM)).select(
+        "id", "message_genre", *[c.alias(n) for n, c in gap_fields().items()]
+    )
+    filled = held_keys(with_document_year(stored), open_gaps, gap_number)
+    settled_gaps = open_gaps.join(filled, gap_number, "left_semi").select("id", "message_genre")
+
+    fields = {n: c for n, c in discard_fields().items() if n != "error"}
+    rejected = with_document_year(
+        open_of_genre(warnings, DISCARD).filter(text.rlike(_DISCARD_FORM)).select("id", "message_genre", *[c.alias(n) for n, c in fields.items()])
+    )
+    origin = replay_origin_columns()
+    resubmitted = stored.select(origin["origin_source"].alias("document_source"), origin["origin_page"].alias("page_number"))
+    pages = stored.select(*SOURCE_PAGE).unionByName(resubmitted)
+    by_page = held_keys(pages, rejected, SOURCE_PAGE).withColumn("_page", F.lit(True))
+    by_number = held_keys(with_document_year(stored), rejected, NUMBER_GENRE_YEAR).withColumn("_number", F.lit(True))
+    settled = rejected.join(by_page, SOURCE_PAGE, "left").join(by_number, NUMBER_GENRE_YEAR, "left").filter("_page or _number")
+    return settled_gaps.unionByName(settled.select("id", "message_genre"))
+
+
 def open_issues(warnings: DataFrame, discards: DataFrame) -> DataFrame:
     """Worklist of every open warning with its document, file and quarantine row."""
     genre = F.col("message_genre")

@@ -13,6 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.inbox import is_inbox_name
+from ..operators.withdrawal import original_file
+
 
 def latest_year(delivery: DataFrame) -> int:
     """Year of the latest delivery_date."""
@@ -40,3 +43,9 @@ def inbox_run_time(pages: DataFrame) -> dt.datetime:
     """Midnight after the day the last inbox file arrived: when a nightly run starts."""
     last = pages.agg(F.max("file_modified")).first()[0]
     return dt.datetime.combine(last.date() + dt.timedelta(days=1), dt.time())
+
+
+def last_recorded_file(delivery: DataFrame) -> list[str]:
+    """The original file that was recorded last (the last by name, of several): the one to take back if a run went wrong."""
+    last = delivery.filter(is_inbox_name()).agg(F.max_by(original_file(), F.struct("recording_date", original_file()))).first()[0]
+    return [last] if last else []

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import archive, dedup, extract, gaps, geo, inbox, quality, repairs, replay, reports, resolve, warnings
+from ..operators import archive, dedup, extract, gaps, geo, inbox, quality, repairs, replay, reports, rescans, resolve, warnings, withdrawal
 from ..operators.roster import depot_coords, load_roster as _load_roster, roster_drivers, roster_plates
 from ..operators.matching import fuzzy_match
 from ..session import materialize
@@ -270,6 +270,19 @@ def refresh_reports(spark: SparkSession, folder: str) -> DataFrame:
     return reports.rows_of_periods(s.delivery, reports.touched_periods(s.delivery, as_of))
 
 
+def rebuild_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily sheets of every month with live or archived deliveries (returned, not written)."""
+    s = Store(spark, folder)
+    record = reports.report_record(s.delivery, s.delivery_history)
+    return reports.daily_sheets(record, reports.delivery_months(record)).drop("year", "month")
+
+
+def backfill_distances(spark: SparkSession, folder: str) -> DataFrame:
+    """Road distances of the deliveries stored without one, over several routes if need be."""
+    s = Store(spark, folder)
+    return geo.missing_distances(s.delivery, depot_coords(s.depot_config), s.gazetteer, s.routes)
+
+
 # -- numbering audit --------------------------------------------------------------
 
 def yearly_number_range(spark: SparkSession, folder: str) -> DataFrame:
@@ -378,6 +391,27 @@ def repair_flagged_names(spark: SparkSession, folder: str) -> DataFrame:
     return repairs.repair_flagged_names(s.delivery_warning, s.delivery, _roster(s))
 
 
+def settle_warnings(spark: SparkSession, folder: str) -> DataFrame:
+    """Open warnings whose document has been stored or archived since."""
+    s = Store(spark, folder)
+    columns = ["document_number", "document_genre", "document_date", "document_source", "page_number"]
+    return warnings.settled_warnings(s.delivery_warning, gaps.all_deliveries(s.delivery, s.delivery_history, columns))
+
+
+def withdraw_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All that the file recorded last has left in the stored tables."""
+    s = Store(spark, folder)
+    tables = {name: s.table(name) for name in ("delivery", "delivery_history", "delivery_discard")}
+    return withdrawal.withdrawn_rows(tables, s.delivery_warning, parameters.last_recorded_file(s.delivery))
+
+
+def compare_rescans(spark: SparkSession, folder: str) -> DataFrame:
+    """Inbox pages of stored or archived documents, with the values in which they differ."""
+    s = Store(spark, folder)
+    named = [s.table(name).withColumn("source_table", F.lit(name)) for name in ("delivery", "delivery_history")]
+    return rescans.compare_rescans(s.note_pages, named[0].unionByName(named[1]), _roster(s))
+
+
 # -- archive, dump and backup ---------------------------------------------------------
 
 

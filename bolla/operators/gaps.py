@@ -3,12 +3,10 @@
 Documents are numbered per year across genres.  A gap is a number between a
 year's smallest and largest number that no live or archived row carries.
 
-The plan avoids one window task per year: distinct numbers are cut into
-fixed-size number buckets, neighbours are found by a window inside each
-bucket, and the first number and highest month of each bucket are carried
-across buckets through a small per-bucket summary.  Holes are kept as ranges
-and expanded in bounded chunks, so one misread number that opens a hole of
-millions never builds one huge array.
+Used numbers are kept as intervals.  They are found in buckets of numbers, so that
+no year is one window task, and can be stored and merged with those of new
+documents.  Holes are kept as ranges and expanded in bounded chunks, so one
+misread number that opens a hole of millions never builds one huge array.
 """
 
 from __future__ import annotations
@@ -62,46 +60,52 @@ def yearly_number_range(rows: DataFrame) -> DataFrame:
     )
 
 
-def holes(numbers: DataFrame, bucket_width: int = BUCKET_WIDTH) -> DataFrame:
-    """Runs of missing numbers as ranges ``[gap_from, gap_to]`` with their month.
+def merged_numbers(intervals: DataFrame) -> DataFrame:
+    """Intervals of one year that touch or overlap become one, with the highest month of them."""
+    by_number = Window.partitionBy("document_year").orderBy("first_number", "last_number")
+    reach = F.max("last_number").over(by_number.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(F.col("first_number") > reach + 1, F.lit(True)).cast("int")
+    return (
+        intervals.withColumn("begins", begins)
+        .withColumn("interval", F.sum("begins").over(by_number))
+        .groupBy("document_year", "interval")
+        .agg(F.min("first_number").alias("first_number"), F.max("last_number").alias("last_number"), F.max("month").alias("month"))
+        .drop("interval")
+    )
 
-    ``numbers`` is the output of ``number_months``.  ``document_month`` is the
-    highest month among all rows of the year with a smaller number, which for
-    every number of one hole is the running maximum up to the number just
-    before it.
+
+def used_numbers(rows: DataFrame, bucket_width: int = BUCKET_WIDTH) -> DataFrame:
+    """Intervals of used document numbers per year: document_year, first_number, last_number and their highest ``month``.
+
+    Numbers are joined inside fixed-width buckets first, so that no task orders a
+    whole year; what is left of a year are a few intervals.
     """
-    b = numbers.withColumn("bucket", F.floor(F.col("document_number") / F.lit(bucket_width)))
+    numbers = number_months(rows).withColumn("bucket", F.floor(F.col("document_number") / F.lit(bucket_width)))
     in_bucket = Window.partitionBy("document_year", "bucket").orderBy("document_number")
-    ranked = b.withColumns(
-        {
-            "next_in_bucket": F.lead("document_number").over(in_bucket),
-            "month_in_bucket": F.max("month").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)),
-        }
-    )
-    summary = b.groupBy("document_year", "bucket").agg(
-        F.min("document_number").alias("first_number"), F.max("month").alias("bucket_month")
+    # Numbers without a hole between them are equally far from their row number.
+    run = F.col("document_number") - F.row_number().over(in_bucket)
+    runs = (
+        numbers.withColumn("run", run)
+        .groupBy("document_year", "bucket", "run")
+        .agg(F.min("document_number").alias("first_number"), F.max("document_number").alias("last_number"), F.max("month").alias("month"))
+        .drop("bucket", "run")
     )
-    across = Window.partitionBy("document_year").orderBy("bucket")
-    summary = summary.select(
-        "document_year",
-        "bucket",
-        F.lead("first_number").over(across).alias("next_bucket_first"),
-        F.max("bucket_month").over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("earlier_month"),
-    )
-    # Only rows followed by a hole, or last in their bucket, need the summary.
-    edge = ranked.filter(
-        F.col("next_in_bucket").isNull() | (F.col("next_in_bucket") > F.col("document_number") + 1)
-    )
-    joined = edge.join(summary, ["document_year", "bucket"], "left")
-    nxt = F.coalesce(F.col("next_in_bucket"), F.col("next_bucket_first"))
-    return joined.filter(nxt > F.col("document_number") + 1).select(
+    return merged_numbers(runs)
+
+
+def holes(used: DataFrame) -> DataFrame:
+    """Runs of missing numbers as ranges ``[gap_from, gap_to]`` with their month.
+
+    ``used`` comes from ``used_numbers``.  ``document_month`` is the highest month
+    among all rows of the year with a smaller number.
+    """
+    by_number = Window.partitionBy("document_year").orderBy("first_number")
+    return used.select(
         "document_year",
-        (F.col("document_number") + 1).alias("gap_from"),
-        (nxt - 1).alias("gap_to"),
-        F.greatest(F.col("month_in_bucket"), F.coalesce(F.col("earlier_month"), F.col("month_in_bucket"))).alias(
-            "document_month"
-        ),
-    )
+        (F.col("last_number") + 1).alias("gap_from"),
+        (F.lead("first_number").over(by_number) - 1).alias("gap_to"),
+        F.max("month").over(by_number.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("document_month"),
+    ).filter("gap_to is not null")
 
 
 def expand_holes(ranges: DataFrame, chunk: int = CHUNK) -> DataFrame:
@@ -131,9 +135,9 @@ def explained_by_discards(warnings: DataFrame) -> DataFrame:
     )
 
 
-def delivery_gaps(rows: DataFrame, warnings: DataFrame) -> DataFrame:
-    """Every missing number per year with its month and whether a discard explains it."""
-    gaps = expand_holes(holes(number_months(rows)))
+def missing_numbers(used: DataFrame, warnings: DataFrame) -> DataFrame:
+    """Every number missing between the ``used`` ones, with its month and whether a discard explains it."""
+    gaps = expand_holes(holes(used))
     explained = explained_by_discards(warnings).withColumn("is_discard", F.lit(True))
     return gaps.join(explained, _KEY, "left").select(
         F.col("document_number").cast("int").alias("document_number"),
@@ -157,6 +161,11 @@ def new_gaps(gaps: DataFrame, warnings: DataFrame) -> DataFrame:
     )
 
 
+def delivery_gaps(rows: DataFrame, warnings: DataFrame) -> DataFrame:
+    """Every missing number per year with its month and whether a discard explains it."""
+    return missing_numbers(used_numbers(rows), warnings)
+
+
 def gap_audit(rows: DataFrame, warnings: DataFrame) -> DataFrame:
     """New GAP warnings to raise: document_number, document_year, message_text."""
     return new_gaps(delivery_gaps(rows, warnings), warnings)

@@ -105,9 +105,27 @@ def city_distance_cache(delivery: DataFrame) -> DataFrame:
     )
 
 
+def distance_summary(delivery: DataFrame) -> DataFrame:
+    """Per city the lowest and highest stored distance, and whether some are missing.
+
+    Summaries of several sets of deliveries can be put together; one city then has several rows.
+    """
+    return delivery.groupBy("delivery_city").agg(
+        F.min("distance").alias("lowest"), F.max("distance").alias("highest"), F.bool_or(F.col("distance").isNull()).alias("some_missing")
+    )
+
+
+def agreed_distances(summary: DataFrame) -> DataFrame:
+    """The distance that all deliveries to a city have, NULL if all lack one; cities that disagree are left out."""
+    merged = summary.groupBy("delivery_city").agg(
+        F.min("lowest").alias("lowest"), F.max("highest").alias("highest"), F.bool_or("some_missing").alias("some_missing")
+    )
+    return merged.filter("lowest is null or (lowest = highest and not some_missing)").select("delivery_city", F.col("lowest").alias("distance"))
+
+
 def with_distance(
     pages: DataFrame,
-    delivery: DataFrame,
+    known: DataFrame,
     depot: DataFrame,
     gazetteer: DataFrame,
     routes: DataFrame,
@@ -117,9 +135,10 @@ def with_distance(
 
     A distance of 0 counts as missing.  Rows without a city, and rows where
     ``skip`` is true, keep their own value.  Adds ``distance_origin``
-    ('kept', 'cache', 'route' or NULL).  Only the distinct cities of the
-    rows are looked up in the store (a broadcast semi join, after a size
-    check), and only the cities that miss the cache are geocoded and routed.
+    ('kept', 'cache', 'route' or NULL).  ``known`` is the ``distance_summary`` of
+    the store.  Only the distinct cities of the rows are looked up in it (a
+    broadcast semi join, after a size check), and only the cities that it has no
+    agreed distance for are geocoded and routed.
     """
     skipped = F.coalesce(skip, F.lit(False)) if skip is not None else F.lit(False)
     own = F.col("distance").isNotNull() & (F.col("distance") != 0)
@@ -127,9 +146,9 @@ def with_distance(
     cities = pages.filter(city & ~own & ~skipped).select("delivery_city").distinct()
     # The cache and the routed cities have at most one row per city: one count bounds all three.
     small = is_small(cities)
-    cache = city_distance_cache(
-        delivery.select("delivery_city", "distance").join(broadcast_if(cities, small), "delivery_city", "left_semi")
-    ).select("delivery_city", F.col("hit").alias("_hit"), F.col("distance").alias("_cached"))
+    cache = agreed_distances(known.join(broadcast_if(cities, small), "delivery_city", "left_semi")).select(
+        "delivery_city", F.lit(True).alias("_hit"), F.col("distance").alias("_cached")
+    )
     # One row per city on the small side, broadcast: a hot city never lands in one task.
     staged = pages.join(broadcast_if(cache, small), "delivery_city", "left").withColumn(
         "distance_origin",
@@ -166,7 +185,7 @@ def enrich_distance(
     Adds ``distance`` and ``origin`` ('kept', 'cache' or 'route').
     """
     return with_distance(
-        pages.filter(F.col("delivery_city").isNotNull()), delivery, depot, gazetteer, routes
+        pages.filter(F.col("delivery_city").isNotNull()), distance_summary(delivery), depot, gazetteer, routes
     ).withColumnRenamed("distance_origin", "origin")
 
 

@@ -37,6 +37,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 from functools import reduce
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,7 +46,7 @@ from ..functions.text import moment
 from ..schemas import BUSINESS_COLUMNS, DISTANCE_TYPE
 from ..session import materialize
 from .broadcasting import broadcast_if, is_small, maybe_broadcast
-from .dedup import NUMBER_GENRE_YEAR, SOURCE_PAGE
+from .dedup import NUMBER_GENRE_YEAR, SOURCE_PAGE, held_keys
 from .extract import extract_fields
 from .geo import with_distance
 from .inbox import is_inbox_name, replay_origin_columns
@@ -172,32 +173,18 @@ def replay_corrections(fields: DataFrame, discards: DataFrame) -> DataFrame:
     )
 
 
-def stored_duplicates(batch: DataFrame, delivery: DataFrame, candidate: Column) -> DataFrame:
-    """Flag candidate pages whose document the store already holds.
+def stored_duplicates(batch: DataFrame, files: DataFrame, documents: DataFrame, candidate: Column) -> DataFrame:
+    """Flag candidate pages whose document is already stored or archived.
 
-    Same (file, page) or same (number, genre, year of document date).  The
-    batch's own keys are broadcast (after a size check) to filter the stored
-    table, so the store is scanned once and never shuffled when the batch is
-    small; the OR is answered with two equi-joins.  Adds ``stored_duplicate``.
+    ``files`` holds the (file, page) of stored documents, ``documents`` their
+    (number, genre, year of document date).  The batch's own keys filter them (see
+    ``dedup.held_keys``); the OR is answered with two equi-joins.  Adds
+    ``stored_duplicate``.
     """
     keyed = batch.withColumn("document_year", F.year("document_date"))
-    # Both key sets have at most one row per candidate page: one count bounds both.
-    small = is_small(keyed.filter(candidate).select(*SOURCE_PAGE))
-    want_page = broadcast_if(keyed.filter(candidate).select(*SOURCE_PAGE).distinct(), small)
-    want_number = broadcast_if(keyed.filter(candidate).select(*NUMBER_GENRE_YEAR).distinct(), small)
-    stored = delivery.withColumn("document_year", F.year("document_date"))
-    by_page = (
-        stored.select(*SOURCE_PAGE)
-        .join(want_page, SOURCE_PAGE, "left_semi")
-        .distinct()
-        .withColumn("_hit_page", F.lit(True))
-    )
-    by_number = (
-        stored.select(*NUMBER_GENRE_YEAR)
-        .join(want_number, NUMBER_GENRE_YEAR, "left_semi")
-        .distinct()
-        .withColumn("_hit_number", F.lit(True))
-    )
+    wanted = keyed.filter(candidate)
+    by_page = held_keys(files, wanted, SOURCE_PAGE).withColumn("_hit_page", F.lit(True))
+    by_number = held_keys(documents, wanted, NUMBER_GENRE_YEAR).withColumn("_hit_number", F.lit(True))
     flagged = keyed.join(by_page, SOURCE_PAGE, "left").join(by_number, NUMBER_GENRE_YEAR, "left")
     hit = F.coalesce(F.col("_hit_page"), F.lit(False)) | F.coalesce(F.col("_hit_number"), F.lit(False))
     return flagged.withColumn("stored_duplicate", candidate & hit).drop("_hit_page", "_hit_number", "document_year")
@@ -298,10 +285,22 @@ def route_outcomes(batch: DataFrame) -> DataFrame:
     return batch.withColumn("outcome", outcome).withColumn("errors", errors)
 
 
+class Stored(Protocol):
+    """What an ingest asks of the stored tables; each answer covers live and archived documents of the given years."""
+
+    discards: DataFrame
+    warnings: DataFrame
+
+    def files_of(self, years: list[str]) -> DataFrame: ...
+
+    def documents_of(self, years: list[int]) -> DataFrame: ...
+
+    def city_distances(self) -> DataFrame: ...
+
+
 def page_outcomes(
     pages: DataFrame,
-    delivery: DataFrame,
-    discards: DataFrame,
+    stored: Stored,
     roster: DataFrame,
     depot: DataFrame,
     gazetteer: DataFrame,
@@ -312,21 +311,25 @@ def page_outcomes(
 ) -> DataFrame:
     """One row per distinct inbox page with its values, outcome and new ids.
 
-    ``delivery`` and ``discards`` are the store before the batch; ``as_of``
-    is the time the run began and becomes the recording date.  New ids are
+    ``stored`` is the store before the batch; ``as_of`` is the time the run
+    began and becomes the recording date.  New ids are
     hashes of the batch id and the page identity, so a retried batch writes
     the same ids.
     """
     # The text is read once; name repair reads the small field table on several branches.
     fields = materialize(repair_names(materialize(read_fields(inbox_pages(pages))), roster, threshold))
-    replayed = replay_corrections(fields, discards)
+    replayed = replay_corrections(fields, stored.discards)
     candidate = (F.col("n_errors") == 0) | F.col("corrected")
+    # The calendar bounds both lists.
+    file_years, years = replayed.filter(candidate).agg(
+        F.collect_set(F.substring("document_source", 1, 4)), F.collect_set(F.year("document_date"))
+    ).first()
     # Written once after the store lookup and once after the distance: the steps behind them read their pages several times.
-    flagged = materialize(stored_duplicates(replayed, delivery, candidate))
+    flagged = materialize(stored_duplicates(replayed, stored.files_of(file_years), stored.documents_of(years), candidate))
     # Every page that is not a duplicate of the store gets a distance,
     # failed pages included; a replayed distance of 0 counts as missing.
     enriched = materialize(
-        with_distance(flagged, delivery, depot, gazetteer, routes, skip=F.col("stored_duplicate"))
+        with_distance(flagged, stored.city_distances(), depot, gazetteer, routes, skip=F.col("stored_duplicate"))
     )
     fresh = candidate & ~F.col("stored_duplicate")
     deduped = batch_duplicates(enriched, fresh, fresh & rules_ok())
@@ -516,9 +519,7 @@ class IngestResult:
 
 def ingest(
     pages: DataFrame,
-    delivery: DataFrame,
-    discards: DataFrame,
-    warnings: DataFrame,
+    stored: Stored,
     roster: DataFrame,
     depot: DataFrame,
     gazetteer: DataFrame,
@@ -529,12 +530,12 @@ def ingest(
 ) -> IngestResult:
     """Ingest one batch of inbox pages against the store before the batch."""
     outcomes = materialize(
-        page_outcomes(pages, delivery, discards, roster, depot, gazetteer, routes, as_of, batch_id, threshold)
+        page_outcomes(pages, stored, roster, depot, gazetteer, routes, as_of, batch_id, threshold)
     )
     return IngestResult(
         outcomes=outcomes,
         deliveries=new_deliveries(outcomes),
         discards=new_discards(outcomes),
         warnings=render_warnings(outcomes, batch_id),
-        closures=closed_warnings(outcomes, warnings),
+        closures=closed_warnings(outcomes, stored.warnings),
     )

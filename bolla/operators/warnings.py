@@ -150,6 +150,14 @@ def render_similarity(kind: str, record: Column, page: Column, source: Column) -
     )
 
 
+def warned_years(warnings: DataFrame) -> DataFrame:
+    """The years (document_year) of the documents that GAP and DISCARD warnings name, whatever their status."""
+    year = F.when(F.col("message_genre") == GAP, gap_fields()["document_year"]).when(
+        F.col("message_genre") == DISCARD, F.year(discard_fields()["document_date"])
+    )
+    return warnings.select(year.alias("document_year")).filter("document_year is not null").distinct()
+
+
 def close_gap_warnings(page_keys: DataFrame, warnings: DataFrame) -> DataFrame:
     """Open GAP warnings whose (number, year) a scanned page now carries.
 

@@ -1,19 +1,7 @@
 """The daily run: ingest the inbox, audit the numbering, refresh the reports.
 
-State lives in two places:
-
-* a **base store**: the tables as loaded from the existing system
-  (``<store>/<table>.parquet``), never modified;
-* a **run log**: what each batch adds, append-only and partitioned by
-  ``batch_id`` (``<log>/<table>/batch_id=.../``).  New deliveries, discards
-  and warnings are appended; status changes of warnings and discards are
-  appended as events, and the current status is the latest event.
-
-A batch ends with one row in ``commits``, which names the tables it wrote to.
-Only committed batches are read, so whatever a crashed one left behind counts
-for nothing, and its number goes to the next batch, which writes over it.
-Nightly runs, streams and hand-made changes share one sequence of numbers.
-The run assumes a single writer.
+A run reads the state (``plans.state``), adds one batch to the run log
+(``plans.run_log``) and catches up on whatever earlier batches have changed.
 """
 
 from __future__ import annotations
@@ -21,205 +9,25 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.text import moment
-from ..operators import archive, gaps, inbox, ingest, repairs, reports, warnings
+from ..operators import gaps, inbox, ingest, reports, warnings
 from ..operators.broadcasting import maybe_broadcast
-from ..operators.extract import extract_header
-from ..operators.roster import depot_coords, load_roster
-from ..schemas import (
-    BUSINESS_COLUMNS,
-    DELIVERY_COLUMNS,
-    DELIVERY_SCHEMA,
-    DISCARD_COLUMNS,
-    DISCARD_SCHEMA,
-    WARNING_COLUMNS,
-    WARNING_SCHEMA,
-)
+from ..operators.roster import load_roster
+from ..schemas import DELIVERY_COLUMNS, DISCARD_COLUMNS, WARNING_COLUMNS
 from ..session import materialize
 from ..sources.documents import readable_pages, unreadable_files
-from ..sources.tables import Store, path_exists
+from ..sources.tables import Store
+from .run_log import NUMBERING, REPORTS, changed_since, commits, done_until, journal, last_batch_id, mark_done, next_batch_id, record
+from .state import Settings, State, batches_since_snapshot, load_state, take_snapshot
 
-#: One row per finished batch.  ``origin`` tells what it was made from, if that can come again.
-COMMIT_SCHEMA = "batch_id string, origin string, as_of timestamp_ntz, tables array<string>"
+#: Batches after which a new snapshot takes their place.
+SNAPSHOT_EVERY = 100
 
 
-@dataclass
-class Settings:
-    """Configuration tables a run needs: roster, depot, gazetteer and routes."""
-
-    roster: DataFrame
-    depot: DataFrame
-    gazetteer: DataFrame
-    routes: DataFrame
-
-    @classmethod
-    def from_store(cls, store: Store, config_name: str = "main") -> "Settings":
-        return cls(
-            roster=load_roster(store.depot_config, config_name),
-            depot=depot_coords(store.depot_config, config_name),
-            gazetteer=store.gazetteer,
-            routes=store.routes,
-        )
-
-
-@dataclass
-class State:
-    """The stored tables as one batch sees them."""
-
-    delivery: DataFrame
-    history: DataFrame
-    discards: DataFrame
-    warnings: DataFrame
-    #: File drops (document_source, file_modified) earlier runs processed, if a run log is kept.
-    processed_drops: DataFrame | None = None
-
-
-def _log_path(log: str, table: str) -> str:
-    return f"{log.rstrip('/')}/{table}"
-
-
-def commits(spark: SparkSession, log: str | None) -> DataFrame:
-    """The finished batches of a run log; their number grows with the runs, not with the documents."""
-    if log and path_exists(spark, _log_path(log, "commits")):
-        return spark.read.schema(COMMIT_SCHEMA).parquet(_log_path(log, "commits"))
-    return spark.createDataFrame([], COMMIT_SCHEMA)
-
-
-def next_batch_id(spark: SparkSession, log: str | None) -> str:
-    """The number of the next batch, padded so that numbers sort as text."""
-    last = commits(spark, log).agg(F.max("batch_id")).first()[0]
-    return f"{int(last or 0) + 1:012d}"
-
-
-def _commit(spark: SparkSession, log: str, batch_id: str, as_of: dt.datetime, tables: list[str], origin: str | None) -> None:
-    row = spark.range(1).select(
-        F.lit(batch_id).alias("batch_id"),
-        F.lit(origin).cast("string").alias("origin"),
-        moment(as_of).alias("as_of"),
-        F.lit(tables).cast("array<string>").alias("tables"),
-    )
-    row.write.mode("append").parquet(_log_path(log, "commits"))
-
-
-def _read_log(spark: SparkSession, log: str | None, table: str, schema) -> DataFrame | None:
-    """Rows of one log table from committed batches; None when there are none."""
-    if not log or not path_exists(spark, _log_path(log, table)):
-        return None
-    written = commits(spark, log).filter(F.array_contains("tables", table)).select("batch_id")
-    rows = spark.read.schema(schema).parquet(_log_path(log, table)) if schema else spark.read.parquet(_log_path(log, table))
-    if "batch_id" not in rows.columns:
-        return None
-    return rows.withColumn("batch_id", F.lpad(F.col("batch_id").cast("string"), 12, "0")).join(
-        F.broadcast(written), "batch_id", "left_semi"
-    )
-
-
-def _latest_status(rows: DataFrame, events: DataFrame | None, kind: str) -> DataFrame:
-    """Rows with ``status`` replaced by their latest status event, if any."""
-    if events is None:
-        return rows
-    latest = (
-        events.filter(F.col("kind") == kind)
-        .groupBy("id")
-        .agg(F.max_by("status", "batch_id").alias("_latest"))
-    )
-    return rows.join(latest, "id", "left").withColumn(
-        "status", F.coalesce(F.col("_latest"), F.col("status"))
-    ).drop("_latest")
-
-
-def _latest_versions(base: DataFrame, logged: DataFrame) -> DataFrame:
-    """Quarantine rows with each id at its latest version: a logged row replaces an older one.
-
-    Runs append new quarantine rows, and operators append completed versions
-    of existing ones (``record_corrections``); the version of the highest
-    batch id wins, and a base row loses to any logged version.
-    """
-    versions = base.withColumn("batch_id", F.lit("")).unionByName(logged.select(*DISCARD_COLUMNS, "batch_id"))
-    latest = versions.groupBy("id").agg(F.max_by(F.struct(*DISCARD_COLUMNS), "batch_id").alias("_row"))
-    return latest.select("_row.*")
-
-
-def record_corrections(spark: SparkSession, store: str, log: str, corrections: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Append completed versions of open quarantine rows to the run log.
-
-    ``corrections`` holds ``id`` (of the quarantine row) and any of the ten
-    business columns; a non-NULL value replaces the stored one.  Only open
-    rows are corrected; the next run replays them.  Returns the written rows.
-    """
-    current = load_state(spark, store, log).discards.filter(F.col("status").eqNullSafe(True))
-    given = [c for c in BUSINESS_COLUMNS if c in corrections.columns]
-    fixes = corrections.select("id", *[F.col(c).alias(f"_new_{c}") for c in given])
-    corrected = current.join(fixes, "id", "inner").select(
-        *[
-            F.coalesce(F.col(f"_new_{c}"), F.col(c)).cast(current.schema[c].dataType).alias(c) if c in given
-            else F.col(c)
-            for c in DISCARD_COLUMNS
-        ]
-    )
-    batch_id = record(spark, log, {"delivery_discard": corrected}, as_of)
-    return read_log(spark, log, "delivery_discard").filter(F.col("batch_id") == batch_id)
-
-
-def record_warning_edits(spark: SparkSession, store: str, log: str, edits: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Close or reopen warnings by hand, with the quarantined pages that depend on them.
-
-    ``edits`` has the layout of ``warning_edits``.  Changed statuses are
-    committed together; edits that change nothing write nothing.  Returns the
-    edits of unknown warnings.
-    """
-    state = load_state(spark, store, log, follow_warnings=False)
-    changes = warnings.edited_statuses(edits, state.warnings, state.discards)
-    record(spark, log, {"status_events": changes.withColumn("reason", F.lit("edited"))}, as_of)
-    return edits.join(state.warnings.select(F.col("id").alias("id_warning_message")), "id_warning_message", "left_anti")
-
-
-def record_gap_closures(spark: SparkSession, store: str, log: str, pages: DataFrame, as_of: dt.datetime) -> None:
-    """Close the open GAP warnings of documents that ``pages`` carry, in one commit; a rerun changes nothing."""
-    closed = warnings.close_gap_warnings(extract_header(pages), load_state(spark, store, log).warnings)
-    record(spark, log, {"status_events": _events(closed, "warning", F.lit(False), F.lit("gap_filled"))}, as_of)
-
-
-def record_gap_audit(spark: SparkSession, store: str, log: str, as_of: dt.datetime) -> int:
-    """Audit the numbering by itself and store a warning for each new gap; returns how many there are."""
-    state, batch_id = load_state(spark, store, log), next_batch_id(spark, log)
-    audit = gaps.gap_audit(gaps.all_deliveries(state.delivery, state.history), state.warnings)
-    raised = materialize(gap_warnings(audit, batch_id, as_of))
-    record(spark, log, {"delivery_warning": raised}, as_of)
-    return raised.count()
-
-
-def record_archive(spark: SparkSession, store: str, log: str, year: int, as_of: dt.datetime) -> None:
-    """Move the deliveries of the years before ``year`` to the archive, in one commit; a rerun moves nothing.
-
-    A row keeps its id unless an archived row has it already.
-    """
-    state = load_state(spark, store, log)
-    moved = archive.closed_deliveries(state.delivery, state.history, year).filter("archived").drop("archived")
-    taken = state.history.select("id", F.lit(True).alias("_taken")).distinct()
-    free = F.when(F.col("_taken"), ingest.stable_id(F.lit("archive"), "id")).otherwise(F.col("id"))
-    rows = moved.join(taken, "id", "left").select(
-        F.col("id").alias("delivery_id"), free.alias("id"), *[c for c in DELIVERY_COLUMNS if c != "id"]
-    )
-    record(spark, log, {"archived": rows}, as_of)
-
-
-def record_name_repairs(spark: SparkSession, store: str, log: str, as_of: dt.datetime) -> None:
-    """Store the names that the roster now gives to flagged deliveries, and close the flags that this settles."""
-    state = load_state(spark, store, log)
-    roster = load_roster(Store(spark, store).depot_config)
-    repaired = materialize(repairs.repair_flagged_names(state.warnings, state.delivery, roster))
-    changed = repaired.filter("not new_value <=> old_value").select(F.col("delivery_id").alias("id"), "field", F.col("new_value").alias("value"))
-    settled = repaired.groupBy("id").agg(F.bool_and("settled").alias("settled")).filter("settled")
-    closed = _events(settled, "warning", F.lit(False), F.lit("name_repaired"))
-    record(spark, log, {"name_repairs": changed.distinct(), "status_events": closed}, as_of)
-
-
-def _events(rows: DataFrame, kind: str, status: Column, reason: Column) -> DataFrame:
+def status_events(rows: DataFrame, kind: str, status: Column, reason: Column) -> DataFrame:
     return rows.select("id", F.lit(kind).alias("kind"), status.alias("status"), reason.alias("reason"))
 
 
@@ -234,69 +42,15 @@ def gap_warnings(audit: DataFrame, batch_id: str, as_of: dt.datetime) -> DataFra
     )
 
 
-def _repaired_names(delivery: DataFrame, fixes: DataFrame | None) -> DataFrame:
-    """Deliveries with the latest repaired plate and driver of each."""
-    if fixes is None:
-        return delivery
-    names = {"vehicle": "vehicle", "driver": "vehicle_driver"}
-    latest = fixes.groupBy("id").agg(
-        *[F.max_by("value", F.when(F.col("field") == field, F.col("batch_id"))).alias(f"_{column}") for field, column in names.items()]
-    )
-    fixed = {column: F.coalesce(f"_{column}", column) for column in names.values()}
-    return delivery.join(latest, "id", "left").withColumns(fixed).select(*DELIVERY_COLUMNS)
-
+def unaudited_years(spark: SparkSession, log: str | None) -> DataFrame | None:
+    """Years (document_year) whose numbering changed since the last audit; None before the first, which covers all."""
+    done = done_until(spark, log, NUMBERING) if log else None
+    return None if done is None else changed_since(spark, log, NUMBERING, done).select(F.col("year").alias("document_year"))
 
-def load_state(spark: SparkSession, store: str, log: str | None = None, follow_warnings: bool = True) -> State:
-    """Base store plus the committed batches of the run log.
 
-    With ``follow_warnings`` every quarantined page is open or closed as its
-    warning is, also where the stored tables disagree.
-    """
-    base = Store(spark, store)
-    delivery = base.delivery.select(*DELIVERY_COLUMNS)
-    discards = base.delivery_discard.select(*DISCARD_COLUMNS)
-    warning_rows = base.delivery_warning.select(*WARNING_COLUMNS)
-    for table, schema in (
-        ("delivery", DELIVERY_SCHEMA),
-        ("delivery_discard", DISCARD_SCHEMA),
-        ("delivery_warning", WARNING_SCHEMA),
-    ):
-        with_batch = T.StructType([*schema.fields, T.StructField("batch_id", T.StringType())])
-        logged = _read_log(spark, log, table, with_batch)
-        if logged is None:
-            continue
-        if table == "delivery_discard":
-            discards = _latest_versions(discards, logged)
-            continue
-        logged = logged.select(*schema.fieldNames())
-        if table == "delivery":
-            delivery = delivery.unionByName(logged)
-        else:
-            warning_rows = warning_rows.unionByName(logged)
-    events = _read_log(
-        spark, log, "status_events", "id long, kind string, status boolean, reason string, batch_id string"
-    )
-    outcomes = _read_log(
-        spark, log, "outcomes", "document_source string, file_modified timestamp_ntz, batch_id string"
-    )
-    delivery = _repaired_names(delivery, _read_log(spark, log, "name_repairs", "id long, field string, value string, batch_id string"))
-    history = base.delivery_history.select(*DELIVERY_COLUMNS)
-    archived = _read_log(spark, log, "archived", T.StructType([T.StructField("delivery_id", T.LongType()), *DELIVERY_SCHEMA.fields, T.StructField("batch_id", T.StringType())]))
-    if archived is not None:
-        delivery = delivery.join(archived.select(F.col("delivery_id").alias("id")), "id", "left_anti").select(*DELIVERY_COLUMNS)
-        history = history.unionByName(archived.select(*DELIVERY_COLUMNS))
-    warning_rows = _latest_status(warning_rows, events, "warning")
-    discards = _latest_status(discards, events, "discard")
-    if follow_warnings:
-        current = warnings.sync_discard_status(discards, warning_rows).select("id", "status")
-        discards = discards.drop("status").join(current, "id").select(*DISCARD_COLUMNS)
-    return State(
-        delivery=delivery,
-        history=history,
-        discards=discards,
-        warnings=warning_rows,
-        processed_drops=None if outcomes is None else outcomes.select("document_source", "file_modified"),
-    )
+def years_in(rows: DataFrame) -> list[int]:
+    """The distinct document_year values of ``rows``; the calendar bounds them."""
+    return sorted(r[0] for r in rows.filter("document_year is not null").select("document_year").distinct().collect())
 
 
 @dataclass
@@ -313,7 +67,8 @@ class RunResult:
     quarantine: DataFrame
     new_gaps: DataFrame
     touched: DataFrame
-    delivery_after: DataFrame
+    #: What this batch changes, for the journal of the run log.
+    changes: DataFrame
 
 
 def unprocessed_pages(pages: DataFrame, state: State) -> DataFrame:
@@ -326,7 +81,8 @@ def unprocessed_pages(pages: DataFrame, state: State) -> DataFrame:
     size check), so that no page text is shuffled to find them.
     """
     key = ["document_source", "file_modified"]
-    drops = inbox.unprocessed_files(pages, state.delivery, state.history, state.discards).select(*key)
+    names = pages.filter(inbox.is_inbox_name()).agg(F.collect_set(F.substring("document_source", 1, 4)))
+    drops = inbox.unprocessed_files(pages, state.files_of(names.first()[0]), state.discards).select(*key)
     if state.processed_drops is not None:
         drops = drops.join(state.processed_drops, key, "left_anti")
     return pages.join(maybe_broadcast(materialize(drops)), key, "left_semi")
@@ -340,44 +96,43 @@ def run_batch(
     batch_id: str,
     threshold: float = 0.5,
     skip_handled: bool = True,
+    unaudited: DataFrame | None = None,
 ) -> RunResult:
     """Ingest ``pages``, then audit the numbering, then find the periods to refresh.
 
     With ``skip_handled`` only file drops no earlier run has handled are
     ingested, so each file is processed once.  The audit sees the
     deliveries, discards and warning changes of this batch, as it runs after
-    the ingest; the refresh window ends just after ``as_of``, so this
+    the ingest.  It covers the years that this batch changes and the
+    ``unaudited`` ones (document_year), or all years if that is None; the others
+    have no new gaps.  The refresh window ends just after ``as_of``, so this
     batch's deliveries count as recorded in the last day.
     """
     if skip_handled:
         pages = unprocessed_pages(pages, state)
     result = ingest.ingest(
-        pages,
-        state.delivery,
-        state.discards,
-        state.warnings,
-        settings.roster,
-        settings.depot,
-        settings.gazetteer,
-        settings.routes,
-        as_of,
-        batch_id,
-        threshold,
+        pages, state, settings.roster, settings.depot, settings.gazetteer, settings.routes, as_of, batch_id, threshold
     )
     # Warnings after the ingest: closures applied, new DISCARD and WARNING rows added.
     new_page_warnings = result.warnings.select(*WARNING_COLUMNS)
     warnings_after_ingest = warnings.apply_warning_closures(state.warnings, result.closures).unionByName(
         new_page_warnings
     )
-    delivery_after = state.delivery.unionByName(result.deliveries.select(*DELIVERY_COLUMNS))
-    audit = gaps.gap_audit(gaps.all_deliveries(delivery_after, state.history), warnings_after_ingest)
+    new_deliveries = result.deliveries.select(*DELIVERY_COLUMNS)
+    changes = materialize(journal(new_deliveries, warnings.warned_years(state.warnings.join(result.closures.select("id"), "id", "left_semi"))))
+    years = None
+    if unaudited is not None:
+        changed = changes.filter(F.col("scope") == NUMBERING).select(F.col("year").alias("document_year"))
+        years = years_in(changed.unionByName(unaudited))
+    used = gaps.merged_numbers(state.used_numbers(years).unionByName(gaps.used_numbers(new_deliveries)))
+    audit = gaps.new_gaps(gaps.missing_numbers(used, warnings_after_ingest), warnings_after_ingest)
     # A discard's status follows its warning: closed with it when repaired.
     touched_discards = state.discards.join(
         result.closures.select(F.col("id").alias("id_warning_message")), "id_warning_message", "left_semi"
     )
     synced = warnings.sync_discard_status(touched_discards, warnings_after_ingest).filter("changed")
-    events = _events(result.closures, "warning", F.lit(False), F.col("reason")).unionByName(
-        _events(synced, "discard", F.col("status"), F.lit("warning_status"))
+    events = status_events(result.closures, "warning", F.lit(False), F.col("reason")).unionByName(
+        status_events(synced, "discard", F.col("status"), F.lit("warning_status"))
     )
     refresh_at = as_of + dt.timedelta(microseconds=1)
     return RunResult(
@@ -390,8 +145,8 @@ def run_batch(
         status_events=events,
         quarantine=ingest.quarantine_pages(result.outcomes, pages),
         new_gaps=audit,
-        touched=reports.touched_periods(delivery_after, refresh_at),
-        delivery_after=delivery_after,
+        touched=reports.touched_periods(state.delivery.unionByName(new_deliveries), refresh_at),
+        changes=changes,
     )
 
 
@@ -440,51 +195,34 @@ def run_summary(result: RunResult) -> DataFrame:
     return out.select(F.lit(result.batch_id).alias("batch_id"), "step", "item", "value")
 
 
-def record(spark: SparkSession, log: str, tables: dict[str, DataFrame], as_of: dt.datetime, origin: str | None = None) -> str:
-    """Write the rows of one batch and commit it; returns its id.
+def refresh_reports(spark: SparkSession, store: str, log: str, reports_dir: str, touched: DataFrame | None = None) -> None:
+    """Refresh the reports of all periods that the journal names since the last refresh, and of the ``touched`` ones.
 
-    A batch without rows is committed only if it has an ``origin``, which must
-    not be processed again.
+    Reports cover live and archived deliveries.  The refresh is remembered at the
+    end, so what a stopped run left undone is taken up by the next one.
     """
-    batch_id, written = next_batch_id(spark, log), []
-    for table, rows in tables.items():
-        counted = Observation()
-        (
-            rows.withColumn("batch_id", F.lit(batch_id))
-            .observe(counted, F.count(F.lit(1)).alias("rows"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(_log_path(log, table))
-        )
-        if counted.get["rows"]:
-            written.append(table)
-    if written or origin:
-        _commit(spark, log, batch_id, as_of, written, origin)
-    return batch_id
+    last = last_batch_id(spark, log)
+    periods = changed_since(spark, log, REPORTS, done_until(spark, log, REPORTS) or "")
+    if touched is not None:
+        periods = periods.unionByName(touched.select("year", "month")).distinct()
+    _write_reports(spark, store, log, reports_dir, materialize(periods))
+    mark_done(spark, log, REPORTS, last)
 
 
-def refresh_reports(spark: SparkSession, store: str, log: str, reports_dir: str, touched: DataFrame | None = None) -> None:
-    """Refresh the reports of every committed batch that they don't show yet, and of the ``touched`` periods.
+def rebuild_reports(spark: SparkSession, store: str, log: str, reports_dir: str) -> None:
+    """Write the reports of every period anew, as after an import."""
+    last = last_batch_id(spark, log)
+    _write_reports(spark, store, log, reports_dir, None)
+    mark_done(spark, log, REPORTS, last)
 
-    Batches are marked as reported at the end, so those of a run that stopped
-    halfway are taken up by the next one.
-    """
-    path = _log_path(log, "reported")
-    pending = commits(spark, log).select("batch_id")
-    if path_exists(spark, path):
-        pending = pending.join(spark.read.schema("batch_id string").parquet(path), "batch_id", "left_anti")
-    pending = materialize(pending)
-    base = Store(spark, store)
-    logged = _read_log(spark, log, "delivery", None)
-    periods = touched
-    if logged is not None:
-        months = reports.delivery_months(logged.join(F.broadcast(pending), "batch_id", "left_semi"))
-        periods = months if touched is None else months.unionByName(touched).distinct()
-    if periods is not None:
-        delivery = load_state(spark, store, log).delivery
-        reports.write_reports(delivery, load_roster(base.depot_config), materialize(periods), reports_dir)
-    pending.write.mode("append").parquet(path)
+
+def _write_reports(spark: SparkSession, store: str, log: str, reports_dir: str, periods: DataFrame | None) -> None:
+    if periods is not None and periods.isEmpty():
+        return
+    state = load_state(spark, store, log)
+    reported = reports.report_record(state.delivery, state.history)
+    periods = materialize(reports.delivery_months(reported)) if periods is None else periods
+    reports.write_reports(reported, load_roster(Store(spark, store).depot_config), periods, reports_dir)
 
 
 def daily_run(
@@ -495,6 +233,7 @@ def daily_run(
     as_of: dt.datetime,
     reports_dir: str | None = None,
     origin: str | None = None,
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> RunResult | None:
     """Run one batch over ``inbox`` pages against ``store`` plus ``log``, and store it.
 
@@ -502,6 +241,7 @@ def daily_run(
     micro-batch.  If a committed batch has it already, only reports that are
     still missing are refreshed, and the result is None.  Files that could not
     be decoded (see ``sources.documents``) are listed in the log's ``unreadable``.
+    After ``snapshot_every`` batches a snapshot is taken.
     """
     if origin and not commits(spark, log).filter(F.col("origin") == origin).isEmpty():
         if reports_dir:
@@ -513,7 +253,7 @@ def daily_run(
         unreadable, inbox = unreadable_files(inbox), readable_pages(inbox)
     state = load_state(spark, store, log)
     settings = Settings.from_store(Store(spark, store))
-    result = run_batch(inbox, state, settings, as_of, next_batch_id(spark, log))
+    result = run_batch(inbox, state, settings, as_of, next_batch_id(spark, log), unaudited=unaudited_years(spark, log))
     tables = {
         "outcomes": result.outcomes.drop("batch_id"),
         "delivery": result.deliveries.select(*DELIVERY_COLUMNS),
@@ -521,17 +261,15 @@ def daily_run(
         "delivery_warning": result.warnings.select(*WARNING_COLUMNS),
         "status_events": result.status_events,
         "quarantine": result.quarantine,
+        "changed_periods": result.changes,
     }
     if unreadable is not None:
         tables["unreadable"] = unreadable
     touched = materialize(result.touched) if reports_dir else None
     record(spark, log, tables, as_of, origin)
+    mark_done(spark, log, NUMBERING, last_batch_id(spark, log))
     if reports_dir:
         refresh_reports(spark, store, log, reports_dir, touched)
+    if batches_since_snapshot(spark, log) >= snapshot_every:
+        take_snapshot(spark, store, log)
     return result
-
-
-def read_log(spark: SparkSession, log: str, table: str) -> DataFrame:
-    """One table of the run log, all committed batches; an empty frame without columns before its first row."""
-    rows = _read_log(spark, log, table, None)
-    return spark.createDataFrame([], "batch_id string") if rows is None else rows

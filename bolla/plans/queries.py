@@ -20,6 +20,8 @@ from ..sources.documents import document_pages, readable_pages
 from ..sources.pdf import pdf_pages
 from ..sources.tables import Store
 from . import daily, parameters
+from .run_log import next_batch_id
+from .state import Settings, load_state
 
 
 def _roster(store: Store) -> DataFrame:
@@ -441,7 +443,7 @@ def _inbox_run(spark: SparkSession, folder: str) -> daily.RunResult:
     s = Store(spark, folder)
     as_of = parameters.inbox_run_time(s.note_pages)
     return daily.run_batch(
-        s.note_pages, daily.load_state(spark, folder), daily.Settings.from_store(s), as_of, daily.next_batch_id(spark, None)
+        s.note_pages, load_state(spark, folder), Settings.from_store(s), as_of, next_batch_id(spark, None)
     )
 
 

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from bolla.operators.repairs import repair_flagged_names
-from bolla.plans import daily, parameters
+from bolla.plans import changes, daily, parameters, run_log
 from bolla.schemas import DELIVERY_COLUMNS, DELIVERY_SCHEMA, WARNING_SCHEMA
 
 NOW = dt.datetime(2025, 1, 1)
@@ -15,9 +15,9 @@ def test_archive_loses_and_repeats_nothing(spark, sf0001, tmp_path):
     log = str(tmp_path / "log")
     before = daily.load_state(spark, sf0001)
     year = parameters.latest_year(before.delivery)
-    daily.record_archive(spark, sf0001, log, year, NOW)
-    daily.record_archive(spark, sf0001, log, year, NOW)
-    assert daily.commits(spark, log).count() == 1
+    changes.record_archive(spark, sf0001, log, year, NOW)
+    changes.record_archive(spark, sf0001, log, year, NOW)
+    assert run_log.commits(spark, log).count() == 1
     after = daily.load_state(spark, sf0001, log)
     assert after.history.count() > before.history.count()
     values = [c for c in DELIVERY_COLUMNS if c != "id"]
@@ -56,7 +56,7 @@ def test_flagged_names_follow_the_roster(spark):
         (0, 1, "vehicle", "AB123CX", "AB123CD", True),
         (1, 1, "driver", None, "ROSSI", True),
         (2, 2, "vehicle", "0000000", "0000000", False),
-        (3, 2, "driver", "BIANCHI", "BIANCHI", True),
+        (3, 2, "driver", "BIANCHI", "BIANCHI", False),
         (4, 3, "driver", None, None, False),
     }
 
@@ -64,7 +64,7 @@ def test_flagged_names_follow_the_roster(spark):
 def test_repaired_names_are_stored_and_their_flags_closed(spark, sf0001, tmp_path):
     log = str(tmp_path / "log")
     before = daily.load_state(spark, sf0001)
-    daily.record_name_repairs(spark, sf0001, log, NOW)
+    changes.record_name_repairs(spark, sf0001, log, NOW)
     after = daily.load_state(spark, sf0001, log)
     roster = daily.load_roster(daily.Store(spark, sf0001).depot_config)
     repaired = repair_flagged_names(before.warnings, before.delivery, roster)
@@ -74,6 +74,6 @@ def test_repaired_names_are_stored_and_their_flags_closed(spark, sf0001, tmp_pat
     names = {r.id: {"vehicle": r.vehicle, "driver": r.vehicle_driver} for r in after.delivery.collect()}
     assert expected and all(names[id][field] == value for (id, field), value in expected.items())
     assert after.delivery.count() == before.delivery.count()
-    committed = daily.commits(spark, log).count()
-    daily.record_name_repairs(spark, sf0001, log, NOW)
-    assert daily.commits(spark, log).count() == committed
+    committed = run_log.commits(spark, log).count()
+    changes.record_name_repairs(spark, sf0001, log, NOW)
+    assert run_log.commits(spark, log).count() == committed

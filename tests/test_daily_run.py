@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from bolla.plans import daily, parameters
+from bolla.plans import changes, daily, parameters, run_log
 from bolla.schemas import PAGE_SCHEMA
 from bolla.sources.tables import Store
 
@@ -31,7 +31,7 @@ def two_batches(spark, sf0001, folders):
 
 
 def log_table(spark, folders, table):
-    return daily.read_log(spark, folders["log"], table)
+    return run_log.read_log(spark, folders["log"], table)
 
 
 def test_second_batch_sees_the_first(spark, sf0001, folders, two_batches):
@@ -111,9 +111,9 @@ def test_discard_correct_resubmit_repair(spark, sf0001, tmp_path):
         "delivery_city string, quantity int, delivery_date date, vehicle string, vehicle_driver string, "
         "distance decimal(7,2)",
     )
-    written = daily.record_corrections(spark, sf0001, log, corrections, t0 + dt.timedelta(hours=2))
+    written = changes.record_corrections(spark, sf0001, log, corrections, t0 + dt.timedelta(hours=2))
     assert written.count() == 1
-    resubmitted = as_inbox_pages(daily.read_log(spark, log, "quarantine"))
+    resubmitted = as_inbox_pages(run_log.read_log(spark, log, "quarantine"))
     assert [r.document_source for r in resubmitted.collect()] == ["2026_03_DDT_0001_0001_P001.pdf"]
     third = daily.daily_run(spark, resubmitted, sf0001, log, t0 + dt.timedelta(hours=3))
     out = third.outcomes.first()
@@ -144,7 +144,7 @@ def stored_numbers(spark, store, log):
 
 @pytest.mark.parametrize("table", ["quarantine", "commits"])
 def test_a_crash_loses_and_repeats_nothing(spark, sf0001, tmp_path, monkeypatch, table):
-    log, path_of = str(tmp_path / "log"), daily._log_path
+    log, path_of = str(tmp_path / "log"), run_log.log_path
 
     def fail(log, name):
         if name == table and sys._getframe(1).f_code.co_name in ("record", "_commit"):
@@ -152,7 +152,7 @@ def test_a_crash_loses_and_repeats_nothing(spark, sf0001, tmp_path, monkeypatch,
         return path_of(log, name)
 
     with monkeypatch.context() as patched:
-        patched.setattr(daily, "_log_path", fail)
+        patched.setattr(run_log, "log_path", fail)
         with pytest.raises(OSError, match="stops here"):
             daily.daily_run(spark, inbox_of(spark, 777001, 777002), sf0001, log, T0)
     assert stored_numbers(spark, sf0001, log) == []
@@ -194,12 +194,12 @@ def test_status_edits_are_written_once(spark, sf0001, tmp_path):
         [(2, page.id_warning_message, False, T0), (1, page.id_warning_message, True, T0), (3, -5, False, T0)],
         "id long, id_warning_message long, status boolean, edited_at timestamp_ntz",
     )
-    assert [r.id for r in daily.record_warning_edits(spark, sf0001, log, edits, T0).collect()] == [3]
+    assert [r.id for r in changes.record_warning_edits(spark, sf0001, log, edits, T0).collect()] == [3]
     after = daily.load_state(spark, sf0001, log)
     assert after.warnings.filter(F.col("id") == page.id_warning_message).first().status is False
     assert after.discards.filter(F.col("id") == page.id).first().status is False
-    daily.record_warning_edits(spark, sf0001, log, edits, T0)
-    assert daily.commits(spark, log).count() == 1
+    changes.record_warning_edits(spark, sf0001, log, edits, T0)
+    assert run_log.commits(spark, log).count() == 1
 
 
 def test_quarantine_follows_its_warnings(spark, sf0001):
@@ -210,13 +210,13 @@ def test_quarantine_follows_its_warnings(spark, sf0001):
 
 def test_audit_and_closures_alone(spark, sf0001, tmp_path):
     log = str(tmp_path / "log")
-    assert daily.record_gap_audit(spark, sf0001, log, T0) > 0
-    assert daily.record_gap_audit(spark, sf0001, log, T0) == 0
+    assert changes.record_gap_audit(spark, sf0001, log, T0) > 0
+    assert changes.record_gap_audit(spark, sf0001, log, T0) == 0
     pages = Store(spark, sf0001).note_pages
-    daily.record_gap_closures(spark, sf0001, log, pages, T0)
-    done = daily.commits(spark, log).count()
-    daily.record_gap_closures(spark, sf0001, log, pages, T0)
-    assert daily.commits(spark, log).count() == done
+    changes.record_gap_closures(spark, sf0001, log, pages, T0)
+    done = run_log.commits(spark, log).count()
+    changes.record_gap_closures(spark, sf0001, log, pages, T0)
+    assert run_log.commits(spark, log).count() == done
 
 
 def test_run_times_do_not_shift_with_the_time_zone(spark):

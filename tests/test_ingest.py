@@ -262,7 +262,8 @@ def test_duplicate_rules_match_sequential_model(spark, seed):
     )
     store = spark.createDataFrame(stored, "document_source string, page_number int, document_number int, "
                                           "document_genre string, document_date date")
-    flagged = ingest.stored_duplicates(batch, store, F.lit(True))
+    documents = store.withColumn("document_year", F.year("document_date"))
+    flagged = ingest.stored_duplicates(batch, store, documents, F.lit(True))
     got = ingest.batch_duplicates(flagged, ~F.col("stored_duplicate"), ~F.col("stored_duplicate") & F.col("rules_ok"))
     result = {
         (r.document_source, r.file_modified, r.page_number, r.text_hash): r.stored_duplicate or r.batch_duplicate

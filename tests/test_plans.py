@@ -86,7 +86,7 @@ def test_hot_keys_meet_broadcast_sides(spark, sf0001):
         {f.name: F.lit(None).cast(f.dataType) for f in BUSINESS_SCHEMA.fields if f.name not in rows.columns}
     )
     for df in (
-        geo.with_distance(rows, s.delivery, depot_coords(s.depot_config), s.gazetteer, s.routes),
+        geo.with_distance(rows, geo.distance_summary(s.delivery), depot_coords(s.depot_config), s.gazetteer, s.routes),
         ingest.replay_corrections(pages, s.delivery_discard),
         resolve_vehicle(rows, load_roster(s.depot_config)),
     ):

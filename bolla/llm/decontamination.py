@@ -2,13 +2,20 @@
 
 The items form a BM25 inverted index, its impacts scaled so that a passage
 with all words of an item scores 1 for it.  Every document is cut into
-overlapping passages, each a query against the index.  Items lie in blocks,
-and each term knows its largest impact per block: a block is opened only if
-those maxima could reach the threshold.  A whole document's words bound those
-of its passages, so most documents are settled by one look at the block maxima.
+overlapping passages, each a query against the index.  All items above a fixed
+threshold are wanted, which block-max WAND finds without scoring the others:
+items lie in blocks, and each term knows its largest impact anywhere and in each
+block.  Where the sum of a passage's largest impacts stays below the threshold,
+nothing is opened; else only the items of blocks whose own sum reaches it are
+scored.  A whole document's words bound those of its passages, so most documents
+are settled by one look at these maxima.
+
 What scores above the threshold is verified: the passage must hold most of the
 item's word shingles, and at least half the words of both its question and its
 answer.
+
+Words are weighted by how many items of the whole benchmark hold them.  A benchmark
+too large for one index is searched in parts, which changes no result.
 """
 
 from __future__ import annotations
@@ -16,13 +23,14 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from math import log
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bolla.llm.storage import written
+
 #: Most items in one index; a larger benchmark is searched in several passes.
 INDEX_ITEMS = 20_000
 
@@ -50,60 +58,60 @@ def question_and_answer(text: str) -> tuple[set[str], set[str]]:
     return set(bare_words(" ".join(sentences[:-1] or sentences))), set(bare_words(" ".join(sentences[-1:])))
 
 
-class _Postings:
-    """For each term, places and weights; sums the weights of a set of terms by place."""
-
-    def __init__(self, by_term: list[dict[int, float]], places: int):
-        self.starts = np.cumsum([0, *map(len, by_term)])
-        self.places = np.array([p for term in by_term for p in term], dtype=np.int64)
-        self.weights = np.array([w for term in by_term for w in term.values()])
-        self.count = places
-
-    def sums(self, terms: np.ndarray) -> np.ndarray:
-        low, lengths = self.starts[terms], self.starts[terms + 1] - self.starts[terms]
-        ends = np.cumsum(lengths)
-        at = np.arange(ends[-1]) + np.repeat(low - ends + lengths, lengths)
-        return np.bincount(self.places[at], self.weights[at], self.count)
-
-
 class BenchmarkIndex:
-    """BM25 index of benchmark items with block maxima."""
+    """Inverted index of benchmark items with the largest impact of each term, by block and overall."""
 
-    def __init__(self, items: list[tuple[object, str]], threshold: float, overlap: float, block_items: int = 8):
-        k1, b = 1.2, 0.75
+    def __init__(self, items: list[tuple[object, str, dict[str, float]]], threshold: float, overlap: float, longest: int, block_items: int = 8):
+        """``items`` are (id, text, BM25 impact of each word), ``longest`` the words of the benchmark's longest item."""
         # Items of similar length share a block, which keeps its maxima close to its members' impacts.
-        self.items = sorted(((i, t) for i, t in items if _WORD.search(t or "")), key=lambda x: len(x[1]))
-        self.threshold, self.overlap, self.block_items = threshold, overlap, block_items
-        counts = [Counter(words_of(t)) for _, t in self.items]
-        self.longest = max((c.total() for c in counts), default=0)
-        mean = sum(c.total() for c in counts) / max(len(counts), 1)
-        held_by = Counter(w for c in counts for w in c)
-        self.terms = {w: n for n, w in enumerate(held_by)}
+        items = sorted(items, key=lambda item: len(item[1]))
+        self.items = [(i, text) for i, text, _ in items]
+        self.threshold, self.overlap, self.longest, self.block_items = threshold, overlap, longest, block_items
+        self.terms = {word: n for n, word in enumerate(dict.fromkeys(w for *_, impacts in items for w in impacts))}
         self.vocabulary = frozenset(self.terms)
-        idf = {w: log(1 + (len(counts) - n + 0.5) / (n + 0.5)) for w, n in held_by.items()}
-        by_item: list[dict[int, float]] = [{} for _ in self.terms]
-        by_block: list[dict[int, float]] = [defaultdict(float) for _ in self.terms]
-        for place, count in enumerate(counts):
-            norm = k1 * (1 - b + b * count.total() / mean)
-            impacts = {w: idf[w] * n * (k1 + 1) / (n + norm) for w, n in count.items()}
-            whole = sum(impacts.values())
-            for word, impact in impacts.items():
-                term, block = self.terms[word], place // block_items
-                by_item[term][place] = impact / whole
-                by_block[term][block] = max(by_block[term][block], impact / whole)
-        self.by_item = _Postings(by_item, len(counts))
-        self.by_block = _Postings(by_block, -(-len(counts) // block_items))
+        scaled = [{self.terms[w]: impact / sum(impacts.values()) for w, impact in impacts.items()} for *_, impacts in items]
+        # The terms of all items in a row, for scoring a run of items at once.
+        self.item_starts = np.cumsum([0, *map(len, scaled)])
+        self.item_terms = np.array([t for impacts in scaled for t in impacts], dtype=np.int64)
+        self.item_impacts = np.array([i for impacts in scaled for i in impacts.values()])
+        maxima: list[dict[int, float]] = [defaultdict(float) for _ in self.terms]
+        for place, impacts in enumerate(scaled):
+            for term, impact in impacts.items():
+                block = place // block_items
+                maxima[term][block] = max(maxima[term][block], impact)
+        self.block_starts = np.cumsum([0, *map(len, maxima)])
+        self.blocks = np.array([b for term in maxima for b in term], dtype=np.int64)
+        self.block_maxima = np.array([i for term in maxima for i in term.values()])
+        self.term_maxima = np.array([max(term.values()) for term in maxima])
         self.shingles = [shingles_of(bare_words(t)) for _, t in self.items]
         self.parts = [question_and_answer(t) for _, t in self.items]
+        #: How many items have been scored so far.
+        self.scored = 0
+
+    def _open_blocks(self, terms: np.ndarray) -> np.ndarray:
+        """Blocks in which the largest impacts of ``terms`` add up to the threshold."""
+        low, lengths = self.block_starts[terms], self.block_starts[terms + 1] - self.block_starts[terms]
+        ends = np.cumsum(lengths)
+        at = np.arange(ends[-1]) + np.repeat(low - ends + lengths, lengths)
+        return np.flatnonzero(np.bincount(self.blocks[at], self.block_maxima[at]) >= self.threshold)
 
     def retrieve(self, words: list[str]) -> list[tuple[int, float]]:
         """(place, score) of all items that the passage scores at least ``threshold`` for."""
         terms = np.array([self.terms[w] for w in self.vocabulary.intersection(words)], dtype=np.int64)
-        if not len(terms) or self.by_block.sums(terms).max() < self.threshold:
+        if not len(terms) or self.term_maxima[terms].sum() < self.threshold:
             return []
-        opened = np.repeat(self.by_block.sums(terms) >= self.threshold, self.block_items)[: len(self.items)]
-        scores = self.by_item.sums(terms)
-        return [(int(p), float(scores[p])) for p in np.flatnonzero(opened & (scores >= self.threshold))]
+        found, present = [], None
+        for block in self._open_blocks(terms):
+            if present is None:
+                present = np.zeros(len(self.terms))
+                present[terms] = 1
+            first, last = block * self.block_items, min((block + 1) * self.block_items, len(self.items))
+            low, high = self.item_starts[first], self.item_starts[last]
+            impacts = self.item_impacts[low:high] * present[self.item_terms[low:high]]
+            scores = np.add.reduceat(impacts, self.item_starts[first:last] - low)
+            self.scored += len(scores)
+            found += [(int(first + k), float(scores[k])) for k in np.flatnonzero(scores >= self.threshold)]
+        return found
 
     def matches(self, text: str | None) -> list[tuple[object, int, float, float]]:
         """(item, first word of the passage, score, overlap) of all verified items, each at its best passage."""
@@ -124,14 +132,38 @@ class BenchmarkIndex:
         return sorted((self.items[p][0], -start, score, shared) for p, (shared, start, score) in best.items())
 
 
+def weighted_items(items: DataFrame) -> DataFrame:
+    """(id, text, length, impacts) of the distinct ``items`` (id, text) with words, weighted over all of them.
+
+    ``impacts`` holds the BM25 impact of each of an item's words.
+    """
+
+    @F.arrow_udf("array<struct<word:string,n:int>>")
+    def counted(texts: pa.Array) -> pa.Array:
+        rows = [[{"word": w, "n": n} for w, n in Counter(words_of(t)).items()] if _WORD.search(t or "") else [] for t in texts.to_pylist()]
+        return pa.array(rows, pa.list_(pa.struct([("word", pa.string()), ("n", pa.int32())])))
+
+    k1, b = 1.2, 0.75
+    words = written(items.distinct().withColumn("words", counted("text")).filter(F.size("words") > 0), "benchmark-words")
+    length = F.aggregate("words", F.lit(0), lambda total, w: total + w["n"])
+    count, mean = words.agg(F.count("*"), F.avg(length)).first()
+    each = words.withColumn("length", length).select("id", "text", "length", F.explode("words").alias("w")).select("id", "text", "length", "w.*")
+    held = each.groupBy("word").agg(F.count("*").alias("held_by"))
+    idf = F.log(1 + (F.lit(count) - F.col("held_by") + 0.5) / (F.col("held_by") + 0.5))
+    impact = idf * F.col("n") * (k1 + 1) / (F.col("n") + k1 * (1 - b + b * F.col("length") / F.lit(mean or 1.0)))
+    return each.join(held, "word").groupBy("id", "text", "length").agg(F.collect_list(F.struct("word", impact.alias("impact"))).alias("impacts"))
+
+
 def benchmark_indexes(benchmark: DataFrame, id_column: str, text_column: str, threshold: float, overlap: float) -> Iterator:
-    """One broadcast index for each ``INDEX_ITEMS`` items, however many there are."""
+    """One broadcast index for each ``INDEX_ITEMS`` items or fewer, however many there are."""
     items = benchmark.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).filter("id is not null")
-    passes = max(1, -(-items.count() // INDEX_ITEMS) * 2 - 1)
+    weighted = written(weighted_items(items), "benchmark-items")
+    count, longest = weighted.agg(F.count("*"), F.max("length")).first()
+    passes = max(1, -(-count // INDEX_ITEMS) * 2 - 1)
     for n in range(passes):
-        part = items.filter(F.pmod(F.xxhash64("text"), F.lit(passes)) == n)
-        index = BenchmarkIndex([(r["id"], r["text"]) for r in part.distinct().collect()], threshold, overlap)
-        yield benchmark.sparkSession.sparkContext.broadcast(index)
+        part = weighted.filter(F.pmod(F.xxhash64("text"), F.lit(passes)) == n)
+        rows = [(r["id"], r["text"], {w["word"]: w["impact"] for w in r["impacts"]}) for r in part.collect()]
+        yield benchmark.sparkSession.sparkContext.broadcast(BenchmarkIndex(rows, threshold, overlap, longest or 0))
 
 
 def benchmark_matches(

@@ -13,6 +13,7 @@ from __future__ import annotations
 import html
 import re
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -28,7 +29,7 @@ _NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|
 _BREAK = "\0"
 
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_RAW = frozenset("script style title textarea noscript template iframe svg math object select button".split())
+_RAW = frozenset("script style title textarea noscript template iframe svg object select button".split())
 _PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li dt dd td th tr figcaption".split())
 _BOXES = frozenset("nav div section aside header footer form ul ol dl table figure fieldset details address".split())
 _BLOCKS = _PROSE | _BOXES | frozenset("html head body article main hr tbody thead tfoot caption summary hgroup".split())
@@ -36,11 +37,12 @@ _BLOCKS = _PROSE | _BOXES | frozenset("html head body article main hr tbody thea
 #: Elements that never belong to an article.
 BOILERPLATE_TAGS = frozenset("head nav footer aside form".split())
 
-#: Words in a class, id or role that mark an element as no part of the article.
+#: Classes, ids and roles that mark an element as no part of the article.  They match whole: "no-sidebar" is none of them.
 BOILERPLATE_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising banner sponsored sponsor promo promotion cookie cookies consent gdpr notice "
-    "sidebar complementary comment comments respond disqus menu menubar nav navbar navigation breadcrumb breadcrumbs footer "
-    "contentinfo share sharing social related recommended newsletter subscribe subscription signup login search popup modal "
+    "ad ads advert adverts advertisement advertising ad-banner banner sponsored sponsor promo promotion cookie cookies cookie-banner "
+    "cookie-notice consent gdpr notice sidebar complementary comment comments comment-list comments-area respond disqus disqus_thread "
+    "menu menubar nav navbar navigation main-nav site-nav breadcrumb breadcrumbs footer site-footer site-header contentinfo share sharing "
+    "share-buttons social related related-posts recommended newsletter subscribe subscription signup login search search-form popup modal "
     "dialog alert pagination pager".split()
 )
 
@@ -71,7 +73,7 @@ def _names(attributes: str) -> frozenset:
     if "=" not in attributes:
         return frozenset()
     values = (value for groups in _NAMES.findall(attributes) for value in groups)
-    return frozenset(word for value in values for word in re.split(r"[^a-z0-9]+", value.lower()))
+    return frozenset(name for value in values for name in value.lower().split())
 
 
 def parse(page: str) -> tuple[list[str], list[Element]]:
@@ -130,13 +132,17 @@ def parse(page: str) -> tuple[list[str], list[Element]]:
     return pieces, elements
 
 
-def _articles(elements: list[Element]) -> list[Element]:
-    """The outermost elements declared as the page's article that are no part of boilerplate."""
+def _declared(element: Element) -> bool:
+    """Whether the page's own markup says that an element is no part of an article."""
+    return element.tag not in ("html", "body") and (element.tag in BOILERPLATE_TAGS or not element.names.isdisjoint(BOILERPLATE_NAMES))
+
+
+def _outermost_articles(elements: list[Element], boilerplate: set[int]) -> list[Element]:
     found, until = [], 0
     for element in elements:
         if element.first < until:
             continue
-        if element.tag in BOILERPLATE_TAGS or element.names & BOILERPLATE_NAMES and element.tag not in ("html", "body"):
+        if id(element) in boilerplate:
             until = max(until, element.last)
         elif element.tag in ("article", "main") or "main" in element.names and element.tag != "body":
             found.append(element)
@@ -144,6 +150,21 @@ def _articles(elements: list[Element]) -> list[Element]:
     return found
 
 
+def _articles(pieces: list[str], elements: list[Element]) -> tuple[list[Element], set[int]]:
+    """The outermost elements declared as the page's article, and the ids of the elements declared as none.
+
+    If no article lies outside the latter, those that hold most of the page's text
+    are none of them: some sites wrap whole pages in a form or in a misnamed box.
+    """
+    boilerplate = {id(e) for e in elements if _declared(e)}
+    articles = _outermost_articles(elements, boilerplate)
+    if articles or not boilerplate:
+        return articles, boilerplate
+    through = list(accumulate((len(piece.strip(" \t\r\n\0")) for piece in pieces), initial=0))
+    boilerplate -= {id(e) for e in elements if 2 * (through[e.last] - through[e.first]) > through[-1]}
+    return _outermost_articles(elements, boilerplate), boilerplate
+
+
 def _inside(element: Element, holders: list[Element]) -> bool:
     return any(h.first <= element.first and element.last <= h.last and h is not element for h in holders)
 
@@ -170,7 +191,7 @@ def subtree_hashes(page: str | None) -> tuple[int, list[int]]:
     if not page:
         return 0, []
     pieces, elements = parse(page)
-    articles = _articles(elements)
+    articles, _ = _articles(pieces, elements)
     prose = [piece for a in articles for piece in pieces[a.first : a.last]] or pieces
     context = xxhash.xxh64_intdigest("".join(prose).encode("utf-8", "replace")) - (1 << 63)
     return context, sorted({_subtree(page, e) for e in _template_candidates(elements, articles)})
@@ -181,7 +202,7 @@ def main_text(page: str | None, templates: frozenset = frozenset()) -> str:
     if not page:
         return ""
     pieces, elements = parse(page)
-    articles = _articles(elements)
+    articles, boilerplate = _articles(pieces, elements)
     candidates = {id(e) for e in _template_candidates(elements, articles)} if templates else ()
     kept = bytearray(len(pieces))
     for a in articles or [Element("", frozenset(), 0, 0, len(pieces))]:
@@ -189,7 +210,7 @@ def main_text(page: str | None, templates: frozenset = frozenset()) -> str:
     for e in elements:
         if e.last <= e.first or e.tag in ("html", "body") or any(e is a for a in articles):
             continue
-        declared = e.tag in BOILERPLATE_TAGS or e.names & BOILERPLATE_NAMES or e.tag == "header" and not _inside(e, articles)
+        declared = id(e) in boilerplate or e.tag == "header" and not _inside(e, articles)
         if declared and not _around(e, articles) or id(e) in candidates and _subtree(page, e) in templates:
             kept[e.first : e.last] = bytes(e.last - e.first)
     # A deleted element still parts the text before it from the text after it.

@@ -2,8 +2,7 @@
 
 import random
 
-import numpy as np
-
+from bolla.llm import decontamination
 from bolla.llm.decontamination import BenchmarkIndex, bare_words, benchmark_matches, shingles_of, without_benchmark
 from tests.llm.conftest import documents_of
 
@@ -41,14 +40,34 @@ def test_equals_comparing_all_shingles(spark):
     assert {r["doc_id"] for r in kept.collect()} == set(range(80)) - {i for i, _ in expected}
 
 
-def test_block_maxima_drop_nothing():
+def test_block_maxima_drop_nothing_and_spare_most_items():
     rng = random.Random(8)
-    index = BenchmarkIndex([(i, made_up(rng, rng.randint(5, 50))) for i in range(100)], threshold=0.3, overlap=0.8)
-    for _ in range(200):
-        words = made_up(rng, 60).split() + rng.choice(index.items)[1].split()[: rng.randint(1, 50)]
-        terms = np.array([index.terms[w] for w in index.vocabulary.intersection(words)])
-        scores = index.by_item.sums(terms)
-        assert [p for p, _ in index.retrieve(words)] == [p for p in range(100) if scores[p] >= 0.3]
+    items = [(i, made_up(rng, rng.randint(5, 50))) for i in range(100)]
+    # Rare words weigh more, as in a real index.
+    impacts = [{w: 0.1 if len(w) < 4 else 2.0 + rng.random() for w in text.split()} for _, text in items]
+    index = BenchmarkIndex([(*item, i) for item, i in zip(items, impacts, strict=True)], threshold=0.5, overlap=0.8, longest=50)
+    share = {i: {w: v / sum(own.values()) for w, v in own.items()} for i, own in enumerate(impacts)}
+    asked = 300
+    for _ in range(asked):
+        words = made_up(rng, 60).split() + rng.choice(items)[1].split()[: rng.randint(1, 50)]
+        expected = {index.items[p][0]: score for p, score in index.retrieve(words)}
+        scores = {i: sum(v for w, v in own.items() if w in set(words)) for i, own in share.items()}
+        assert expected.keys() == {i for i, score in scores.items() if score >= 0.5}
+        assert all(abs(scores[i] - score) < 1e-9 for i, score in expected.items())
+    assert 0 < index.scored < 0.3 * asked * len(items)
+
+
+def test_several_indexes_find_the_same(spark, monkeypatch):
+    rng = random.Random(9)
+    items = [(i, made_up(rng, rng.randint(12, 40))) for i in range(50)]
+    texts = [made_up(rng, 100) + " " + " ".join(items[i][1].split()[: rng.randint(10, 40)]) for i in range(50)]
+    found = []
+    for most in (1000, 7):
+        monkeypatch.setattr(decontamination, "INDEX_ITEMS", most)
+        found.append(sorted(map(tuple, benchmark_matches(documents_of(spark, texts), benchmark_of(spark, items), threshold=0.4, overlap=0.5).collect())))
+    assert len(found[0]) > 20
+    assert [r[:3] for r in found[0]] == [r[:3] for r in found[1]]
+    assert all(abs(a - b) < 1e-9 for one, other in zip(*found, strict=True) for a, b in zip(one[3:], other[3:], strict=True))
 
 
 def test_odd_rows(spark):

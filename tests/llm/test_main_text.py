@@ -20,6 +20,13 @@ from bolla.llm.main_text import extract_main_text, main_text
         ("<article><p>cut off <b>he", "cut off he"),
         ("<body><div>x</div><table><tr><td>1<td>2</table></body>", "x 1 2"),
         ("<script>never closed", ""),
+        # Names that merely contain a listed word delete nothing, and neither does a name on what holds the whole page.
+        ("<div class='page no-sidebar'><article>all of it</article></div>", "all of it"),
+        ("<article class='post comments-open'>all of it</article>", "all of it"),
+        ("<article>a<section class='related-work'><p>b</p></section><p>so <math><mi>x</mi><mo>=</mo><mi>y</mi></math></p></article>", "a b so x=y"),
+        ("<body><form id='page'><div class='nav'>Home</div><p>a long text in a form</p></form></body>", "a long text in a form"),
+        ("<div class='modal'><nav>menu</nav><article>opened in a box</article></div>", "opened in a box"),
+        ("<div class='comments'><p>much longer than the article</p></div><article>short</article>", "short"),
     ],
 )
 def test_pages(page, text):

@@ -18,6 +18,8 @@ from ..functions.text import clean_name, day_first_date, dotted_int
 
 #: Working columns: the lines of a page, and the places of the lines at which its blocks start (NULL if there is none).
 _LINES, _CONSIGNEE, _DEPARTURE, _EXCISE = "_lines", "_consignee", "_departure", "_excise"
+#: The header line's part that holds number, genre and date, so that the page is searched for it once.
+_HEADER = "_header"
 
 
 def _group(text: Column, pattern: str, group: int) -> Column:
@@ -36,36 +38,52 @@ def _first_place(rule: Callable[[Callable[[int], Column]], Column]) -> Column:
     return F.get(F.filter(places, lambda at: F.coalesce(rule(lambda n: _line(at, n)), F.lit(False))), F.lit(0))
 
 
+def _first_marked(marker: str, rule: Callable[[Callable[[int], Column]], Column]) -> Column:
+    """The first line that equals ``marker`` and is followed by lines after ``rule``.
+
+    The first marker is looked up and tried by itself.  Lines are searched one by one
+    only on pages where it isn't the right one.
+    """
+    first = (F.array_position(_LINES, marker) - 1).cast("int")
+    elsewhere = _first_place(lambda line: (line(0) == marker) & rule(line))
+    return F.when(first >= 0, F.when(rule(lambda n: _line(first, n)), first).otherwise(elsewhere))
+
+
 def _with_blocks(pages: DataFrame, text_col: str) -> DataFrame:
     """Pages with the working columns.
 
     Lines come without the CRLF or LF that ends them.  Each block is searched
     once, as a column that several fields read; Spark drops those that none reads.
     """
-    consignee = _first_place(
-        lambda line: (line(0) == P.CONSIGNEE_LINE)
-        & line(1).rlike(P.COMPANY)
-        & (line(2) != "")
-        & line(3).rlike(P.CITY)
-        & (line(4) == P.CONSIGNEE_END_LINE)
+    consignee = _first_marked(
+        P.CONSIGNEE_LINE,
+        lambda line: (line(4) == P.CONSIGNEE_END_LINE) & (line(2) != "") & line(1).rlike(P.COMPANY) & line(3).rlike(P.CITY),
     )
-    departure = _first_place(
-        lambda line: line(0).startswith(P.DEPARTURE_START)
-        & (line(0) != P.DEPARTURE_START)
-        & line(1).rlike(P.COMPANY_WITHOUT_BRACKETS)
-        & line(2).rlike(P.CITY_WITH_POSTCODE)
+    # Read only on pages without the other block.
+    departure = F.when(
+        F.col(_CONSIGNEE).isNull(),
+        _first_place(
+            lambda line: line(0).startswith(P.DEPARTURE_START)
+            & (line(0) != P.DEPARTURE_START)
+            & line(1).rlike(P.COMPANY_WITHOUT_BRACKETS)
+            & line(2).rlike(P.CITY_WITH_POSTCODE)
+        ),
     )
-    excise = _first_place(
-        lambda line: (line(0) == P.EXCISE_LINE)
-        & line(1).rlike(P.PLATE)
-        & (line(2).startswith(P.PLATE_START) | (line(2).rlike(P.DRIVER) & F.coalesce(line(3).startswith(P.PLATE_START), F.lit(False))))
+    excise = _first_marked(
+        P.EXCISE_LINE,
+        lambda line: line(1).rlike(P.PLATE)
+        & (line(2).startswith(P.PLATE_START) | (line(2).rlike(P.DRIVER) & F.coalesce(line(3).startswith(P.PLATE_START), F.lit(False)))),
     )
     lines = spread(pages).withColumn(_LINES, F.split(text_col, r"\r?\n"))
-    return lines.withColumns({_CONSIGNEE: consignee, _DEPARTURE: departure, _EXCISE: excise})
+    return lines.withColumns({_CONSIGNEE: consignee, _EXCISE: excise}).withColumn(_DEPARTURE, departure)
 
 
 def _without_blocks(pages: DataFrame) -> DataFrame:
-    return pages.drop(_LINES, _CONSIGNEE, _DEPARTURE, _EXCISE)
+    return pages.drop(_LINES, _CONSIGNEE, _DEPARTURE, _EXCISE, _HEADER)
+
+
+def _with_header(pages: DataFrame, text_col: str) -> DataFrame:
+    return pages.withColumn(_HEADER, F.regexp_extract(text_col, P.PATTERN_DOC_NUMBER, 0))
 
 
 def header_columns(text: Column) -> dict[str, Column]:
@@ -96,18 +114,20 @@ def quantity_columns() -> dict[str, Column]:
     """Quantity in litres or kilograms (unit dropped); NULL if absent or too big.
 
     The first amount on the page counts, but below the heading of the goods
-    line it is the last one of that line.
+    line it is the last one of that line.  Only lines that can lead to an amount
+    are searched for one.
     """
 
     def ended(at: Column) -> Column:
         # White space must follow an amount, and the end of a line counts as such.
         return F.coalesce(F.concat(_line(at, 0), F.when(at < F.size(_LINES) - 1, "\n").otherwise("")), F.lit(""))
 
-    def amount(line: Column, at: Column) -> Column:
-        below = F.when(line == P.GOODS_LINE, F.regexp_extract(ended(at + 1), P.LAST_AMOUNT, 1))
+    def amount(at: Column) -> Column:
+        below = F.when(_line(at, 0) == P.GOODS_LINE, F.regexp_extract(ended(at + 1), P.LAST_AMOUNT, 1))
         return F.coalesce(F.nullif(below, F.lit("")), F.regexp_extract(ended(at), P.AMOUNT, 1))
 
-    found = F.transform(_LINES, amount)
+    places = F.filter(F.sequence(F.lit(0), F.size(_LINES) - 1), lambda at: _line(at, 0).contains(P.AMOUNT_END) | (_line(at, 0) == P.GOODS_LINE))
+    found = F.transform(places, amount)
     return {"quantity": dotted_int(F.get(F.filter(found, lambda digits: digits != ""), F.lit(0)))}
 
 
@@ -134,7 +154,7 @@ def spread(pages: DataFrame) -> DataFrame:
 
 
 def extract_header(pages: DataFrame, text_col: str = "page_text") -> DataFrame:
-    return spread(pages).withColumns(header_columns(F.col(text_col)))
+    return _with_header(spread(pages), text_col).withColumns(header_columns(F.col(_HEADER))).drop(_HEADER)
 
 
 def extract_consignee(pages: DataFrame, text_col: str = "page_text") -> DataFrame:
@@ -177,12 +197,13 @@ def extract_fields(pages: DataFrame, text_col: str = "page_text") -> DataFrame:
     delivery_city, quantity, raw_vehicle, raw_driver, errors and n_errors.
     """
     fields = {
-        **header_columns(F.col(text_col)),
+        **header_columns(F.col(_HEADER)),
         **consignee_columns(),
         **quantity_columns(),
         **vehicle_driver_columns(),
     }
-    return _without_blocks(_with_blocks(pages, text_col).withColumns(fields)).withColumns(error_columns())
+    read = _with_header(_with_blocks(pages, text_col), text_col)
+    return _without_blocks(read.withColumns(fields)).withColumns(error_columns())
 
 
 def page_errors(pages: DataFrame, text_col: str = "page_text") -> DataFrame:

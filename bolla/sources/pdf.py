@@ -1,8 +1,9 @@
 """Text of PDF delivery notes, as printed by the fuel depots' software.
 
 Covers files with plain objects and unencrypted, plain or Flate-compressed
-page contents in a standard one-byte font.  Embedded fonts, object streams and
-encryption are not covered; pages that need them come out without text.
+page contents in a standard one-byte font.  Encryption, object streams and fonts
+with codes of several bytes are not covered: such files are refused, and not read
+as if they were empty.
 """
 
 from __future__ import annotations
@@ -76,36 +77,76 @@ def _characters(text: bytes) -> str:
     return _ESCAPE.sub(plain, text).decode("cp1252", "replace")
 
 
+#: A position on the page: x and y move along (a, b) and (c, d) from the origin (e, f).
+_Place = tuple[float, float, float, float, float, float]
+_ORIGIN: _Place = (1.0, 0.0, 0.0, 1.0, 0.0, 0.0)
+
+
+def _inside(inner: _Place, outer: _Place) -> _Place:
+    """``inner`` as seen from outside ``outer``."""
+    (a, b, c, d, e, f), (p, q, r, s, t, u) = inner, outer
+    return a * p + b * r, a * q + b * s, c * p + d * r, c * q + d * s, e * p + f * r + t, e * q + f * s + u
+
+
+def _width(text: str) -> float:
+    """About how wide a text is in a standard font, in units of its size."""
+    return sum(0.28 if c in " iIjlft.,:;'|!()[]/-" else 0.83 if c in "mMWw%" else 0.7 if c.isupper() else 0.54 for c in text)
+
+
 def _page_text(drawing: bytes) -> str:
-    """Lines that a page's drawing commands show, from top to bottom, each ended by CRLF."""
-    lines: dict[float, list[tuple[float, str]]] = {}
-    x = y = leading = 0.0
-    numbers: list[float] = []
-    text = ""
+    """Lines that a page's drawing commands show, from top to bottom, each ended by CRLF.
+
+    Text is placed by the commands for the page (cm, q, Q) and for text (Tm, Td and
+    others).  Words that only space parts get a space between them.
+    """
+    shown: dict[float, list[tuple[float, float, str]]] = {}
+    page, line, saved = _ORIGIN, _ORIGIN, []
+    size, leading, after, numbers, text = 1.0, 0.0, 0.0, [], ""
     for string, digits, number, command in _TOKEN.findall(_INLINE_IMAGE.sub(b" ", drawing)):
         if string:
             text += _characters(string[1:-1])
         elif number:
             numbers.append(float(number))
+            # Inside a list of strings, a number moves what follows by thousandths of the size.
+            text += " " if text and numbers[-1] < -180 else ""
         elif command:
-            if command == b"BT":
-                x = y = 0.0
+            if command == b"q":
+                saved.append(page)
+            elif command == b"Q" and saved:
+                page = saved.pop()
+            elif command == b"cm":
+                page = _inside(tuple(numbers[-6:]), page)
+            elif command == b"BT":
+                line, after = _ORIGIN, 0.0
+            elif command == b"Tf":
+                size = abs(numbers[-1]) or 1.0
             elif command == b"TL":
                 leading = numbers[-1]
             elif command in (b"Td", b"TD"):
-                x, y = x + numbers[-2], y + numbers[-1]
+                line, after = _inside((1.0, 0.0, 0.0, 1.0, numbers[-2], numbers[-1]), line), 0.0
                 leading = -numbers[-1] if command == b"TD" else leading
             elif command == b"Tm":
-                x, y = numbers[-2:]
+                line, after = tuple(numbers[-6:]), 0.0
             elif command in (b"T*", b"'", b'"'):
-                y -= leading
+                line, after = _inside((1.0, 0.0, 0.0, 1.0, 0.0, -leading), line), 0.0
             if command in (b"Tj", b"TJ", b"'", b'"'):
-                lines.setdefault(round(y, 2), []).append((x, text))
+                across, _, _, _, x, y = _inside((size, 0.0, 0.0, size, after, 0.0), _inside(line, page))
+                shown.setdefault(round(y, 1), []).append((x, abs(across) or 1.0, text))
+                after += size * _width(text)
             numbers, text = [], ""
         elif digits.strip():
             text += bytes.fromhex(digits.decode().replace(" ", "")).decode("cp1252", "replace")
-    shown = ("".join(part for _, part in sorted(lines[y], key=lambda part: part[0])) for y in sorted(lines, reverse=True))
-    return "".join(line + "\r\n" for line in shown)
+    return "".join(_joined(sorted(shown[y], key=lambda part: part[0])) + "\r\n" for y in sorted(shown, reverse=True))
+
+
+def _joined(parts: list[tuple[float, float, str]]) -> str:
+    """The (x, size, text) parts of one line, with a space where the next part begins well after the end of the last."""
+    line, end = "", None
+    for x, size, text in parts:
+        apart = end is not None and x - end > 0.15 * size and not line.endswith(" ") and not text.startswith(" ")
+        line += " " * apart + text
+        end = x + size * _width(text)
+    return line
 
 
 def pdf_pages(content: bytes) -> list[str]:
@@ -116,6 +157,9 @@ def pdf_pages(content: bytes) -> list[str]:
     if b"%PDF-" not in content[:1024]:
         raise ValueError("not a PDF file")
     objects = _objects(content)
+    for description, _ in objects.values():
+        if re.search(rb"/Subtype\s*/Type0\b|/Type\s*/ObjStm\b", description) or re.search(rb"/Filter\s*/Standard\b", description):
+            raise ValueError("PDF file with encryption, object streams or composite fonts")
 
     def drawing(page: bytes) -> bytes:
         parts = []

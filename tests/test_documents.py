@@ -51,10 +51,33 @@ def test_pages_come_in_shown_order(packed):
 
 
 def test_lines_are_read_from_top_to_bottom():
-    moved = b"BT 1 0 0 1 40 100 Tm (low) Tj ET BT 40 700 Td [(hi) -20 (gh)] TJ 100 0 Td (er) Tj (\\350) ' ET"
+    moved = b"BT 1 0 0 1 40 100 Tm (low) Tj ET BT /F1 9 Tf 40 700 Td [(hi) -20 (gh)] TJ 17 0 Td (er) Tj (\\350) ' ET"
     assert pdf_pages(pdf([moved], [0])) == ["higher\xe8\r\nlow\r\n"]
 
 
+@pytest.mark.parametrize(
+    "commands",
+    [
+        b"BT /F1 10 Tf 40 700 Td [(Luogo) -278 (di) -278 (conse) 15 (gna)] TJ ET",
+        b"BT /F1 10 Tf 40 700 Td (Luogo) Tj 31 0 Td (di) Tj 11 0 Td (conse) Tj (gna) Tj ET",
+        b"BT /F1 10 Tf 1 0 0 1 71 700 Tm (di) Tj 1 0 0 1 40 700 Tm (Luogo) Tj 1 0 0 1 82 700 Tm (consegna) Tj ET",
+    ],
+)
+def test_words_parted_by_space_alone(commands):
+    assert pdf_pages(pdf([commands], [0])) == ["Luogo di consegna\r\n"]
+
+
+def test_text_moved_with_the_page():
+    moved = b"q 1 0 0 1 0 100 cm BT /F1 9 Tf 40 0 Td (second) Tj ET Q q 2 0 0 2 0 0 cm 1 0 0 1 0 150 cm BT 20 0 Td (first) Tj ET Q BT 40 50 Td (third) Tj ET"
+    assert pdf_pages(pdf([moved], [0])) == ["first\r\nsecond\r\nthird\r\n"]
+
+
+def test_fonts_that_cannot_be_read_are_refused():
+    font = b"9 0 obj\n<< /Type /Font /Subtype /Type0 /Encoding /Identity-H >>\nendobj\n"
+    with pytest.raises(ValueError, match="fonts"):
+        pdf_pages(pdf([drawing(["x"])], [0]) + font)
+
+
 @pytest.mark.parametrize("content", [b"", b"\xff\xd8\xff\xe0 picture", b"%PDF-1.4 cut off"])
 def test_other_files_are_refused(content):
     with pytest.raises(ValueError):

@@ -173,7 +173,8 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
     kinds = "document bigint, anchor bigint, digest bigint, first int, last int, place int"
     runs = written(texts.select("document", "text").mapInArrow(cut, kinds), "runs")
     # Most anchors occur once: their passages are found nowhere else.
-    recurring = runs.groupBy("anchor").agg(F.count("*").alias("rows")).filter("rows > 1")
+    # They are written first, so that adaptive execution can split the runs of an anchor that very many share.
+    recurring = written(runs.groupBy("anchor").agg(F.count("*").alias("rows")).filter("rows > 1").select("anchor"), "recurring-anchors")
     runs = written(runs.join(recurring, "anchor", "left_semi"), "recurring-runs")
     # One copy of each; its columns come from the same row, as all are taken from the first one.
     one = [F.first(name).alias(name) for name in ("document", "anchor", "first", "last", "place")]

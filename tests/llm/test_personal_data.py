@@ -6,6 +6,8 @@ All addresses, numbers and secrets here are made up for the tests.
 import random
 import re
 
+import pytest
+
 from bolla.llm.personal_data import KINDS, find_spans, mask_spans, personal_data
 from tests.llm.conftest import documents_of
 
@@ -51,8 +53,29 @@ def test_added_kinds():
     assert find_spans("a token of thanks; http://, token = short") == []
 
 
+@pytest.mark.parametrize(
+    ("text", "found"),
+    [
+        ("IBAN: DE89 3704 0044 0532 0130 00 PLEASE PAY", ["DE89 3704 0044 0532 0130 00"]),
+        ("my iban gb82west12345698765432.", ["gb82west12345698765432"]),
+        ("IBAN: DE88 3704 0044 0532 0130 00", []),
+        ("Account number: 12-3456-789 and account no. 00123456", ["12-3456-789", "00123456"]),
+        ("an account of 12345678 sheep; accounts 123456; account: 12345", []),
+        ("SSN 123-45-6789, ssn: 000-12-3456, Social Security number 219-09-9999", ["123-45-6789", "219-09-9999"]),
+        ("Kontonr 1 İBAN konto# 1234567", ["1234567"]),
+    ],
+)
+def test_accounts_are_found_from_their_cues(text, found):
+    assert [text[low:high] for low, k, high in find_spans(text) if KINDS[k] == "account"] == found
+
+
+def test_cues_in_any_case():
+    text = "Api_Key=0123456789abcdef0 at Https://example.org"
+    assert [(KINDS[k], text[low:high]) for low, k, high in find_spans(text)] == [("secret", "0123456789abcdef0"), ("url", "Https://example.org")]
+
+
 def test_very_long_texts_take_linear_time():
-    for part in ("1", "1.", "a", "@", "+1 ", "a@", "token "):
+    for part in ("1", "1.", "a", "@", "+1 ", "a@", "token ", "iban aa11", "account: 1 "):
         find_spans(part * 300_000)
 
 

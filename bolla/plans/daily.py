@@ -19,6 +19,7 @@ from ..operators.roster import load_roster
 from ..schemas import DELIVERY_COLUMNS, DISCARD_COLUMNS, WARNING_COLUMNS
 from ..session import materialize
 from ..sources.documents import readable_pages, unreadable_files
+from ..sources.dump import back_up
 from ..sources.tables import Store
 from .run_log import NUMBERING, REPORTS, changed_since, commits, done_until, journal, last_batch_id, mark_done, next_batch_id, record
 from .state import Settings, State, batches_since_snapshot, load_state, take_snapshot
@@ -234,6 +235,7 @@ def daily_run(
     reports_dir: str | None = None,
     origin: str | None = None,
     snapshot_every: int = SNAPSHOT_EVERY,
+    backup_dir: str | None = None,
 ) -> RunResult | None:
     """Run one batch over ``inbox`` pages against ``store`` plus ``log``, and store it.
 
@@ -241,7 +243,8 @@ def daily_run(
     micro-batch.  If a committed batch has it already, only reports that are
     still missing are refreshed, and the result is None.  Files that could not
     be decoded (see ``sources.documents``) are listed in the log's ``unreadable``.
-    After ``snapshot_every`` batches a snapshot is taken.
+    After ``snapshot_every`` batches a snapshot is taken.  With ``backup_dir`` the
+    run ends with a plain-text dump of the stored tables there.
     """
     if origin and not commits(spark, log).filter(F.col("origin") == origin).isEmpty():
         if reports_dir:
@@ -272,4 +275,6 @@ def daily_run(
         refresh_reports(spark, store, log, reports_dir, touched)
     if batches_since_snapshot(spark, log) >= snapshot_every:
         take_snapshot(spark, store, log)
+    if backup_dir:
+        back_up(spark, load_state(spark, store, log, follow_warnings=False).tables(), backup_dir)
     return result

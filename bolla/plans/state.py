@@ -95,6 +95,10 @@ class State:
     valid: frozenset = frozenset()
     added: DataFrame | None = None
 
+    def tables(self) -> dict[str, DataFrame]:
+        """The four stored tables by name."""
+        return {"delivery": self.delivery, "delivery_history": self.history, "delivery_discard": self.discards, "delivery_warning": self.warnings}
+
     def _summary(self, name: str, schema: str) -> DataFrame | None:
         if name not in self.valid:
             return None
@@ -262,10 +266,7 @@ def take_snapshot(spark: SparkSession, store: str, log: str) -> str:
     batch_id = last_batch_id(spark, log)
     state = load_state(spark, store, log, follow_warnings=False)
     path = log_path(log, f"snapshot-{batch_id}-{uuid.uuid4().hex[:8]}")
-    tables = {
-        "delivery": state.delivery, "delivery_history": state.history, "delivery_discard": state.discards, "delivery_warning": state.warnings,
-    }
-    for name, rows in tables.items():
+    for name, rows in state.tables().items():
         # In ranges of dates, so that a scan for one period skips the files of others.
         by = "document_date" if "document_date" in rows.columns else "message_date"
         rows.repartitionByRange(by).sortWithinPartitions(by).write.parquet(f"{path}/{name}.parquet")
@@ -273,7 +274,7 @@ def take_snapshot(spark: SparkSession, store: str, log: str) -> str:
     if drops is None:
         drops = spark.createDataFrame([], f"{_DROP_SCHEMA}, batch_id string")
     drops.select("document_source", "file_modified", "batch_id").distinct().write.parquet(f"{path}/processed_drops")
-    written = State(*(Store(spark, path).table(name) for name in tables))
+    written = State(*(Store(spark, path).table(name) for name in state.tables()))
     everything = written._everything()
     with_document_year(everything).select("document_number", "document_genre", "document_year").repartitionByRange("document_year", "document_number").write.partitionBy(
         "document_year"

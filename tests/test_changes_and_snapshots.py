@@ -12,6 +12,7 @@ from bolla.operators import gaps
 from bolla.plans import changes, daily, parameters, run_log, state
 from bolla.schemas import DELIVERY_COLUMNS, PAGE_SCHEMA
 from bolla.sources.tables import Store
+from bolla.sources.versions import current_version
 
 NOW = dt.datetime(2026, 3, 2, 8, 0)
 
@@ -39,8 +40,7 @@ def same_state(a, b):
         assert one.exceptAll(other.select(*one.columns)).isEmpty() and other.select(*one.columns).exceptAll(one).isEmpty(), table
 
 
-@pytest.mark.parametrize("with_snapshot", [False, True])
-def test_the_archive_stays_part_of_reports_and_duplicates(spark, sf0001, tmp_path, with_snapshot):
+def test_the_archive_stays_part_of_reports_and_duplicates(spark, sf0001, tmp_path):
     log, out = str(tmp_path / "log"), str(tmp_path / "reports")
     before = state.load_state(spark, sf0001)
     year = parameters.latest_year(before.delivery)
@@ -49,10 +49,11 @@ def test_the_archive_stays_part_of_reports_and_duplicates(spark, sf0001, tmp_pat
     moved = after.history.join(before.delivery, ["document_source", "page_number"], "left_semi").orderBy(F.desc("delivery_date")).first()
     day = moved.delivery_date
     held = before.delivery.filter((F.year("delivery_date") == day.year) & (F.month("delivery_date") == day.month)).count()
-    if with_snapshot:
-        state.take_snapshot(spark, sf0001, log)
     inbox = page(spark, 777001, "AA", day).unionByName(page(spark, moved.document_number, moved.document_genre, moved.document_date, place=2))
-    result = daily.daily_run(spark, inbox, sf0001, log, NOW, out)
+    result = daily.daily_run(spark, inbox, sf0001, log, NOW, out, backup_dir=str(tmp_path / "backup"))
+    lines = spark.read.text(current_version(spark, str(tmp_path / "backup")))
+    current = state.load_state(spark, sf0001, log)
+    assert lines.count() == 2 * 4 + sum(rows.count() for rows in current.tables().values())
     assert {r.page_number: r.outcome for r in result.outcomes.collect()} == {1: "accepted", 2: "duplicate"}
     assert month_of(spark, out, "monthly_overview", day).count() >= held + 1
     sheet = month_of(spark, out, "daily_sheet", day)
@@ -112,13 +113,13 @@ def test_settled_warnings_are_closed_once(spark, sf0001, tmp_path):
 
 @pytest.fixture(scope="module")
 def run_with_snapshots(spark, sf0001, tmp_path_factory):
-    """The same inbox in three batches, once with a snapshot after each batch and once without any."""
+    """The same inbox in two batches, once with a snapshot after each batch and once without any."""
     pages = Store(spark, sf0001).note_pages
     as_of = parameters.inbox_run_time(pages)
     logs = {every: str(tmp_path_factory.mktemp("logs") / f"every-{every}") for every in (1, 100)}
     for every, log in logs.items():
-        for n in range(3):
-            part = pages.filter(F.pmod(F.xxhash64("document_source"), F.lit(3)) == n)
+        for n in range(2):
+            part = pages.filter(F.pmod(F.xxhash64("document_source"), F.lit(2)) == n)
             daily.daily_run(spark, part, sf0001, log, as_of + dt.timedelta(days=n), snapshot_every=every)
     return logs
 

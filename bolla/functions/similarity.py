@@ -10,29 +10,70 @@ symmetric, ``c`` is the dictionary candidate and ``o`` the observed value.
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from difflib import SequenceMatcher
 
+import numpy as np
+
 
 def ratio(candidate: str, observed: str) -> float:
     """Similarity of an observed value to a dictionary candidate (0 to 1)."""
     return SequenceMatcher(None, candidate, observed, autojunk=False).ratio()
 
 
-def best_candidate(observed: str, candidates: list[tuple[int, str]]) -> tuple[str | None, float | None, int | None]:
-    """Highest-scoring candidate for one value; ties go to the lowest position.
+class CandidateIndex:
+    """A dictionary, searchable for the entry most similar to an observed value.
 
-    ``candidates`` holds (position, candidate) pairs.  Returns
-    (best, score, position), all None for an empty dictionary.  The observed
-    value is indexed once, and a candidate whose upper bounds lie below the
-    best score so far is not compared.
+    Matching blocks can't hold more characters than two strings have in common,
+    whatever their order.  The index lists, for each character and count, the
+    entries that hold it so often.  Adding up the lists of a value's own characters
+    bounds the scores of all entries at once, and only those whose bound reaches
+    the best score are compared.
     """
-    best, best_score, best_pos = None, -1.0, None
-    matcher = SequenceMatcher(None, "", observed, autojunk=False)
-    for position, candidate in candidates:
-        matcher.set_seq1(candidate)
-        if matcher.real_quick_ratio() < best_score or matcher.quick_ratio() < best_score:
-            continue
-        score = matcher.ratio()
-        if score > best_score or (score == best_score and position < best_pos):
-            best, best_score, best_pos = candidate, score, position
-    return (None, None, None) if best is None else (best, best_score, best_pos)
+
+    def __init__(self, candidates: list[tuple[int, str]]) -> None:
+        """``candidates`` holds (position, candidate) pairs."""
+        self.candidates = sorted(candidates)
+        self.lengths = np.array([len(c) for _, c in self.candidates], np.int64)
+        holders = defaultdict(list)
+        for place, (_, candidate) in enumerate(self.candidates):
+            for character, count in Counter(candidate).items():
+                for n in range(count):
+                    holders[character, n].append(place)
+        self.holders = {key: np.array(places, np.int32) for key, places in holders.items()}
+
+    def bounds(self, observed: str) -> np.ndarray:
+        """For every candidate, a score that its similarity to ``observed`` can't exceed."""
+        common = np.zeros(len(self.candidates), np.int64)
+        for character, count in Counter(observed).items():
+            for n in range(count):
+                common[self.holders.get((character, n), [])] += 1
+        total = self.lengths + len(observed)
+        return np.where(total > 0, 2.0 * common / np.maximum(total, 1), 1.0)
+
+    def best(self, observed: str) -> tuple[str | None, float | None, int | None]:
+        """(candidate, score, position) of the highest score; ties go to the lowest position.
+
+        All None for an empty dictionary.
+        """
+        if not self.candidates:
+            return None, None, None
+        # Only the observed value is indexed by the matcher, once.
+        matcher = SequenceMatcher(None, "", observed, autojunk=False)
+
+        def score(place: int) -> float:
+            matcher.set_seq1(self.candidates[place][1])
+            return matcher.ratio()
+
+        bounds = self.bounds(observed)
+        winner = int(bounds.argmax())
+        highest = score(winner)
+        hopeful = np.flatnonzero(bounds >= highest)
+        for place in hopeful[np.argsort(-bounds[hopeful], kind="stable")].tolist():
+            if (bounds[place], -place) <= (highest, -winner):
+                break
+            found = score(place)
+            if (found, -place) > (highest, -winner):
+                highest, winner = found, place
+        position, candidate = self.candidates[winner]
+        return candidate, highest, position

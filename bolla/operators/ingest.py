@@ -35,10 +35,13 @@ text; identical repeated rows of one file drop count once.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import count
 from typing import Protocol
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,6 +68,12 @@ SET_ASIDE = (DUPLICATE, STILL_OPEN, DISCARDED)
 #: Error code of a page whose values break a rule of the delivery table.
 INSERT_DELIVERY = "INSERT_DELIVERY"
 
+#: Rounds in which the duplicates of a batch are decided in parallel, before one task takes the rest if it is small enough.
+PARALLEL_ROUNDS = 2
+
+#: Most undecided pages that one task walks through.
+MAX_CHAINED = 100_000
+
 _POSITIVE_LONG = 0x7FFFFFFFFFFFFFFF
 
 
@@ -207,7 +216,25 @@ def rules_ok() -> Column:
     )
 
 
-def batch_duplicates(batch: DataFrame, candidate: Column, eligible: Column) -> DataFrame:
+def _first_come(undecided: DataFrame) -> DataFrame:
+    """The rows of ``undecided`` that share no key with an earlier accepted one, found by a single task."""
+
+    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        taken = set()
+        for rows in batches:
+            accepted = []
+            for source, page, *number in rows[[*SOURCE_PAGE, *NUMBER_GENRE_YEAR]].itertuples(index=False):
+                keys = {(source, page), tuple(number)}
+                accepted.append(taken.isdisjoint(keys))
+                if accepted[-1]:
+                    taken |= keys
+            yield rows[accepted]
+
+    columns = undecided.select(*PAGE_KEY, *NUMBER_GENRE_YEAR)
+    return undecided.coalesce(1).sortWithinPartitions("_order").select(*columns.columns).mapInPandas(walk, columns.schema)
+
+
+def batch_duplicates(batch: DataFrame, candidate: Column, eligible: Column, max_chained: int = MAX_CHAINED) -> DataFrame:
     """Within the batch, a candidate page is a duplicate when an earlier accepted page shares a key.
 
     Only ``eligible`` candidates can be accepted; the others break a rule of
@@ -218,12 +245,12 @@ def batch_duplicates(batch: DataFrame, candidate: Column, eligible: Column) -> D
     round, every undecided page that comes first among the undecided pages
     on both of its keys is accepted (each earlier page sharing a key was
     rejected), and the undecided pages sharing a key with a page accepted in
-    that round are rejected.  The earliest undecided page is always accepted,
-    so the rounds end; usually one or two are needed, as a longer chain needs
-    a file dropped again whose first drop lost its number.  Each round is two
-    grouped minimums over the batch only, which combine partially before the
-    shuffle, so a hot key never sorts its rows in one task.  Adds
-    ``batch_duplicate``.
+    that round are rejected.  Each round is two grouped minimums over the batch
+    only, which combine partially before the shuffle, so a hot key never sorts
+    its rows in one task.  One or two rounds settle most batches.  What they
+    leave are chains, in which each page waits for the one before it: once
+    at most ``max_chained`` pages are left, one task walks through them in order.
+    Adds ``batch_duplicate``.
     """
     keyed = batch.withColumns({"document_year": F.year("document_date"), "_candidate": candidate, "_eligible": eligible})
     order = F.struct("document_source", "file_modified", "page_number", "text_hash")
@@ -231,7 +258,13 @@ def batch_duplicates(batch: DataFrame, candidate: Column, eligible: Column) -> D
         keyed.filter("_eligible").select(*PAGE_KEY, *NUMBER_GENRE_YEAR, order.alias("_order"))
     )
     accepted = None
-    while not undecided.isEmpty():
+    for turn in count():
+        left = undecided.count()
+        if not left:
+            break
+        if turn >= PARALLEL_ROUNDS and left <= max_chained:
+            accepted = accepted.unionByName(_first_come(undecided))
+            break
         # Winners are derived from the materialised undecided pages, so reading
         # them twice below costs two small aggregations, not a recomputation.
         first_page = undecided.groupBy(*SOURCE_PAGE).agg(F.min("_order").alias("_first_page"))

@@ -4,7 +4,8 @@ Only distinct values that are not already exact dictionary entries are
 scored.  The dictionary is shipped to the executors as a broadcast variable
 when its size is under a checked bound; a larger dictionary is scored in
 bounded slices whose partial winners are reduced with ``max_by``.  The scorer
-runs in Arrow batches (``mapInPandas``); no observed value is collected.
+runs in Arrow batches (``mapInPandas``) and compares a value only with the
+entries that share enough of its characters; no observed value is collected.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.similarity import best_candidate
+from ..functions.similarity import CandidateIndex
 
 #: Largest dictionary shipped in one piece to every executor.
 MAX_BROADCAST_CANDIDATES = 50_000
@@ -23,9 +24,9 @@ _SCORE_SCHEMA = "observed string, best string, score double, best_position int"
 
 def _score_slice(observed: DataFrame, slice_bc) -> DataFrame:
     def score(batches):
-        cands = slice_bc.value
+        index = slice_bc.value
         for pdf in batches:
-            rows = [best_candidate(o, cands) for o in pdf["observed"]]
+            rows = [index.best(o) for o in pdf["observed"]]
             yield pd.DataFrame(
                 {
                     "observed": pdf["observed"],
@@ -84,9 +85,9 @@ def fuzzy_match(
         .distinct()
         .repartition(spark.sparkContext.defaultParallelism)
     )
-    slices = [spark.sparkContext.broadcast(chunk) for chunk in _candidate_slices(candidates, max_broadcast)]
+    slices = [spark.sparkContext.broadcast(CandidateIndex(chunk)) for chunk in _candidate_slices(candidates, max_broadcast)]
     if not slices:
-        slices.append(spark.sparkContext.broadcast([]))
+        slices.append(spark.sparkContext.broadcast(CandidateIndex([])))
     scored = None
     for bc in slices:
         part = _score_slice(values, bc)

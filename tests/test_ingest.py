@@ -270,3 +270,16 @@ def test_duplicate_rules_match_sequential_model(spark, seed):
         for r in got.collect()
     }
     assert result == expected
+
+
+def test_long_chains_take_few_rounds(spark, monkeypatch):
+    # Each page shares its number with the page before it and its place in the file with the next one.
+    length, rounds, plain = 1000, [], ingest.materialize
+    rows = [(f"f{(i + 1) // 2:05}.pdf", T0 + dt.timedelta(seconds=i), 1, i, i // 2, "AA", dt.date(2025, 1, 1)) for i in range(length)]
+    schema = "document_source string, file_modified timestamp_ntz, page_number int, text_hash long, document_number int, document_genre string, document_date date"
+    batch = spark.createDataFrame(rows, schema)
+    monkeypatch.setattr(ingest, "materialize", lambda df: rounds.append(1) or plain(df))
+    got = {r.text_hash: r.batch_duplicate for r in ingest.batch_duplicates(batch, F.lit(True), F.lit(True)).collect()}
+    pages = [{**dict(zip([f.split()[0] for f in schema.split(", ")], row, strict=True)), "rules_ok": True} for row in rows]
+    assert got == {key[3]: duplicate for key, duplicate in sequential(pages, [], []).items()}
+    assert len(rounds) <= 4

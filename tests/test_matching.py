@@ -1,10 +1,11 @@
 """Similarity join and roster repair, checked against a plain-Python model."""
 
+import random
 from difflib import SequenceMatcher
 
 import pytest
 
-from bolla.functions.similarity import best_candidate, ratio
+from bolla.functions.similarity import CandidateIndex, ratio
 from bolla.operators.matching import fuzzy_match
 from bolla.operators.resolve import resolve_driver, resolve_vehicle
 from bolla.plans import queries
@@ -38,9 +39,23 @@ def test_ratio_examples(candidate, observed, expected):
 
 
 def test_ties_go_to_the_earlier_candidate():
-    assert best_candidate("AB", [(0, "AX"), (1, "AY")])[0] == "AX"
-    assert best_candidate("AB", [(3, "AY"), (1, "AX")])[0] == "AX"
-    assert best_candidate("AB", []) == (None, None, None)
+    assert CandidateIndex([(0, "AX"), (1, "AY")]).best("AB")[0] == "AX"
+    assert CandidateIndex([(3, "AY"), (1, "AX")]).best("AB")[0] == "AX"
+    assert CandidateIndex([]).best("AB") == (None, None, None)
+
+
+def test_index_finds_the_winner_with_few_comparisons(monkeypatch):
+    rng = random.Random(4)
+    plates = ["".join(rng.choices("ABCDEFGH", k=2) + rng.choices("0123456789", k=3) + rng.choices("ABCDEFGH", k=2)) for _ in range(3000)]
+    candidates = [*plates, "", "A"]
+    index, compared = CandidateIndex([*enumerate(candidates)]), []
+    misread = [plate[: (at := rng.randrange(7))] + rng.choice("XYZ0123456789") + plate[at + rng.randint(0, 1) :] for plate in plates[:60]]
+    observed = ["", "A", "ZZZ", "9HC", "A1B2C3D4", *misread, *plates[:5]]
+    expected = [brute_best(o, candidates) for o in observed]
+    plain = SequenceMatcher.ratio
+    monkeypatch.setattr(SequenceMatcher, "ratio", lambda self: compared.append(1) or plain(self))
+    assert [index.best(o)[:2] for o in observed] == expected
+    assert len(compared) < 0.1 * len(observed) * len(candidates)
 
 
 def test_fuzzy_match_small(spark):

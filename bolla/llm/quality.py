@@ -6,8 +6,11 @@ statistics.  Junk must not shape that estimate, so it is the minimum
 covariance determinant: the half or more of the group's rows that lie closest
 together.  Concentration steps find them, each a grouped sum over all rows: the
 rows' distances fall into narrow bins, and the nearest bins that hold the
-wanted share give the next centre and covariance.  A text far from its group's
-centre, as a Mahalanobis distance, is rejected.
+wanted share give the next centre and covariance.  A step never raises the
+determinant, but it can settle on a wrong cluster.  So each group starts from
+several centres, those with the least determinants after two steps go on, and
+the least of all is the estimate.  A text far from its group's centre, as a
+Mahalanobis distance, is rejected.
 """
 
 from __future__ import annotations
@@ -32,6 +35,12 @@ MOST_REPEATED = 20
 #: Share of a group's rows that shape its estimate.
 CORE_SHARE = 0.75
 
+#: Shares of a group's rows below the centres to start from: the middle, and the middle moved along one statistic.
+START_SHARES = (0.1, 0.5, 0.9)
+
+#: Concentration steps of all starts, and starts per group that go on after them.
+FIRST_STEPS, KEPT_STARTS = 2, 2
+
 #: Chance that a text of a normally distributed group is rejected.
 FALSE_ALARM = 1e-6
 
@@ -88,48 +97,74 @@ def _distance(x: list[Column]) -> Column:
 
 
 def _estimate(rows: pa.Array, sums: pa.Array, products: pa.Array) -> pa.Array:
-    """Centre and inverse covariance from the sums over a group's core, corrected for leaving out the farthest rows."""
+    """Centre, inverse covariance and its determinant's logarithm from the sums over a group's core.
+
+    The covariance is corrected for leaving out the farthest rows.
+    """
     size, floors = len(_NAMES), np.array([least for _, least in STATISTICS.values()])
     core = chi_square_quantile(CORE_SHARE, size)
     consistency = CORE_SHARE / chi_square_share(core, size + 2)
-    centres, precisions = [], []
+    centres, precisions, volumes = [], [], []
     for n, total, square in zip(rows.to_pylist(), sums.to_pylist(), products.to_pylist(), strict=True):
         centre, covariance = np.array(total) / n, np.zeros((size, size))
         for (i, j), value in zip(_PAIRS, square, strict=True):
             covariance[i, j] = covariance[j, i] = value / n - centre[i] * centre[j]
-        inverse = np.linalg.inv(consistency * covariance + np.diag(floors**2))
+        covariance = consistency * covariance + np.diag(floors**2)
+        inverse = np.linalg.inv(covariance)
         centres.append(centre.tolist())
         precisions.append([float(inverse[i, j]) for i, j in _PAIRS])
+        volumes.append(float(np.linalg.slogdet(covariance)[1]))
     kind = pa.list_(pa.float64())
-    return pa.StructArray.from_arrays([pa.array(centres, kind), pa.array(precisions, kind)], ["centre", "precision"])
+    return pa.StructArray.from_arrays([pa.array(centres, kind), pa.array(precisions, kind), pa.array(volumes)], ["centre", "precision", "volume"])
+
+
+def _starts(rows: DataFrame, group: list[str]) -> DataFrame:
+    """(group, start, centre, precision): the centres from which the search for each group's core begins."""
+    middle = START_SHARES.index(0.5)
+    levels = [F.percentile_approx(name, list(START_SHARES), 1000).alias(name) for name in _NAMES]
+    moves = [(None, middle), *((name, k) for name in _NAMES for k in range(len(START_SHARES)) if k != middle)]
+    centres = [F.array(*(F.get(name, F.lit(k if name == moved else middle)) for name in _NAMES)) for moved, k in moves]
+    spread = F.array(*(F.lit(1 / STATISTICS[_NAMES[i]][1] ** 2 if i == j else 0.0) for i, j in _PAIRS))
+    # Where a statistic hardly varies, moving along it gives the same centre again.
+    distinct = F.posexplode(F.array_distinct(F.array(*centres))).alias("start", "centre")
+    return rows.groupBy(*group).agg(*levels).select(*group, distinct).withColumn("precision", spread)
 
 
 def fit_groups(rows: DataFrame, group: list[str], steps: int = 5) -> DataFrame:
-    """(group, centre, precision) of every group of ``rows`` (group columns and the ``STATISTICS``)."""
+    """(group, centre, precision, volume) of every group of ``rows`` (group columns and the ``STATISTICS``).
+
+    ``volume`` is the logarithm of the covariance's determinant.
+    """
     x = [F.col(name) for name in _NAMES]
-    spread = F.array(*(F.lit(1 / STATISTICS[_NAMES[i]][1] ** 2 if i == j else 0.0) for i, j in _PAIRS))
-    middles = F.array(*(F.percentile_approx(value, 0.5, 1000) for value in x))
-    fitted = written(rows.groupBy(*group).agg(middles.alias("centre")).withColumn("precision", spread), "centres")
-    nearer = Window.partitionBy(*group).orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
-    estimate = F.arrow_udf(_estimate, "struct<centre:array<double>,precision:array<double>>")
-    for _ in range(steps):
+    by = [*group, "start"]
+    fitted = written(_starts(rows, group), "starts")
+    nearer = Window.partitionBy(*by).orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
+    least = Window.partitionBy(*group).orderBy("volume", "start")
+    estimate = F.arrow_udf(_estimate, "struct<centre:array<double>,precision:array<double>,volume:double>")
+    for step in range(steps):
         # Bins of equal ratio, each a tenth wider than the one before.
         binned = rows.join(broadcast_checked(fitted), group).withColumn("bin", F.floor(F.log(1.1, _distance(x) + 1e-3)))
-        sums = binned.groupBy(*group, "bin").agg(
+        sums = binned.groupBy(*by, "bin").agg(
             F.count("*").alias("n"),
             F.array(*(F.sum(value) for value in x)).alias("sums"),
             F.array(*(F.sum(x[i] * x[j]) for i, j in _PAIRS)).alias("products"),
         )
         core = sums.withColumn("before", F.coalesce(F.sum("n").over(nearer), F.lit(0))).withColumn(
-            "all", F.sum("n").over(Window.partitionBy(*group))
+            "wanted", CORE_SHARE * F.sum("n").over(Window.partitionBy(*by))
         )
-        within = core.filter(F.col("before") < CORE_SHARE * F.col("all")).groupBy(*group).agg(
-            F.sum("n").alias("n"),
-            F.array(*(F.sum(F.get("sums", F.lit(i))) for i in range(len(x)))).alias("sums"),
-            F.array(*(F.sum(F.get("products", F.lit(k))) for k in range(len(_PAIRS)))).alias("products"),
+        # The last bin counts in part, so that all starts of a group are compared over the same number of rows.
+        part = F.least(F.lit(1.0), (F.col("wanted") - F.col("before")) / F.col("n"))
+        within = core.filter("before < wanted").withColumn("part", part).groupBy(*by).agg(
+            F.sum(F.col("part") * F.col("n")).alias("n"),
+            F.array(*(F.sum(F.col("part") * F.get("sums", F.lit(i))) for i in range(len(x)))).alias("sums"),
+            F.array(*(F.sum(F.col("part") * F.get("products", F.lit(k))) for k in range(len(_PAIRS)))).alias("products"),
         )
-        fitted = written(within.select(*group, estimate("n", "sums", "products").alias("found")).select(*group, "found.*"), "estimates")
-    return fitted
+        fitted = within.select(*by, estimate("n", "sums", "products").alias("found")).select(*by, "found.*")
+        if step + 1 in (FIRST_STEPS, steps):
+            kept = KEPT_STARTS if step + 1 < steps else 1
+            fitted = fitted.withColumn("place", F.row_number().over(least)).filter(F.col("place") <= kept).drop("place")
+        fitted = written(fitted, "estimates")
+    return fitted.drop("start")
 
 
 def quality(

@@ -116,7 +116,7 @@ def write_training_order(
     (
         narrow.mapInArrow(encode, "shard int, place bigint, record binary")
         .repartitionById(int(shards), F.col("shard"))
-        .sortWithinPartitions("place")
+        .sortWithinPartitions("place", "record")
         .select(F.col("record").cast("string"))
         .write.option("lineSep", "\n")
         .text(path)

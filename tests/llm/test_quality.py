@@ -2,11 +2,13 @@
 
 import random
 import re
+from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from bolla.llm.quality import chi_square_quantile, chi_square_share, quality
+from bolla.llm.quality import CORE_SHARE, STATISTICS, _PAIRS, _estimate, chi_square_quantile, chi_square_share, fit_groups, quality
 from bolla.llm.text_statistics import COUNTS, count_text
 from tests.llm.conftest import documents_of
 
@@ -54,6 +56,29 @@ def test_noise_goes_and_prose_stays(spark):
     assert [i for i in range(len(texts)) if rows[i]["base_failed"]] == [200, 201, 202, 203]
 
 
+def least_volume(x):
+    """The least determinant (its logarithm) over every subset that holds the wanted share of the rows ``x``."""
+    cores = [x[list(chosen)] for chosen in combinations(range(len(x)), int(CORE_SHARE * len(x)))]
+    kind = pa.list_(pa.float64())
+    sums = pa.array([core.sum(axis=0).tolist() for core in cores], kind)
+    products = pa.array([[float(core[:, i] @ core[:, j]) for i, j in _PAIRS] for core in cores], kind)
+    return min(_estimate(pa.array([len(core) for core in cores]), sums, products).field("volume").to_pylist())
+
+
+def test_core_is_as_tight_as_the_best_subset(spark):
+    # Made-up statistics: a core, and a quarter of the rows far off in a direction of their own.
+    rng = np.random.default_rng(3)
+    groups = {}
+    for name in "abcdefgh":
+        x = rng.normal(size=(12, len(STATISTICS))) * 0.5
+        x[9:] += rng.normal(size=len(STATISTICS)) * 6
+        groups[name] = x
+    rows = [(name, *map(float, row)) for name, x in groups.items() for row in x]
+    table = spark.createDataFrame(rows, "name string, " + ", ".join(f"{s} double" for s in STATISTICS))
+    found = {r["name"]: r["volume"] for r in fit_groups(table, ["name"]).collect()}
+    assert found == {name: pytest.approx(least_volume(x), abs=1e-6) for name, x in groups.items()}
+
+
 def test_odd_tables(spark):
     schema = "doc_id bigint, text string, lang string, source string"
     words = "these are ten words of which none is said twice here"

@@ -63,8 +63,11 @@ def _anchors(text: np.ndarray) -> np.ndarray:
     return (least & np.uint64((1 << _PLACE_BITS) - 1)).astype(np.int64)
 
 
-def runs_of(text: bytes) -> Iterator[tuple[int, int, int, int, int]]:
-    """(anchor, digest, first, last, place): runs of passages, by their starts, and where their anchor is."""
+def runs_of(text: bytes) -> Iterator[tuple[int, bytes, int, int, int]]:
+    """(anchor, digest, first, last, place): runs of passages, by their starts, and where their anchor is.
+
+    Digests alone decide that runs are equal, so they have 128 bits.
+    """
     view = memoryview(text)
     for start in range(0, len(text) - LENGTH + 1, _PIECE):
         places = start + _anchors(np.frombuffer(view[start : start + _PIECE + LENGTH - 1], np.uint8))
@@ -72,7 +75,7 @@ def runs_of(text: bytes) -> Iterator[tuple[int, int, int, int, int]]:
         for first, end in zip([start, *edges.tolist()], [*edges.tolist(), start + len(places)], strict=True):
             place = int(places[first - start])
             anchor = xxhash.xxh64_intdigest(view[place : place + _GRAM]) - (1 << 63)
-            yield anchor, xxhash.xxh64_intdigest(view[first : end - 1 + LENGTH]) - (1 << 63), first, end - 1, place
+            yield anchor, xxhash.xxh3_128_digest(view[first : end - 1 + LENGTH]), first, end - 1, place
 
 
 def repeated_starts(texts: list[bytes], firsts: np.ndarray) -> np.ndarray:
@@ -116,7 +119,7 @@ def _merge_edges(edges: DataFrame, merged_rows: int) -> DataFrame:
     """(digest, from, to): the repeated passages of runs (bucket, digest, place, covered, ...) with equal anchors, counted from their first."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, tuple[int, bytes]] = {}  # by digest: a run that several buckets hold is no repeat of itself
+        held: dict[bytes, tuple[int, bytes]] = {}  # by digest: a run that several buckets hold is no repeat of itself
 
         def merged() -> pa.RecordBatch:
             firsts = LENGTH - np.array([place for place, _ in held.values()])
@@ -127,7 +130,7 @@ def _merge_edges(edges: DataFrame, merged_rows: int) -> DataFrame:
                 if flags.any()
                 for low, high in _ranges(flags)
             ]
-            columns = [pa.array([r[k] for r in rows], kind) for k, kind in ((0, pa.int64()), (1, pa.int32()), (2, pa.int32()))]
+            columns = [pa.array([r[k] for r in rows], kind) for k, kind in ((0, pa.binary()), (1, pa.int32()), (2, pa.int32()))]
             return pa.RecordBatch.from_arrays(columns, ["digest", "from", "to"])
 
         last = None
@@ -141,7 +144,7 @@ def _merge_edges(edges: DataFrame, merged_rows: int) -> DataFrame:
         if held:
             yield merged()
 
-    return edges.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(merge, "digest bigint, from int, to int")
+    return edges.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(merge, "digest binary, from int, to int")
 
 
 def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", merged_rows: int = 50_000) -> DataFrame:
@@ -166,11 +169,11 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
         for batch in batches:
             for document, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 if runs := list(runs_of(content.as_py())):
-                    types = [pa.int64()] * 2 + [pa.int32()] * 3
+                    types = [pa.int64(), pa.binary(), *[pa.int32()] * 3]
                     columns = [pa.array(c, kind) for c, kind in zip(zip(*runs, strict=True), types, strict=True)]
                     yield pa.RecordBatch.from_arrays([pa.array([document] * len(runs)), *columns], names)
 
-    kinds = "document bigint, anchor bigint, digest bigint, first int, last int, place int"
+    kinds = "document bigint, anchor bigint, digest binary, first int, last int, place int"
     runs = written(texts.select("document", "text").mapInArrow(cut, kinds), "runs")
     # Most anchors occur once: their passages are found nowhere else.
     # They are written first, so that adaptive execution can split the runs of an anchor that very many share.

@@ -43,6 +43,14 @@ def test_equals_counting_every_passage(spark, merged_rows):
     assert [got[i] for i in range(len(texts))] == expected(texts)
 
 
+def test_repeats_across_the_pieces_of_a_long_text(spark):
+    # Made-up text, longer than what is searched at once.
+    border = 1 << 20
+    text = "".join(random.Random(2).choices("abcdefgh", k=border + 3000))
+    rows = documents_of(spark, [text, f"<{text[border - 300 : border + 200]}>"])
+    assert sorted((r["n_removed"], r["n_spans"]) for r in remove_repeats(rows).collect()) == [(500, 1), (500, 1)]
+
+
 def test_repeated_rows_remove_each_other(spark):
     text = "".join(random.Random(1).choice("abcdefgh") for _ in range(300))
     rows = spark.createDataFrame([(1, text), (1, text), (None, "x" * 10)], "doc_id bigint, text string")

@@ -147,7 +147,7 @@ def _merge_edges(edges: DataFrame, merged_rows: int) -> DataFrame:
     return edges.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(merge, "digest binary, from int, to int")
 
 
-def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", merged_rows: int = 50_000) -> DataFrame:
+def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", merged_rows: int = 15_000) -> DataFrame:
     """Remove every byte that a passage covers which also starts anywhere else, in the same document or another.
 
     Returns, per row of ``documents``: the id column, ``n_bytes`` (of the text

@@ -101,9 +101,11 @@ def mix_sources(
     slices = written(sized.groupBy("source", "slice").agg(F.sum("size").alias("words")), "slices")
     targets = source_targets(slices.groupBy("source").agg(F.sum("words").alias("source_size")), weights, most_repeats)
     planned = written(
-        targets.withColumn("repeats", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))).withColumn(
-            "budget", F.round(F.col("target") - F.col("repeats") * F.col("source_size")).cast("long")
-        ),
+        # Whole words first: a target that rounds up to the source's size is a complete repeat, with nothing left to draw.
+        targets.withColumn("words", F.round("target").cast("long"))
+        .withColumn("repeats", F.coalesce(F.floor(F.try_divide("words", "source_size")), F.lit(0)))
+        .withColumn("budget", F.col("words") - F.col("repeats") * F.col("source_size"))
+        .drop("words"),
         "targets",
     )
     up_to_here = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, Window.currentRow)

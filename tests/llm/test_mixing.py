@@ -56,6 +56,11 @@ def test_words_follow_the_targets(spark):
     assert max(wanted[s] / sizes[s] for s in wanted if sizes[s]) == pytest.approx(3)
 
 
+def test_a_target_just_below_the_size_takes_the_whole_source(spark):
+    # The targets are 5/7 and 2/7 of four words: 2.86 of three and 1.14 of one.
+    assert [r.taken for _, r in sorted(mixed(spark, [(1, "one two three", "a"), (2, "one", "b")]))] == [3, 1]
+
+
 def test_reruns_agree_and_one_document_is_cut(spark):
     rows = [(k, "some words in a row", "ab"[k % 2]) for k in range(200)] + [(7, "some words in a row", "b")] * 30
     first, again = (sorted(tuple(r) for _, r in mixed(spark, rows)) for _ in range(2))

@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 #: Most rows of a lookup table that is sent whole to every executor.
 MAX_BROADCAST_ROWS = 200_000
 
+#: Bits in one row of a bitmap, and most rows of it: 64 MB in all, however many keys are marked.
+BITMAP_BITS = 1 << 15
+BITMAP_ROWS = 1 << 14
+
 
 def shared_folder(spark: SparkSession, name: str) -> str:
     """A new path for ``name`` in the shared folder; nothing is created yet.
@@ -47,6 +51,29 @@ def broadcast_checked(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+def without(rows: DataFrame, dropped: DataFrame, key: str, max_rows: int = MAX_BROADCAST_ROWS, bitmap_rows: int = BITMAP_ROWS) -> DataFrame:
+    """``rows`` whose ``key`` is not among ``dropped`` (key); rows without a key stay.
+
+    More than ``max_rows`` keys are marked in a bitmap by their hashes.  Rows at
+    clear places stay without a shuffle.  Of the others only the keys are
+    shuffled, to find those that share a marked place by chance.  These are few
+    unless very many keys are dropped; then the marked rows are shuffled, but no others.
+    """
+    dropped = written(dropped.distinct(), "dropped")
+    if dropped.count() <= max_rows:
+        return rows.join(F.broadcast(dropped), key, "left_anti")
+    place = F.pmod(F.xxhash64(key), F.lit(BITMAP_BITS * bitmap_rows))
+    places = {"__row": F.floor(place / BITMAP_BITS), "__bit": place % BITMAP_BITS}
+    bitmap = written(dropped.withColumns(places).groupBy("__row").agg(F.bitmap_construct_agg("__bit").alias("__bits")), "bitmap")
+    byte = F.conv(F.hex(F.substring("__bits", (F.col("__bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_marked = F.col(key).isNotNull() & F.coalesce(F.getbit(byte, (F.col("__bit") % 8).cast("int")) == 1, F.lit(False))
+    looked_up = rows.withColumns(places).join(F.broadcast(bitmap), "__row", "left").withColumn("__marked", is_marked)
+    looked_up = looked_up.drop("__row", "__bit", "__bits")
+    marked, clear = looked_up.filter("__marked").drop("__marked"), looked_up.filter("not __marked").drop("__marked")
+    by_chance = written(marked.select(key).distinct().join(dropped, key, "left_anti"), "marked-by-chance")
+    return clear.unionByName(marked.join(broadcast_checked(by_chance), key, "left_semi"))
+
+
 def number_rows(df: DataFrame, group: str, spread: Column, order: list[Column], into: str, parts: int) -> DataFrame:
     """Number the rows of each ``group`` from 0 without gaps, as column ``into``.
 

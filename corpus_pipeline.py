@@ -18,29 +18,24 @@ from bolla.llm.length_buckets import pack_by_length, token_counts
 from bolla.llm.personal_data import masked
 from bolla.llm.quality import quality
 from bolla.llm.simhash import near_duplicates
-from bolla.llm.storage import broadcast_checked, written
+from bolla.llm.storage import without, written
 from bolla.llm.tokens import vocabulary_path
 
 
-def _without(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """``documents`` whose doc_id is not among ``ids`` (doc_id)."""
-    return documents.join(broadcast_checked(written(ids.distinct(), "dropped")), "doc_id", "left_anti")
-
-
 def drop_low_quality(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    return _without(documents, quality(documents).filter("not kept").select("doc_id"))
+    return without(documents, quality(documents).filter("not kept").select("doc_id"), "doc_id")
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates: that with the smallest id."""
     copies = near_duplicates(documents, shingle_words=3, radius=3).filter("doc_id != component_id").select("doc_id")
-    kept = _without(documents, copies)
+    kept = without(documents, copies, "doc_id")
     repeated = written(documents.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated")
     if repeated.isEmpty():
         return kept
     once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return _without(kept, repeated).unionByName(once)
+    return without(kept, repeated, "doc_id").unionByName(once)
 
 
 def drop_benchmark_leaks(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import normalise_key
+from ..session import materialize
 from .broadcasting import maybe_broadcast
 from .roster import roster_plates
 
@@ -26,6 +27,10 @@ _REQUIRED = [
     "page_number",
     "recording_date",
 ]
+_SOURCE_PAGE = {"unique:source_page": ["document_source", "page_number"]}
+_DELIVERY_KEYS = {"unique:number_genre_date": ["document_number", "document_genre", "document_date"], **_SOURCE_PAGE}
+#: The unique rules of each table, with their keys.
+_UNIQUE = {"delivery": _DELIVERY_KEYS, "delivery_history": _DELIVERY_KEYS, "delivery_discard": _SOURCE_PAGE}
 
 
 def _rules(checks: list[tuple[str, Column]]) -> Column:
@@ -43,25 +48,45 @@ def _row_rules(df: DataFrame, table: str, checks: list[tuple[str, Column]]) -> D
     return df.select(F.lit(table).alias("table_name"), "id", F.explode(_rules(checks)).alias("rule"))
 
 
+def _complete(keys: list[str]) -> Column:
+    return reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+
+
 def _unique_rule(df: DataFrame, table: str, keys: list[str], rule: str) -> DataFrame:
     """Every row of a key (all parts non-null) shared by two or more rows."""
-    complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    shared = df.filter(complete).groupBy(*keys).count().filter(F.col("count") > 1).drop("count")
-    return df.filter(complete).join(shared, keys, "left_semi").select(
+    rows = df.filter(_complete(keys))
+    shared = rows.groupBy(*keys).count().filter(F.col("count") > 1).drop("count")
+    return rows.join(shared, keys, "left_semi").select(
         F.lit(table).alias("table_name"), "id", F.lit(rule).alias("rule")
     )
 
 
+def _unique_rules(tables: dict[str, DataFrame]) -> DataFrame:
+    """The rows of ``tables`` that break a unique rule.
+
+    Few rows share a key.  Those whose key has a repeated hash are found first,
+    for all rules at once, so that only they are shuffled and compared by their keys.
+    """
+    found = []
+    for table, df in tables.items():
+        for rule, keys in _UNIQUE[table].items():
+            key_hash = F.when(_complete(keys), F.xxhash64(F.lit(table), F.lit(rule), *keys))
+            found.append((table, rule, keys, df.select("id", *keys, key_hash.alias("_hash")).filter("_hash is not null")))
+    hashes = reduce(DataFrame.unionByName, [rows.select("_hash") for *_, rows in found])
+    repeated = materialize(hashes.groupBy("_hash").count().filter(F.col("count") > 1).select("_hash"))
+    repeated = maybe_broadcast(repeated)
+    return reduce(
+        DataFrame.unionByName,
+        [_unique_rule(rows.join(repeated, "_hash", "left_semi"), table, keys, rule) for table, rule, keys, rows in found],
+    )
+
+
 def _delivery_rules(df: DataFrame, table: str) -> DataFrame:
     checks = [(f"not_null:{c}", F.col(c).isNull()) for c in _REQUIRED]
     checks += [(f"positive:{c}", F.col(c) <= 0) for c in ("document_number", "quantity", "page_number")]
     checks += [("nonnegative:distance", F.col("distance") < 0)]
     checks += _length_checks({"document_genre": 2, "vehicle": 7})
-    return (
-        _row_rules(df, table, checks)
-        .unionByName(_unique_rule(df, table, ["document_number", "document_genre", "document_date"], "unique:number_genre_date"))
-        .unionByName(_unique_rule(df, table, ["document_source", "page_number"], "unique:source_page"))
-    )
+    return _row_rules(df, table, checks)
 
 
 def check_constraints(
@@ -89,7 +114,7 @@ def check_constraints(
         _delivery_rules(delivery, "delivery")
         .unionByName(_delivery_rules(history, "delivery_history"))
         .unionByName(_row_rules(discards, "delivery_discard", discard_checks))
-        .unionByName(_unique_rule(discards, "delivery_discard", ["document_source", "page_number"], "unique:source_page"))
+        .unionByName(_unique_rules({"delivery": delivery, "delivery_history": history, "delivery_discard": discards}))
         .unionByName(orphans)
         .unionByName(_row_rules(warnings, "delivery_warning", warning_checks))
     )

@@ -20,6 +20,11 @@ from ..functions.text import clean_name, day_first_date, dotted_int
 _LINES, _CONSIGNEE, _DEPARTURE, _EXCISE = "_lines", "_consignee", "_departure", "_excise"
 #: The header line's part that holds number, genre and date, so that the page is searched for it once.
 _HEADER = "_header"
+#: Number and date of that part, parsed once for the fields that need both.
+_NUMBER, _DATE = "_number", "_date"
+
+#: With this many file splits per core, the last ones to end no longer matter.
+SPLITS_PER_CORE = 4
 
 
 def _group(text: Column, pattern: str, group: int) -> Column:
@@ -74,22 +79,27 @@ def _with_blocks(pages: DataFrame, text_col: str) -> DataFrame:
         lambda line: line(1).rlike(P.PLATE)
         & (line(2).startswith(P.PLATE_START) | (line(2).rlike(P.DRIVER) & F.coalesce(line(3).startswith(P.PLATE_START), F.lit(False)))),
     )
-    lines = spread(pages).withColumn(_LINES, F.split(text_col, r"\r?\n"))
+    lines = spread(pages).withColumn(_LINES, F.split(F.replace(text_col, F.lit("\r\n"), F.lit("\n")), "\n"))
     return lines.withColumns({_CONSIGNEE: consignee, _EXCISE: excise}).withColumn(_DEPARTURE, departure)
 
 
 def _without_blocks(pages: DataFrame) -> DataFrame:
-    return pages.drop(_LINES, _CONSIGNEE, _DEPARTURE, _EXCISE, _HEADER)
+    return pages.drop(_LINES, _CONSIGNEE, _DEPARTURE, _EXCISE, _HEADER, _NUMBER, _DATE)
 
 
 def _with_header(pages: DataFrame, text_col: str) -> DataFrame:
-    return pages.withColumn(_HEADER, F.regexp_extract(text_col, P.PATTERN_DOC_NUMBER, 0))
+    header = F.col(_HEADER)
+    return pages.withColumn(_HEADER, F.regexp_extract(text_col, P.PATTERN_DOC_NUMBER, 0)).withColumns(
+        {
+            _NUMBER: dotted_int(_group(header, P.PATTERN_DOC_NUMBER, 1)),
+            _DATE: day_first_date(_group(header, P.PATTERN_DOC_NUMBER, 3)),
+        }
+    )
 
 
-def header_columns(text: Column) -> dict[str, Column]:
+def header_columns() -> dict[str, Column]:
     """Document number, genre and date; all NULL unless number and date are valid."""
-    number = dotted_int(_group(text, P.PATTERN_DOC_NUMBER, 1))
-    date = day_first_date(_group(text, P.PATTERN_DOC_NUMBER, 3))
+    text, number, date = F.col(_HEADER), F.col(_NUMBER), F.col(_DATE)
     ok = number.isNotNull() & date.isNotNull()
     return {
         "document_number": F.when(ok, number),
@@ -138,23 +148,27 @@ def vehicle_driver_columns() -> dict[str, Column]:
 
 
 def spread(pages: DataFrame) -> DataFrame:
-    """Pages spread over at least the cluster's default parallelism.
+    """Pages spread evenly over the cluster's cores.
 
-    Reading page text is CPU-bound regex work.  A small input stored in few
-    file splits would run on few cores, so it is repartitioned; an input
-    with enough splits already (every large one) is left as it is and never
+    Reading page text is CPU-bound regex work.  An input stored in few file
+    splits would run on few cores, and one with slightly more splits than cores
+    would leave most of them waiting for the last ones, so both are repartitioned.
+    An input with many splits (every very large one) is left as it is and never
     shuffled for this, and so is a stream.
     """
     if pages.isStreaming:
         return pages
     cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
+    splits = pages.rdd.getNumPartitions()
+    if splits < cores:
         return pages.repartition(cores)
+    if cores < splits < SPLITS_PER_CORE * cores:
+        return pages.repartition(SPLITS_PER_CORE * cores)
     return pages
 
 
 def extract_header(pages: DataFrame, text_col: str = "page_text") -> DataFrame:
-    return _with_header(spread(pages), text_col).withColumns(header_columns(F.col(_HEADER))).drop(_HEADER)
+    return _with_header(spread(pages), text_col).withColumns(header_columns()).drop(_HEADER, _NUMBER, _DATE)
 
 
 def extract_consignee(pages: DataFrame, text_col: str = "page_text") -> DataFrame:
@@ -197,7 +211,7 @@ def extract_fields(pages: DataFrame, text_col: str = "page_text") -> DataFrame:
     delivery_city, quantity, raw_vehicle, raw_driver, errors and n_errors.
     """
     fields = {
-        **header_columns(F.col(_HEADER)),
+        **header_columns(),
         **consignee_columns(),
         **quantity_columns(),
         **vehicle_driver_columns(),

@@ -143,11 +143,13 @@ def with_distance(
     skipped = F.coalesce(skip, F.lit(False)) if skip is not None else F.lit(False)
     own = F.col("distance").isNotNull() & (F.col("distance") != 0)
     city = F.col("delivery_city").isNotNull()
-    cities = pages.filter(city & ~own & ~skipped).select("delivery_city").distinct()
+    cities = materialize(pages.filter(city & ~own & ~skipped).select("delivery_city").distinct())
     # The cache and the routed cities have at most one row per city: one count bounds all three.
     small = is_small(cities)
-    cache = agreed_distances(known.join(broadcast_if(cities, small), "delivery_city", "left_semi")).select(
-        "delivery_city", F.lit(True).alias("_hit"), F.col("distance").alias("_cached")
+    cache = materialize(
+        agreed_distances(known.join(broadcast_if(cities, small), "delivery_city", "left_semi")).select(
+            "delivery_city", F.lit(True).alias("_hit"), F.col("distance").alias("_cached")
+        )
     )
     # One row per city on the small side, broadcast: a hot city never lands in one task.
     staged = pages.join(broadcast_if(cache, small), "delivery_city", "left").withColumn(
@@ -158,9 +160,9 @@ def with_distance(
         .when(F.col("_hit").eqNullSafe(True), F.lit("cache"))
         .otherwise(F.lit("route")),
     )
-    missed = staged.filter(F.col("distance_origin") == "route").select("delivery_city").distinct()
-    routed = city_routes(missed, depot, gazetteer, routes).select(
-        "delivery_city", F.col("distance").alias("_routed")
+    missed = cities.join(broadcast_if(cache, small), "delivery_city", "left_anti")
+    routed = materialize(
+        city_routes(missed, depot, gazetteer, routes).select("delivery_city", F.col("distance").alias("_routed"))
     )
     return (
         staged.join(broadcast_if(routed, small), "delivery_city", "left")

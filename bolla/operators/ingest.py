@@ -28,7 +28,7 @@ discarded     fields missing or a delivery rule broken               discard
 A page is processed in name order (file name, then modification time, then
 page), so "earlier in the batch" is well defined.  The page text is dropped
 right after extraction and only joined back for pages set aside, so no
-shuffle of the pipeline carries text.  Rows are keyed by a hash of the page
+later shuffle carries text.  Rows are keyed by a hash of the page
 text; identical repeated rows of one file drop count once.
 """
 
@@ -48,7 +48,7 @@ from pyspark.sql import functions as F
 from ..functions.text import moment
 from ..schemas import BUSINESS_COLUMNS, DISTANCE_TYPE
 from ..session import materialize
-from .broadcasting import broadcast_if, is_small, maybe_broadcast
+from .broadcasting import broadcast_if, is_small, lookup, maybe_broadcast
 from .dedup import NUMBER_GENRE_YEAR, SOURCE_PAGE, held_keys
 from .extract import extract_fields
 from .geo import with_distance
@@ -192,8 +192,9 @@ def stored_duplicates(batch: DataFrame, files: DataFrame, documents: DataFrame,
     """
     keyed = batch.withColumn("document_year", F.year("document_date"))
     wanted = keyed.filter(candidate)
-    by_page = held_keys(files, wanted, SOURCE_PAGE).withColumn("_hit_page", F.lit(True))
-    by_number = held_keys(documents, wanted, NUMBER_GENRE_YEAR).withColumn("_hit_number", F.lit(True))
+    by_page = lookup(held_keys(files, wanted, SOURCE_PAGE).withColumn("_hit_page", F.lit(True)))
+    by_number = lookup(held_keys(documents, wanted, NUMBER_GENRE_YEAR).withColumn("_hit_number", F.lit(True)))
+    # Few keys of a batch are stored already: they go to the pages, which are not shuffled.
     flagged = keyed.join(by_page, SOURCE_PAGE, "left").join(by_number, NUMBER_GENRE_YEAR, "left")
     hit = F.coalesce(F.col("_hit_page"), F.lit(False)) | F.coalesce(F.col("_hit_number"), F.lit(False))
     return flagged.withColumn("stored_duplicate", candidate & hit).drop("_hit_page", "_hit_number", "document_year")
@@ -234,6 +235,20 @@ def _first_come(undecided: DataFrame) -> DataFrame:
     return undecided.coalesce(1).sortWithinPartitions("_order").select(*columns.columns).mapInPandas(walk, columns.schema)
 
 
+def _sharing_a_key(pages: DataFrame) -> DataFrame:
+    """The ``pages`` that have a key in common with another one."""
+
+    def shared(key: list[str], flag: str) -> DataFrame:
+        return lookup(pages.groupBy(*key).count().filter("count > 1").select(*key, F.lit(True).alias(flag)))
+
+    return (
+        pages.join(shared(SOURCE_PAGE, "_page_shared"), SOURCE_PAGE, "left")
+        .join(shared(NUMBER_GENRE_YEAR, "_number_shared"), NUMBER_GENRE_YEAR, "left")
+        .filter("_page_shared or _number_shared")
+        .select(*pages.columns)
+    )
+
+
 def batch_duplicates(batch: DataFrame, candidate: Column, eligible: Column, max_chained: int = MAX_CHAINED) -> DataFrame:
     """Within the batch, a candidate page is a duplicate when an earlier accepted page shares a key.
 
@@ -245,18 +260,20 @@ def batch_duplicates(batch: DataFrame, candidate: Column, eligible: Column, max_
     round, every undecided page that comes first among the undecided pages
     on both of its keys is accepted (each earlier page sharing a key was
     rejected), and the undecided pages sharing a key with a page accepted in
-    that round are rejected.  Each round is two grouped minimums over the batch
-    only, which combine partially before the shuffle, so a hot key never sorts
+    that round are rejected.  Each round is two grouped minimums, which combine
+    partially before the shuffle, so a hot key never sorts
     its rows in one task.  One or two rounds settle most batches.  What they
     leave are chains, in which each page waits for the one before it: once
     at most ``max_chained`` pages are left, one task walks through them in order.
+    Only pages that share a key with another candidate take part; they are few,
+    and so the others are neither ordered nor shuffled.
     Adds ``batch_duplicate``.
     """
-    keyed = batch.withColumns({"document_year": F.year("document_date"), "_candidate": candidate, "_eligible": eligible})
     order = F.struct("document_source", "file_modified", "page_number", "text_hash")
-    undecided = materialize(
-        keyed.filter("_eligible").select(*PAGE_KEY, *NUMBER_GENRE_YEAR, order.alias("_order"))
-    )
+    keyed = batch.withColumn("document_year", F.year("document_date"))
+    candidates = keyed.filter(candidate).select(*PAGE_KEY, *NUMBER_GENRE_YEAR, F.coalesce(eligible, F.lit(False)).alias("_eligible"))
+    contested = materialize(_sharing_a_key(candidates).withColumn("_order", order))
+    undecided = contested.filter("_eligible").drop("_eligible")
     accepted = None
     for turn in count():
         left = undecided.count()
@@ -282,17 +299,24 @@ def batch_duplicates(batch: DataFrame, candidate: Column, eligible: Column, max_
             )
         )
     if accepted is None:
-        return keyed.withColumn("batch_duplicate", F.lit(False)).drop("document_year", "_candidate", "_eligible")
+        return batch.withColumn("batch_duplicate", F.lit(False))
     accepted = materialize(accepted.select(*NUMBER_GENRE_YEAR, "document_source", "page_number", order.alias("_order")))
     by_page = accepted.groupBy(*SOURCE_PAGE).agg(F.min("_order").alias("_page_won"))
     by_number = accepted.groupBy(*NUMBER_GENRE_YEAR).agg(F.min("_order").alias("_number_won"))
     # One of the two is NULL where no accepted page has the key.
     first = F.least("_page_won", "_number_won")
-    return (
-        keyed.join(by_page, SOURCE_PAGE, "left")
+    duplicates = (
+        contested.join(by_page, SOURCE_PAGE, "left")
         .join(by_number, NUMBER_GENRE_YEAR, "left")
-        .withColumn("batch_duplicate", F.col("_candidate") & F.coalesce(first < order, F.lit(False)))
-        .drop("document_year", "_candidate", "_eligible", "_page_won", "_number_won")
+        .filter(first < F.col("_order"))
+        .select("_order", F.lit(True).alias("_later"))
+        .distinct()
+    )
+    return (
+        batch.withColumn("_order", order)
+        .join(lookup(duplicates), "_order", "left")
+        .withColumn("batch_duplicate", F.coalesce(candidate & F.col("_later"), F.lit(False)))
+        .drop("_order", "_later")
     )
 
 
@@ -350,20 +374,18 @@ def page_outcomes(
     the same ids.
     """
     # The text is read once; name repair reads the small field table on several branches.
-    fields = materialize(repair_names(materialize(read_fields(inbox_pages(pages))), roster, threshold))
-    replayed = replay_corrections(fields, stored.discards)
+    fields = materialize(read_fields(inbox_pages(pages)))
+    # Written once more with repaired and replayed values: what follows looks up few of their keys, in several passes.
+    replayed = materialize(replay_corrections(repair_names(fields, roster, threshold), stored.discards))
     candidate = (F.col("n_errors") == 0) | F.col("corrected")
     # The calendar bounds both lists.
     file_years, years = replayed.filter(candidate).agg(
         F.collect_set(F.substring("document_source", 1, 4)), F.collect_set(F.year("document_date"))
     ).first()
-    # Written once after the store lookup and once after the distance: the steps behind them read their pages several times.
-    flagged = materialize(stored_duplicates(replayed, stored.files_of(file_years), stored.documents_of(years), candidate))
+    flagged = stored_duplicates(replayed, stored.files_of(file_years), stored.documents_of(years), candidate)
     # Every page that is not a duplicate of the store gets a distance,
     # failed pages included; a replayed distance of 0 counts as missing.
-    enriched = materialize(
-        with_distance(flagged, stored.city_distances(), depot, gazetteer, routes, skip=F.col("stored_duplicate"))
-    )
+    enriched = with_distance(flagged, stored.city_distances(), depot, gazetteer, routes, skip=F.col("stored_duplicate"))
     fresh = candidate & ~F.col("stored_duplicate")
     deduped = batch_duplicates(enriched, fresh, fresh & rules_ok())
     routed = route_outcomes(deduped)
@@ -541,7 +563,7 @@ def file_counts(outcomes: DataFrame) -> DataFrame:
 
 @dataclass
 class IngestResult:
-    """Lazy outputs of one ingest batch; nothing runs until a sink reads them."""
+    """Outputs of one ingest batch; those derived from the outcomes run when a sink reads them."""
 
     outcomes: DataFrame
     deliveries: DataFrame
@@ -570,5 +592,5 @@ def ingest(
         deliveries=new_deliveries(outcomes),
         discards=new_discards(outcomes),
         warnings=render_warnings(outcomes, batch_id),
-        closures=closed_warnings(outcomes, stored.warnings),
+        closures=materialize(closed_warnings(outcomes, stored.warnings)),
     )

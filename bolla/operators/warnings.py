@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import between_markers, none_to_null, null_as_none
+from .broadcasting import maybe_broadcast
 from .dedup import NUMBER_GENRE_YEAR, SOURCE_PAGE, held_keys, with_document_year
 from .inbox import replay_origin_columns
 
@@ -179,7 +180,7 @@ def apply_warning_closures(warnings: DataFrame, closed_ids: DataFrame) -> DataFr
     """The warning table after setting status false on ``closed_ids`` (column id)."""
     closed = closed_ids.select("id").distinct().withColumn("_closed", F.lit(True))
     return (
-        warnings.join(closed, "id", "left")
+        warnings.join(maybe_broadcast(closed), "id", "left")
         .withColumn("status", F.when(F.col("_closed"), F.lit(False)).otherwise(F.col("status")))
         .select("id", "message_genre", "message_text", "message_date", "status")
     )

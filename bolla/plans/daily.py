@@ -7,7 +7,7 @@ A run reads the state (``plans.state``), adds one batch to the run log
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,12 +78,14 @@ def unprocessed_pages(pages: DataFrame, state: State) -> DataFrame:
     A drop (file name, modification time) is handled when an earlier run of
     the log processed it, or when a stored, archived or quarantined row of
     that file was recorded at or after the file's time; a file dropped
-    again later is processed again.  The new drops are broadcast (after a
-    size check), so that no page text is shuffled to find them.
+    again later is processed again.  The pages are read once for their drops.  The
+    new ones are broadcast (after a size check), so that no page text is shuffled
+    to find them.
     """
     key = ["document_source", "file_modified"]
-    names = pages.filter(inbox.is_inbox_name()).agg(F.collect_set(F.substring("document_source", 1, 4)))
-    drops = inbox.unprocessed_files(pages, state.files_of(names.first()[0]), state.discards).select(*key)
+    found = materialize(pages.filter(inbox.is_inbox_name()).select(*key).distinct())
+    names = found.agg(F.collect_set(F.substring("document_source", 1, 4)))
+    drops = inbox.not_recorded_since(found, state.files_of(names.first()[0]), state.discards)
     if state.processed_drops is not None:
         drops = drops.join(state.processed_drops, key, "left_anti")
     return pages.join(maybe_broadcast(materialize(drops)), key, "left_semi")
@@ -109,13 +111,15 @@ def run_batch(
     have no new gaps.  The refresh window ends just after ``as_of``, so this
     batch's deliveries count as recorded in the last day.
     """
+    # Every step below reads the quarantine, whose status follows from the warnings.
+    state = replace(state, discards=materialize(state.discards))
     if skip_handled:
         pages = unprocessed_pages(pages, state)
     result = ingest.ingest(
         pages, state, settings.roster, settings.depot, settings.gazetteer, settings.routes, as_of, batch_id, threshold
     )
     # Warnings after the ingest: closures applied, new DISCARD and WARNING rows added.
-    new_page_warnings = result.warnings.select(*WARNING_COLUMNS)
+    new_page_warnings = materialize(result.warnings.select(*WARNING_COLUMNS))
     warnings_after_ingest = warnings.apply_warning_closures(state.warnings, result.closures).unionByName(
         new_page_warnings
     )

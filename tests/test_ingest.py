@@ -10,7 +10,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from bolla.operators import ingest
+from bolla.operators import extract, ingest
 from bolla.plans import daily
 from bolla.schemas import DELIVERY_SCHEMA, DISCARD_SCHEMA, PAGE_SCHEMA, WARNING_SCHEMA
 
@@ -283,3 +283,27 @@ def test_long_chains_take_few_rounds(spark, monkeypatch):
     pages = [{**dict(zip([f.split()[0] for f in schema.split(", ")], row, strict=True)), "rules_ok": True} for row in rows]
     assert got == {key[3]: duplicate for key, duplicate in sequential(pages, [], []).items()}
     assert len(rounds) <= 4
+
+
+def test_only_pages_that_share_a_key_are_ordered(spark):
+    date = dt.date(2025, 1, 1)
+    rows = [(f"f{i:03}.pdf", T0, 1, i, i, "AA", date) for i in range(50)]
+    # The same number as page 3, and the same place in the file as page 7.
+    rows += [("f900.pdf", T0, 1, 100, 3, "AA", date), ("f007.pdf", T1, 1, 101, 901, "AA", date)]
+    schema = "document_source string, file_modified timestamp_ntz, page_number int, text_hash long, document_number int, document_genre string, document_date date"
+    batch = spark.createDataFrame(rows, schema)
+    contested = ingest._sharing_a_key(batch.withColumn("document_year", F.year("document_date")))
+    assert sorted(r.text_hash for r in contested.collect()) == [3, 7, 100, 101]
+    got = ingest.batch_duplicates(batch, F.lit(True), F.lit(True))
+    assert sorted(r.text_hash for r in got.filter("batch_duplicate").collect()) == [100, 101]
+    assert got.count() == len(rows)
+
+
+def test_pages_in_slightly_more_splits_than_cores_are_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    pages = spark.range(0, 1000, 1, cores + 1)
+    spread = extract.spread(pages)
+    assert spread.rdd.getNumPartitions() == extract.SPLITS_PER_CORE * cores
+    assert spread.count() == 1000
+    many = spark.range(0, 1000, 1, extract.SPLITS_PER_CORE * cores)
+    assert extract.spread(many) is many
